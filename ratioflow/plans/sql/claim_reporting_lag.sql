@@ -1,0 +1,5 @@
+SELECT cause, COUNT(*) AS n_claims, CAST(MIN(lag) AS BIGINT) AS min_lag_days, CAST(MAX(lag) AS BIGINT) AS max_lag_days,
+  CAST(AVG(lag) AS DOUBLE) AS mean_lag_days, CAST(COUNT(*) FILTER (WHERE lag > 45) AS BIGINT) AS n_over_45
+FROM (SELECT cause, reported_date - loss_date AS lag FROM stg_claims
+      WHERE dq_issue IS NULL AND loss_date IS NOT NULL AND reported_date IS NOT NULL)
+GROUP BY cause

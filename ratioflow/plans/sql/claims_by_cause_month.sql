@@ -1,0 +1,3 @@
+SELECT cause, date_trunc('month', reported_date)::DATE AS month, COUNT(*) AS n_claims,
+  CAST(SUM(paid_amount) AS DECIMAL(28,2)) AS total_paid
+FROM stg_claims WHERE dq_issue IS NULL GROUP BY 1, 2

@@ -1,0 +1 @@
+SELECT month, CAST(claims AS DECIMAL(28,2)) AS claims FROM clm_m

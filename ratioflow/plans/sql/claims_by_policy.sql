@@ -1,0 +1 @@
+SELECT policy_id, CAST(total_claims AS DECIMAL(28,2)) AS total_claims, n_claims FROM clm

@@ -1,0 +1,11 @@
+SELECT month, cum_premiums, cum_claims,
+  CASE WHEN cum_premiums = 0 THEN NULL
+       ELSE CAST(CAST((CAST(cum_claims * 100 AS HUGEINT) * 20000 + CAST(cum_premiums * 100 AS HUGEINT))
+                      // (2 * CAST(cum_premiums * 100 AS HUGEINT)) AS DECIMAL(23,0)) * 0.0001 AS DECIMAL(23,4))
+  END AS cum_loss_ratio
+FROM (
+  SELECT month,
+    CAST(SUM(premiums) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS cum_premiums,
+    CAST(SUM(claims) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS cum_claims
+  FROM mart_monthly_trends WHERE month IS NOT NULL
+)

@@ -1,0 +1,6 @@
+SELECT 'premiums' AS dataset, ingested_at, COUNT(*) AS n_rows, COUNT(dq_issue) AS n_flagged,
+  COUNT(*) - COUNT(dq_issue) AS n_clean
+FROM stg_premium_payments GROUP BY ingested_at
+UNION ALL
+SELECT 'claims', ingested_at, COUNT(*), COUNT(dq_issue), COUNT(*) - COUNT(dq_issue)
+FROM stg_claims GROUP BY ingested_at

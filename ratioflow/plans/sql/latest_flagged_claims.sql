@@ -1,0 +1,4 @@
+SELECT * FROM stg_claims WHERE dq_issue IS NOT NULL
+ORDER BY ingested_at DESC NULLS LAST, claim_id NULLS LAST, policy_id NULLS LAST, loss_date NULLS LAST,
+  reported_date NULLS LAST, paid_amount NULLS LAST, cause NULLS LAST, dq_issue NULLS LAST
+LIMIT 25

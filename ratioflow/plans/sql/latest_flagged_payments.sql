@@ -1,0 +1,4 @@
+SELECT * FROM stg_premium_payments WHERE dq_issue IS NOT NULL
+ORDER BY ingested_at DESC NULLS LAST, policy_id NULLS LAST, payment_date NULLS LAST, amount NULLS LAST,
+  payment_method NULLS LAST, dq_issue NULLS LAST
+LIMIT 25

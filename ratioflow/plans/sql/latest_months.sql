@@ -1,0 +1 @@
+SELECT * FROM mart_monthly_trends ORDER BY month DESC NULLS FIRST LIMIT 12

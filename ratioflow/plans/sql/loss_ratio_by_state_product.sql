@@ -1,0 +1,8 @@
+SELECT state, product, COUNT(*) AS n_rows, COUNT(DISTINCT policy_id) AS n_policies,
+  CAST(SUM(total_premiums) AS DECIMAL(28,2)) AS total_premiums,
+  CAST(SUM(total_claims) AS DECIMAL(28,2)) AS total_claims,
+  CASE WHEN SUM(total_premiums) = 0 THEN NULL
+       ELSE CAST(CAST((CAST(SUM(total_claims) * 100 AS HUGEINT) * 20000 + CAST(SUM(total_premiums) * 100 AS HUGEINT))
+                      // (2 * CAST(SUM(total_premiums) * 100 AS HUGEINT)) AS DECIMAL(23,0)) * 0.0001 AS DECIMAL(23,4))
+  END AS loss_ratio
+FROM mart_policy_performance GROUP BY state, product

@@ -1,0 +1,9 @@
+SELECT
+  CAST(COALESCE((SELECT SUM(amount) FROM stg_premium_payments WHERE dq_issue IS NULL), 0) AS DECIMAL(28,2)) AS clean_premiums,
+  CAST(COALESCE((SELECT SUM(premiums) FROM mart_monthly_trends), 0) AS DECIMAL(28,2)) AS monthly_premiums,
+  CAST(COALESCE((SELECT SUM(total_premiums) FROM mart_policy_performance), 0) AS DECIMAL(28,2)) AS mart_premiums,
+  CAST(COALESCE((SELECT SUM(amount) FROM stg_premium_payments s WHERE dq_issue IS NULL
+                 AND NOT EXISTS (SELECT 1 FROM stg_policies p WHERE p.policy_id = s.policy_id)), 0) AS DECIMAL(28,2)) AS orphan_premiums,
+  CAST(COALESCE((SELECT SUM(paid_amount) FROM stg_claims WHERE dq_issue IS NULL), 0) AS DECIMAL(28,2)) AS clean_claims,
+  CAST(COALESCE((SELECT SUM(claims) FROM mart_monthly_trends), 0) AS DECIMAL(28,2)) AS monthly_claims,
+  CAST(COALESCE((SELECT SUM(total_claims) FROM mart_policy_performance), 0) AS DECIMAL(28,2)) AS mart_claims

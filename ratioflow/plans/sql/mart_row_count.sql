@@ -1,0 +1 @@
+SELECT COUNT(*) AS n_policies_in_mart FROM mart_policy_performance

@@ -1,0 +1,5 @@
+SELECT policy_id, COUNT(*) AS n_payments, CAST(SUM(amount) AS DECIMAL(28,2)) AS total_amount,
+  MIN(payment_date) AS first_payment_date, MAX(payment_date) AS last_payment_date
+FROM stg_premium_payments s
+WHERE dq_issue IS NULL AND NOT EXISTS (SELECT 1 FROM stg_policies p WHERE p.policy_id = s.policy_id)
+GROUP BY policy_id

@@ -1,0 +1,6 @@
+SELECT v.policy_id, v.issue_date, COUNT(*) AS n_payments, CAST(SUM(s.amount) AS DECIMAL(28,2)) AS amount,
+  MIN(s.payment_date) AS earliest_payment_date
+FROM (SELECT DISTINCT policy_id, issue_date FROM stg_policies WHERE issue_date IS NOT NULL) v
+JOIN stg_premium_payments s ON s.policy_id = v.policy_id AND s.payment_date < v.issue_date
+WHERE s.dq_issue IS NULL
+GROUP BY v.policy_id, v.issue_date

@@ -1,0 +1,3 @@
+SELECT policy_id, COUNT(*) AS n_versions, COUNT(DISTINCT issue_date) AS n_issue_dates,
+  COUNT(DISTINCT status) AS n_statuses, MIN(ingested_at) AS first_ingested_at, MAX(ingested_at) AS last_ingested_at
+FROM stg_policies WHERE policy_id IS NOT NULL GROUP BY policy_id HAVING COUNT(*) >= 2

@@ -1,0 +1,24 @@
+SELECT h.policyholder_id,
+  CAST(COALESCE(m.n_policies, 0) AS BIGINT) AS n_policies,
+  CAST(COALESCE(f.total_face, 0) AS DECIMAL(28,2)) AS total_face,
+  CAST(COALESCE(m.total_premiums, 0) AS DECIMAL(28,2)) AS total_premiums,
+  CAST(COALESCE(m.total_claims, 0) AS DECIMAL(28,2)) AS total_claims,
+  CASE WHEN COALESCE(m.total_premiums, 0) = 0 THEN NULL
+       ELSE CAST(CAST((CAST(COALESCE(m.total_claims, 0) * 100 AS HUGEINT) * 20000 + CAST(m.total_premiums * 100 AS HUGEINT))
+                      // (2 * CAST(m.total_premiums * 100 AS HUGEINT)) AS DECIMAL(23,0)) * 0.0001 AS DECIMAL(23,4))
+  END AS loss_ratio
+FROM (SELECT DISTINCT policyholder_id FROM stg_policies WHERE policyholder_id IS NOT NULL) h
+LEFT JOIN (
+  SELECT policyholder_id, SUM(face_amount) AS total_face
+  FROM (SELECT DISTINCT policyholder_id, policy_id, face_amount FROM stg_policies WHERE policyholder_id IS NOT NULL)
+  GROUP BY policyholder_id
+) f ON f.policyholder_id = h.policyholder_id
+LEFT JOIN (
+  SELECT i.policyholder_id, COUNT(*) AS n_policies, SUM(prem.total_premiums) AS total_premiums,
+    SUM(clm.total_claims) AS total_claims
+  FROM (SELECT DISTINCT policyholder_id, policy_id FROM stg_policies
+        WHERE policyholder_id IS NOT NULL AND policy_id IS NOT NULL) i
+  LEFT JOIN prem ON prem.policy_id = i.policy_id
+  LEFT JOIN clm ON clm.policy_id = i.policy_id
+  GROUP BY i.policyholder_id
+) m ON m.policyholder_id = h.policyholder_id

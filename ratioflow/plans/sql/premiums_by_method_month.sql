@@ -1,0 +1,3 @@
+SELECT date_trunc('month', payment_date)::DATE AS month, payment_method, COUNT(*) AS n_payments,
+  CAST(SUM(amount) AS DECIMAL(28,2)) AS premiums
+FROM stg_premium_payments WHERE dq_issue IS NULL GROUP BY 1, 2

@@ -1,0 +1 @@
+SELECT month, CAST(premiums AS DECIMAL(28,2)) AS premiums FROM prem_m

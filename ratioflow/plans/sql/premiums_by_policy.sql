@@ -1,0 +1 @@
+SELECT policy_id, CAST(total_premiums AS DECIMAL(28,2)) AS total_premiums, n_payments FROM prem

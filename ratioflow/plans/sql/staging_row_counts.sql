@@ -1,0 +1,5 @@
+SELECT table_name, n FROM (
+  SELECT 'stg_policies' AS table_name, COUNT(*) AS n FROM stg_policies
+  UNION ALL SELECT 'stg_premium_payments', COUNT(*) FROM stg_premium_payments
+  UNION ALL SELECT 'stg_claims', COUNT(*) FROM stg_claims
+) ORDER BY table_name

@@ -1,0 +1,5 @@
+SELECT status AS raw_status,
+  array_to_string(list_transform(regexp_extract_all(status, '[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+'),
+                                 lambda r: upper(substring(r, 1, 1)) || lower(substring(r, 2))), '') AS staged_status,
+  COUNT(*) AS n_rows
+FROM raw_policies GROUP BY status

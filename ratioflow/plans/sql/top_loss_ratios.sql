@@ -1,0 +1,5 @@
+SELECT * FROM mart_policy_performance
+ORDER BY loss_ratio DESC NULLS LAST, policy_id NULLS LAST, issue_date NULLS LAST, state NULLS LAST,
+  product NULLS LAST, face_amount NULLS LAST, annual_premium NULLS LAST, status NULLS LAST,
+  total_premiums NULLS LAST, n_payments NULLS LAST, total_claims NULLS LAST, n_claims NULLS LAST
+LIMIT 10

@@ -1,0 +1,5 @@
+SELECT policy_id, product, state, status, total_premiums, total_claims, loss_ratio
+FROM mart_policy_performance WHERE total_premiums > 0
+ORDER BY loss_ratio DESC NULLS LAST, policy_id NULLS LAST, product NULLS LAST, state NULLS LAST,
+  status NULLS LAST, total_premiums NULLS LAST, total_claims NULLS LAST
+LIMIT 15

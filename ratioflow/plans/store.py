@@ -1,0 +1,120 @@
+"""Where jobs keep the tables they write.
+
+A :class:`TableStore` is a folder of tables on shared storage.  Each write of
+a table goes to a new folder of its own; a commit then records, in one small
+append to the store's log, which folder is now current for each table
+written.  So a job that replaces several tables replaces all or none of them,
+a job stopped half way leaves the previous tables current, a rerun simply
+commits again, and nothing is ever deleted underneath a reader.
+
+By default a store lives under the session's ``spark.checkpoint.dir``, the
+shared folder the cluster names for lineage cuts, and never in a
+machine-local temporary folder.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+
+_LOG_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("commit_id", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+    T.StructField("kind", T.StringType()),
+])
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``)."""
+    d = spark.sparkContext.getCheckpointDir()
+    if not d:
+        d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    return d.rstrip("/")
+
+
+def new_run_id() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:12]
+
+
+class TableStore:
+    """A folder of versioned tables with an append-only commit log."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @classmethod
+    def fresh(cls, spark: SparkSession, label: str = "store") -> TableStore:
+        """A new, empty store under the session's shared checkpoint folder."""
+        return cls(spark, f"{shared_dir(spark)}/ratioflow/{label}-{new_run_id()}")
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
+        except Exception as exc:  # no commit yet
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def current(self) -> dict[str, list[str]]:
+        """table_name -> folders that make up its current rows: the latest
+        replacing version and every append committed after it.  The log has
+        one row per table per commit, so this is a tiny read."""
+        log = self._log()
+        if log is None:
+            return {}
+        entries = sorted(log.collect(), key=lambda r: (r["committed_at"], r["commit_id"]))
+        out: dict[str, list[str]] = {}
+        for r in entries:
+            if r["kind"] == "replace":
+                out[r["table_name"]] = [r["path"]]
+            else:
+                out.setdefault(r["table_name"], []).append(r["path"])
+        return out
+
+    def exists(self, name: str) -> bool:
+        return name in self.current()
+
+    def read(self, name: str) -> DataFrame:
+        paths = self.current().get(name)
+        if paths is None:
+            raise KeyError(f"table {name!r} has no committed version in {self.root}")
+        return self.spark.read.parquet(*paths)
+
+    def write_version(self, df: DataFrame, name: str, run_id: str) -> str:
+        """Write a new, not yet current, version of ``name``; returns its folder."""
+        path = f"{self.root}/{name}/v-{run_id}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def commit(self, versions: Mapping[str, str], run_id: str, kind: str = "replace") -> None:
+        """Make the given versions current together: one single-file append.
+        ``kind`` is 'replace' (the version is the whole table) or 'append'
+        (the version adds rows to the current ones)."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(name, path, run_id, now, kind) for name, path in versions.items()]
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+
+    def replace(self, tables: Mapping[str, DataFrame], run_id: str | None = None) -> None:
+        """Write every table, then make them all current in one commit."""
+        run_id = run_id or new_run_id()
+        versions = {name: self.write_version(df, name, run_id) for name, df in tables.items()}
+        self.commit(versions, run_id)
+
+    def append(self, tables: Mapping[str, DataFrame], run_id: str | None = None) -> None:
+        """Add rows to tables: only the new rows are written, each to a new
+        folder, and one commit adds them all (or none) to the tables."""
+        run_id = run_id or new_run_id()
+        versions = {name: self.write_version(df, name, run_id) for name, df in tables.items()}
+        self.commit(versions, run_id, kind="append")
