@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ratioflow.operators import analytics, audits, marts, reports
 from ratioflow.plans import pipeline
 from ratioflow.plans.staged import Staged
-from ratioflow.plans.store import TableStore
+from ratioflow.plans import loads
+from ratioflow.plans.store import TableStore, new_run_id, shared_dir
+from ratioflow.sources import files
+from ratioflow.sources import landing
 from ratioflow.sources.tables import read_table
 
 
@@ -205,3 +208,75 @@ def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _staged(spark, base_dir)
     raw = {"raw_policies": s.raw_policies, "raw_premium_payments": s.raw_payments, "raw_claims": s.raw_claims}
     return pipeline.full_refresh(TableStore.fresh(spark, "full_refresh"), raw)
+
+
+# Landing files ---------------------------------------------------------------------
+
+def _landing(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, base_dir, "landing_csv_lines"), read_table(spark, base_dir, "landing_claim_json")
+
+
+def check_landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each delivered file can be loaded, and if not, why."""
+    lines, files = _landing(spark, base_dir)
+    return landing.check_landing_files(lines, files)
+
+
+def read_policies_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed policy rows of the loadable policy CSV files."""
+    return landing.read_csv_rows(_landing(spark, base_dir)[0], "policies")
+
+
+def read_payments_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed payment rows of the loadable premium-payment CSV files."""
+    return landing.read_csv_rows(_landing(spark, base_dir)[0], "premium_payments")
+
+
+def read_claims_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed claim rows of the loadable claim JSON files."""
+    return landing.read_claim_rows(_landing(spark, base_dir)[1])
+
+
+# Loads and exports -------------------------------------------------------------------
+
+def _raw_store(spark: SparkSession, base_dir: str, label: str) -> TableStore:
+    """A fresh store whose raw tables are, to begin with, the folder's."""
+    store = TableStore.fresh(spark, label)
+    loads.seed_raw_tables(store, {n: f"{base_dir.rstrip('/')}/{n}.parquet" for n in loads.RAW_TABLES})
+    return store
+
+
+def ingest_raw_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reload the raw tables from the folder's landing files, all or nothing;
+    row count per raw table.  Fails, naming the bad files, if any file
+    cannot be loaded."""
+    lines, files = _landing(spark, base_dir)
+    counts = loads.ingest_raw_files(_raw_store(spark, base_dir, "ingest"), lines, files)
+    return loads.counts_frame(spark, counts)
+
+
+def append_raw_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the loadable landing files to the folder's raw tables and
+    quarantine the rest; counts after the run."""
+    lines, files = _landing(spark, base_dir)
+    counts = loads.append_raw_batch(_raw_store(spark, base_dir, "append"), lines, files)
+    return loads.counts_frame(spark, counts)
+
+
+def export_policies_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write raw policies as CSV files and return them as read back."""
+    from ratioflow.schemas import RAW_POLICIES
+    from pyspark.sql import types as T
+
+    schema = T.StructType([f for f in RAW_POLICIES.fields if f.name != "ingested_at"])
+    out = f"{shared_dir(spark)}/ratioflow/exports/policies-csv-{new_run_id()}"
+    files.write_csv(read_table(spark, base_dir, "raw_policies").select(*schema.fieldNames()), out)
+    return files.read_csv(spark, out, schema)
+
+
+def export_claims_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write raw claims as JSON array files and return them as read back."""
+    cols = ["claim_id", "policy_id", "loss_date", "reported_date", "paid_amount", "cause"]
+    out = f"{shared_dir(spark)}/ratioflow/exports/claims-json-{new_run_id()}"
+    files.write_json_arrays(read_table(spark, base_dir, "raw_claims").select(*cols), out)
+    return files.read_claim_json_files(spark, out).select(*cols)
