@@ -75,13 +75,15 @@ class TableStore:
         if log is None:
             return {}
         entries = sorted(log.collect(), key=lambda r: (r["committed_at"], r["commit_id"]))
-        out: dict[str, list[str]] = {}
+        parts: dict[str, dict[str, str]] = {}
         for r in entries:
             if r["kind"] == "replace":
-                out[r["table_name"]] = [r["path"]]
+                parts[r["table_name"]] = {r["commit_id"]: r["path"]}
             else:
-                out.setdefault(r["table_name"], []).append(r["path"])
-        return out
+                # A later commit with the same id (a retried batch) supersedes
+                # the earlier attempt instead of adding to it.
+                parts.setdefault(r["table_name"], {})[r["commit_id"]] = r["path"]
+        return {name: list(p.values()) for name, p in parts.items()}
 
     def exists(self, name: str) -> bool:
         return name in self.current()
@@ -94,7 +96,7 @@ class TableStore:
 
     def write_version(self, df: DataFrame, name: str, run_id: str) -> str:
         """Write a new, not yet current, version of ``name``; returns its folder."""
-        path = f"{self.root}/{name}/v-{run_id}"
+        path = f"{self.root}/{name}/v-{run_id}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -114,7 +116,9 @@ class TableStore:
 
     def append(self, tables: Mapping[str, DataFrame], run_id: str | None = None) -> None:
         """Add rows to tables: only the new rows are written, each to a new
-        folder, and one commit adds them all (or none) to the tables."""
+        folder, and one commit adds them all (or none) to the tables.  Giving
+        the ``run_id`` of an earlier append (such as a streaming batch id)
+        replaces that append's rows rather than adding them again."""
         run_id = run_id or new_run_id()
         versions = {name: self.write_version(df, name, run_id) for name, df in tables.items()}
         self.commit(versions, run_id, kind="append")
