@@ -8,6 +8,8 @@ the table as written.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratioflow.operators import analytics, audits, marts, reports
@@ -18,6 +20,7 @@ from ratioflow.plans.store import TableStore, new_run_id, shared_dir
 from ratioflow.sources import files
 from ratioflow.sources import landing
 from ratioflow.sources.tables import read_table
+from ratioflow.synth import delivery, generate
 
 
 def _staged(spark: SparkSession, base_dir: str) -> Staged:
@@ -280,3 +283,48 @@ def export_claims_json(spark: SparkSession, base_dir: str) -> DataFrame:
     out = f"{shared_dir(spark)}/ratioflow/exports/claims-json-{new_run_id()}"
     files.write_json_arrays(read_table(spark, base_dir, "raw_claims").select(*cols), out)
     return files.read_claim_json_files(spark, out).select(*cols)
+
+
+# Synthetic data -----------------------------------------------------------------------
+
+# Seed of the synthetic data and the run date of the delivered history.
+SYNTH_SEED = 7
+AS_OF = dt.date(2026, 6, 30)
+
+
+def synth_policies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """As many synthetic policies as the folder's raw policy table has rows."""
+    n = read_table(spark, base_dir, "raw_policies").count()
+    return generate.generate_policies(spark, n, SYNTH_SEED, AS_OF)
+
+
+def synth_payment_schedules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Synthetic monthly instalments of every raw policy up to the run date."""
+    return generate.payment_schedules(read_table(spark, base_dir, "raw_policies"), SYNTH_SEED, AS_OF)
+
+
+def synth_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One synthetic claim for each of exactly a tenth of the raw policy ids."""
+    return generate.generate_claims(read_table(spark, base_dir, "raw_policies"), SYNTH_SEED, AS_OF)
+
+
+def inject_payment_faults(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw payments with amounts negated, nulled and rows duplicated at 1% each."""
+    return generate.inject_payment_faults(read_table(spark, base_dir, "raw_premium_payments"), SYNTH_SEED)
+
+
+def inject_claim_faults(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw claims with amounts negated, losses moved before issue and policies
+    made unknown at set rates."""
+    return generate.inject_claim_faults(read_table(spark, base_dir, "raw_claims"),
+                                        read_table(spark, base_dir, "raw_policies"), SYNTH_SEED)
+
+
+def generate_raw_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A synthetic delivery the size of the folder's raw policy table, written
+    as policy and payment CSV files and claim JSON array files; rows per
+    dataset as read back from the files."""
+    n = read_table(spark, base_dir, "raw_policies").count()
+    out = f"{shared_dir(spark)}/ratioflow/deliveries/synthetic-{new_run_id()}"
+    counts = delivery.write_delivery(spark, out, n, SYNTH_SEED, AS_OF)
+    return spark.createDataFrame(sorted(counts.items()), "dataset string, n_rows bigint")
