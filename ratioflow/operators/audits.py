@@ -29,17 +29,26 @@ def policy_conflicting_versions(stg_policies: DataFrame) -> DataFrame:
 
 def duplicate_payments(raw_payments: DataFrame) -> DataFrame:
     """(policy_id, payment_date, amount) delivered two or more times, all three
-    non-NULL, with the money counted more than once (amount x (n_rows - 1))."""
+    non-NULL, with the money counted more than once (amount x (n_rows - 1)).
+
+    Repeated keys are few, so the keys are counted first (a partial
+    aggregate) and the distinct methods and loads are counted only over the
+    rows of repeated keys, found by a semi join that adaptive execution
+    broadcasts when the repeated keys prove small.  Counting distinct values
+    over every payment would expand each row once per distinct column before
+    the shuffle."""
     keys = ["policy_id", "payment_date", "amount"]
-    groups = (raw_payments.where(F.col("policy_id").isNotNull() & F.col("payment_date").isNotNull()
-                                 & F.col("amount").isNotNull())
+    rows = raw_payments.where(F.col("policy_id").isNotNull() & F.col("payment_date").isNotNull()
+                              & F.col("amount").isNotNull())
+    repeated = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+                .where(F.col("n_rows") >= 2))
+    detail = (rows.join(repeated.select(*keys), keys, "left_semi")
               .groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("n_rows"),
-                   F.countDistinct("payment_method").alias("n_methods"),
-                   F.countDistinct("ingested_at").alias("n_loads"))
-              .where(F.col("n_rows") >= 2))
-    return groups.select(*keys, "n_rows", "n_methods", "n_loads",
-                         (F.col("amount") * (F.col("n_rows") - 1)).cast(MONEY_SUM).alias("extra_amount"))
+              .agg(F.countDistinct("payment_method").alias("n_methods"),
+                   F.countDistinct("ingested_at").alias("n_loads")))
+    return repeated.join(detail, keys).select(
+        *keys, "n_rows", "n_methods", "n_loads",
+        (F.col("amount") * (F.col("n_rows") - 1)).cast(MONEY_SUM).alias("extra_amount"))
 
 
 def repeated_claims(raw_claims: DataFrame) -> DataFrame:
