@@ -1,0 +1,27 @@
+"""The table store: versions become current only when committed, together."""
+
+from pyspark.sql import functions as F
+
+from ratioflow.plans.store import TableStore
+
+
+def test_replace_is_atomic_and_latest_wins(spark):
+    store = TableStore.fresh(spark, "t")
+    assert store.current() == {}
+    store.replace({"a": spark.range(3), "b": spark.range(5)})
+    assert (store.read("a").count(), store.read("b").count()) == (3, 5)
+    path = store.write_version(spark.range(7), "a", "r2")
+    assert store.read("a").count() == 3  # written but not committed
+    store.commit({"a": path}, "r2")
+    assert (store.read("a").count(), store.read("b").count()) == (7, 5)
+
+
+def test_append_adds_and_a_repeated_id_supersedes(spark):
+    store = TableStore.fresh(spark, "t")
+    store.replace({"a": spark.range(2)})
+    store.append({"a": spark.range(10, 13)}, run_id="batch-1")
+    assert store.read("a").count() == 5
+    store.append({"a": spark.range(20, 24)}, run_id="batch-1")  # a retried batch
+    assert sorted(r.id for r in store.read("a").collect()) == [0, 1, 20, 21, 22, 23]
+    store.append({"a": spark.range(30, 31)}, run_id="batch-2")
+    assert store.read("a").where(F.col("id") >= 20).count() == 5
