@@ -1,0 +1 @@
+SELECT * FROM mart_monthly_trends
