@@ -133,3 +133,12 @@ def reconciliation(stg_policies: DataFrame, stg_payments: DataFrame, stg_claims:
              "clean_claims", "monthly_claims", "mart_claims"]
     return tall.agg(*[zero_if_null(F.sum(F.when(F.col("k") == n, F.col("v")))).cast(MONEY_SUM).alias(n)
                       for n in names])
+
+
+def policy_status_mix(stg_policies: DataFrame) -> DataFrame:
+    """Portfolio by staged status and product: staged rows, distinct policy
+    ids and face amount on those rows (NULL status or product its own value)."""
+    return (stg_policies.groupBy("status", "product")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.countDistinct("policy_id").alias("n_policies"),
+                 F.coalesce(F.sum("face_amount"), F.lit(0)).cast(MONEY_SUM).alias("total_face")))

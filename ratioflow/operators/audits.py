@@ -136,3 +136,17 @@ def dq_by_load(staged: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def late_loaded_payments(stg_payments: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per payment month: clean payments, and those loaded more than
+    ``late_after_days`` after their payment date.  Late rows change months
+    the monthly mart has already reported, so this sizes the restatement."""
+    lag = F.datediff(F.to_date("ingested_at"), F.col("payment_date"))
+    late = lag > late_after_days
+    return (clean(stg_payments)
+            .groupBy(F.trunc("payment_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_payments"),
+                 F.count(F.when(late, 1)).alias("n_late"),
+                 F.coalesce(F.sum(F.when(late, F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias("late_amount"),
+                 F.max(lag).cast("bigint").alias("max_load_lag_days")))

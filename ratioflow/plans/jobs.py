@@ -328,3 +328,15 @@ def generate_raw_files(spark: SparkSession, base_dir: str) -> DataFrame:
     out = f"{shared_dir(spark)}/ratioflow/deliveries/synthetic-{new_run_id()}"
     counts = delivery.write_delivery(spark, out, n, SYNTH_SEED, AS_OF)
     return spark.createDataFrame(sorted(counts.items()), "dataset string, n_rows bigint")
+
+
+# Further reports -------------------------------------------------------------------------
+
+def late_loaded_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per payment month, clean payments loaded more than 30 days late."""
+    return audits.late_loaded_payments(_staged(spark, base_dir).payments)
+
+
+def policy_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged policies by status and product."""
+    return analytics.policy_status_mix(_staged(spark, base_dir).policies)

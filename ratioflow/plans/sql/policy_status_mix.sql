@@ -1,0 +1,3 @@
+SELECT status, product, COUNT(*) AS n_rows, COUNT(DISTINCT policy_id) AS n_policies,
+  CAST(COALESCE(SUM(face_amount), 0) AS DECIMAL(28,2)) AS total_face
+FROM stg_policies GROUP BY status, product
