@@ -61,7 +61,7 @@ class TableStore:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
+            return self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true").json(self.log_path)
         except Exception as exc:  # no commit yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -101,12 +101,15 @@ class TableStore:
         return path
 
     def commit(self, versions: Mapping[str, str], run_id: str, kind: str = "replace") -> None:
-        """Make the given versions current together: one single-file append.
+        """Make the given versions current together: one single-file write.
         ``kind`` is 'replace' (the version is the whole table) or 'append'
         (the version adds rows to the current ones)."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(name, path, run_id, now, kind) for name, path in versions.items()]
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        # Each commit is a folder of its own, so commits from concurrent jobs
+        # (several streaming queries on one store) never share a write.
+        folder = f"{self.log_path}/{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:12]}"
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(folder)
 
     def replace(self, tables: Mapping[str, DataFrame], run_id: str | None = None) -> None:
         """Write every table, then make them all current in one commit."""

@@ -197,3 +197,14 @@ def landing_counts(store: TableStore) -> dict[str, int]:
     counts = {n: (store.read(n).count() if store.exists(n) else 0) for n in loads.RAW_TABLES}
     counts["quarantined_files"] = store.read("quarantined_files").count() if store.exists("quarantined_files") else 0
     return counts
+
+
+def compact(store: TableStore, table: str, keys: list[str]) -> None:
+    """Replace an upsert table's batch history by its latest row per key
+    (keeping each row's batch id), so reads stop growing with the number of
+    batches.  Safe to run while the stream is stopped; later batches append
+    after the compacted version."""
+    df = store.read(table)
+    values = [c for c in df.columns if c not in keys]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+    store.replace({table: latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])})
