@@ -51,8 +51,8 @@ def test_append_twice_adds_twice_and_quarantines(spark):
     assert one["raw_policies"] - before["raw_policies"] == 4
     assert one["raw_claims"] - before["raw_claims"] == 2
     assert two["raw_policies"] - one["raw_policies"] == 4
-    assert one["quarantined_files"] == two["quarantined_files"] == 8
-    assert store.read("quarantined_claim_json").select("file_name").distinct().count() == 4
+    assert one["quarantined_files"] == two["quarantined_files"] == 9
+    assert store.read("quarantined_claim_json").select("file_name").distinct().count() == 5
 
 
 def _nulled(v):
