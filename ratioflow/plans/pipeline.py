@@ -67,3 +67,20 @@ def layer_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.orderBy("table_name")
+
+
+def run_pipeline(store: TableStore, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The whole flow from a delivery to the marts: reload the raw tables
+    from the landing files (all or nothing), then rebuild staging and marts
+    from them; the row count of every layer."""
+    from ratioflow.plans import loads
+
+    loads.ingest_raw_files(store, lines, files)
+    return full_refresh(store, {name: store.read(name) for name in RAW_TABLES})
+
+
+def table_row_counts(store: TableStore, pattern: str = "raw_*") -> DataFrame:
+    """Row-count audit of the store's tables whose names match ``pattern``."""
+    from ratioflow.operators.reports import row_counts
+
+    return row_counts({name: store.read(name) for name in store.tables(pattern)})

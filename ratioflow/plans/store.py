@@ -85,6 +85,11 @@ class TableStore:
                 parts.setdefault(r["table_name"], {})[r["commit_id"]] = r["path"]
         return {name: list(p.values()) for name, p in parts.items()}
 
+    def tables(self, pattern: str = "*") -> list[str]:
+        """Names of committed tables matching a shell-style pattern, sorted."""
+        import fnmatch
+        return sorted(n for n in self.current() if fnmatch.fnmatchcase(n, pattern))
+
     def exists(self, name: str) -> bool:
         return name in self.current()
 
