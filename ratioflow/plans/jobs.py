@@ -64,35 +64,42 @@ def mart_monthly_trends(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def premiums_by_policy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean premiums received and payment count per policy id (NULL id one group): the premium side of the policy mart."""
     return marts.premiums_by_policy(_staged(spark, base_dir).payments)
 
 
 def claims_by_policy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean claim amounts and staged claim rows per policy id: the claim side of the policy mart."""
     return marts.claims_by_policy(_staged(spark, base_dir).claims)
 
 
 def premiums_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean premiums per month of payment date."""
     return marts.premiums_by_month(_staged(spark, base_dir).payments)
 
 
 def claims_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean claim amounts per month of reported date (NULL date its own month)."""
     return marts.claims_by_month(_staged(spark, base_dir).claims)
 
 
 # Reports -----------------------------------------------------------------------
 
 def dq_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagged staged rows per dataset and issue, by dataset then count descending."""
     s = _staged(spark, base_dir)
     return reports.dq_summary({"claims": s.claims, "premiums": s.payments})
 
 
 def raw_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row-count audit of the three raw tables, by table name."""
     s = _staged(spark, base_dir)
     return reports.row_counts({"raw_policies": s.raw_policies, "raw_premium_payments": s.raw_payments,
                                "raw_claims": s.raw_claims})
 
 
 def staging_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row-count audit of the three staged tables, by table name."""
     s = _staged(spark, base_dir)
     return reports.row_counts({"stg_policies": s.policies, "stg_premium_payments": s.payments,
                                "stg_claims": s.claims})
@@ -105,61 +112,75 @@ def mart_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_loss_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten policy-mart rows with the highest loss ratio (NULL ratios last, ties fixed)."""
     return reports.top_loss_ratios(_staged(spark, base_dir).policy_mart, 10)
 
 
 def top_paying_policies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Among policy-mart rows that received premiums, the fifteen with the highest loss ratio."""
     return reports.top_paying_policies(_staged(spark, base_dir).policy_mart, 15)
 
 
 def latest_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twelve latest months of the monthly mart, a NULL month first."""
     return reports.latest_months(_staged(spark, base_dir).monthly_mart, 12)
 
 
 def latest_flagged_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 25 most recently loaded flagged payments, for inspection."""
     return reports.latest_flagged(_staged(spark, base_dir).payments, 25)
 
 
 def latest_flagged_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 25 most recently loaded flagged staged claims, for inspection."""
     return reports.latest_flagged(_staged(spark, base_dir).claims, 25)
 
 
 # Analytics -----------------------------------------------------------------------
 
 def loss_ratio_by_state_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The policy mart rolled up by state and product, with segment loss ratios."""
     return analytics.loss_ratio_by_state_product(_staged(spark, base_dir).policy_mart)
 
 
 def cumulative_monthly_loss_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running premiums, claims and loss ratio through each month of the monthly mart."""
     return analytics.cumulative_monthly_loss_ratio(_staged(spark, base_dir).monthly_mart)
 
 
 def policyholder_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per policyholder: policies, face amount, clean premiums and claims and the loss ratio."""
     s = _staged(spark, base_dir)
     return analytics.policyholder_exposure(s.policies, s.payments, s.claims)
 
 
 def claims_by_cause_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean claim counts and amounts per cause and reported month."""
     return analytics.claims_by_cause_month(_staged(spark, base_dir).claims)
 
 
 def claim_reporting_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cause, days from loss to report over clean claims: count, extremes, mean, and over 45 days."""
     return analytics.claim_reporting_lag(_staged(spark, base_dir).claims)
 
 
 def premiums_by_method_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean premiums per payment month and payment method, for collections reporting."""
     return analytics.premiums_by_method_month(_staged(spark, base_dir).payments)
 
 
 def approx_claim_severity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cause, approximate median, 90th and 99th percentile of clean claim amounts."""
     return analytics.approx_claim_severity_quantiles(_staged(spark, base_dir).claims)
 
 
 def approx_paying_policies_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, approximate distinct paying policies next to the exact payment count."""
     return analytics.approx_paying_policies_by_month(_staged(spark, base_dir).payments)
 
 
 def mart_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row checking that the marts account for all clean money, orphans included."""
     s = _staged(spark, base_dir)
     return analytics.reconciliation(s.policies, s.payments, s.claims, s.policy_mart, s.monthly_mart)
 
@@ -167,39 +188,47 @@ def mart_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 # Audits ----------------------------------------------------------------------------
 
 def policy_conflicting_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Policy ids with more than one staged row, and how their versions differ."""
     return audits.policy_conflicting_versions(_staged(spark, base_dir).policies)
 
 
 def duplicate_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments delivered more than once (same policy, date and amount), which the marts still sum."""
     return audits.duplicate_payments(read_table(spark, base_dir, "raw_premium_payments"))
 
 
 def orphan_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean payments whose policy id matches no staged policy: in the monthly mart only."""
     s = _staged(spark, base_dir)
     return audits.orphan_payments(s.policies, s.payments)
 
 
 def payments_before_issue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean payments dated before the issue date of their staged policy version."""
     s = _staged(spark, base_dir)
     return audits.payments_before_issue(s.policies, s.payments)
 
 
 def dq_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per load stamp and dataset: staged, flagged and clean rows, to watch nightly loads."""
     s = _staged(spark, base_dir)
     return audits.dq_by_load({"premiums": s.payments, "claims": s.claims})
 
 
 def raw_duplicate_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per raw table, rows that exactly repeat another row, before staging merges them."""
     s = _staged(spark, base_dir)
     return audits.raw_duplicate_audit({"raw_policies": s.raw_policies, "raw_premium_payments": s.raw_payments,
                                        "raw_claims": s.raw_claims})
 
 
 def repeated_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim ids delivered more than once, with how amounts and loads differ."""
     return audits.repeated_claims(read_table(spark, base_dir, "raw_claims"))
 
 
 def status_title_case_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw status spelling with its staged form and row count."""
     return audits.status_title_case_map(read_table(spark, base_dir, "raw_policies"))
 
 
