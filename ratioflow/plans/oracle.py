@@ -3,7 +3,8 @@
 Each ``sql/<job>.sql`` file is a query over the raw tables, registered as
 views under their names, that may refer to the staged tables and marts by
 name; :func:`reference_sql` prefixes the shared definitions of those from
-``sql/_staging.sql``.  Tests run a job and its SQL over the same tables and
+``sql/_staging.sql`` (or, for the landing-file jobs, the split and checked
+landing files from ``sql/_landing.sql``).  Tests run a job and its SQL over the same tables and
 compare the rows.
 """
 
@@ -14,13 +15,21 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 
 
+LANDING_JOBS = {"check_landing_files", "read_policies_csv", "read_payments_csv", "read_claims_json"}
+
+
+def _shared(name: str) -> str:
+    text = (SQL_DIR / name).read_text()
+    return "\n".join(l for l in text.splitlines() if not l.startswith("--"))
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> complete DuckDB statement."""
-    shared = (SQL_DIR / "_staging.sql").read_text()
-    shared = "\n".join(l for l in shared.splitlines() if not l.startswith("--"))
+    staging, landing = _shared("_staging.sql"), _shared("_landing.sql")
     out = {}
     for f in sorted(SQL_DIR.glob("*.sql")):
         if f.name.startswith("_"):
             continue
-        out[f.stem] = f"WITH {shared}\n{f.read_text()}"
+        prefix = landing if f.stem in LANDING_JOBS else staging
+        out[f.stem] = f"WITH {prefix}\n{f.read_text()}"
     return out

@@ -20,3 +20,10 @@ def test_job_matches_reference_sql(spark, name, folder):
     df = getattr(jobs, name)(spark, base)
     cols, rows = duck(base, SQL[name])
     assert_same_rows(df, cols, rows, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", ["check_landing_files", "read_policies_csv", "read_payments_csv", "read_claims_json"])
+def test_landing_jobs_match_sql_with_bad_files(spark, name):
+    base = data_dir("sf0.1")  # its delivery holds files that fail validation
+    cols, rows = duck(base, SQL[name])
+    assert_same_rows(getattr(jobs, name)(spark, base), cols, rows)
