@@ -4,7 +4,8 @@ Each ``sql/<job>.sql`` file is a query over the raw tables, registered as
 views under their names, that may refer to the staged tables and marts by
 name; :func:`reference_sql` prefixes the shared definitions of those from
 ``sql/_staging.sql`` (or, for the landing-file jobs, the split and checked
-landing files from ``sql/_landing.sql``).  Tests run a job and its SQL over the same tables and
+landing files from ``sql/_landing.sql``, and for the loads the rows those
+files contribute from ``sql/_loaded_rows.sql``).  Tests run a job and its SQL over the same tables and
 compare the rows.
 """
 
@@ -16,6 +17,7 @@ SQL_DIR = Path(__file__).parent / "sql"
 
 
 LANDING_JOBS = {"check_landing_files", "read_policies_csv", "read_payments_csv", "read_claims_json"}
+LOAD_JOBS = {"ingest_raw_files", "append_raw_batch", "stream_ingest_landing"}
 
 
 def _shared(name: str) -> str:
@@ -26,10 +28,11 @@ def _shared(name: str) -> str:
 def reference_sql() -> dict[str, str]:
     """Job name -> complete DuckDB statement."""
     staging, landing = _shared("_staging.sql"), _shared("_landing.sql")
+    loaded = landing + ",\n" + _shared("_loaded_rows.sql")
     out = {}
     for f in sorted(SQL_DIR.glob("*.sql")):
         if f.name.startswith("_"):
             continue
-        prefix = landing if f.stem in LANDING_JOBS else staging
+        prefix = loaded if f.stem in LOAD_JOBS else landing if f.stem in LANDING_JOBS else staging
         out[f.stem] = f"WITH {prefix}\n{f.read_text()}"
     return out

@@ -1,0 +1 @@
+SELECT table_name, CAST(n AS BIGINT) AS n FROM loaded ORDER BY table_name
