@@ -5,9 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import SparkSession, types as T
 
-from ratioflow.schemas import RAW_CLAIMS, RAW_POLICIES, RAW_PREMIUM_PAYMENTS
+from ratioflow.schemas import RAW_POLICIES, RAW_PREMIUM_PAYMENTS
 from ratioflow.sources import files
 from ratioflow.synth import generate
 
@@ -25,13 +25,11 @@ def write_delivery(spark: SparkSession, out_dir: str, n_policies: int, seed: int
     files.write_csv(pol, f"{out_dir}/policies")
     files.write_csv(pay, f"{out_dir}/premium_payments")
     files.write_json_arrays(clm, f"{out_dir}/claims")
-    pol_schema = RAW_POLICIES.__class__([f for f in RAW_POLICIES.fields if f.name != "ingested_at"])
-    pay_schema = RAW_PREMIUM_PAYMENTS.__class__([f for f in RAW_PREMIUM_PAYMENTS.fields if f.name != "ingested_at"])
+    pol_schema = T.StructType([f for f in RAW_POLICIES.fields if f.name != "ingested_at"])
+    pay_schema = T.StructType([f for f in RAW_PREMIUM_PAYMENTS.fields if f.name != "ingested_at"])
     return {
         "policies": files.read_csv(spark, f"{out_dir}/policies", pol_schema).count(),
         "premium_payments": files.read_csv(spark, f"{out_dir}/premium_payments", pay_schema).count(),
         "claims": files.read_claim_json_files(spark, f"{out_dir}/claims").count(),
     }
 
-
-__all__ = ["write_delivery", "RAW_CLAIMS"]
