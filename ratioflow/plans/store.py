@@ -18,7 +18,7 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
