@@ -1,8 +1,8 @@
 """Synthetic policies, payment schedules and claims, with injected faults.
 
-The value domains follow the original single-process generator of this
-pipeline (states, products, face amounts, statuses and their weights, payment
-methods, causes, rates); the generation itself is distributed.
+Value domains (states, products, face amounts, statuses and their weights,
+payment methods, causes) and rates are fixed below; every draw is a seeded
+hash, so generation is distributed and reproducible.
 """
 
 from __future__ import annotations
