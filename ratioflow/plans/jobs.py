@@ -28,9 +28,9 @@ def _staged(spark: SparkSession, base_dir: str) -> Staged:
 
 
 def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    store = TableStore.fresh(spark, name)
-    store.replace({name: df})
-    return store.read(name)
+    """Write ``df`` as table ``name`` of a fresh store and return it as written."""
+    path = TableStore.fresh(spark, name).replace({name: df})[name]
+    return spark.read.parquet(path)
 
 
 # Staging tables -------------------------------------------------------------

@@ -55,9 +55,10 @@ def _bad_files(checks: DataFrame, sample: int = 20) -> tuple[int, list[tuple[str
 
 
 def _counts(store: TableStore, names: list[str]) -> dict[str, int]:
+    tables = store.read_all(names)
     counts = {}
     for name in names:
-        counts[name] = store.read(name).count() if store.exists(name) else 0
+        counts[name] = tables[name].count() if name in tables else 0
         log.info("%s: %d rows", name, counts[name])
     return counts
 

@@ -116,11 +116,18 @@ class TableStore:
         folder = f"{self.log_path}/{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:12]}"
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(folder)
 
-    def replace(self, tables: Mapping[str, DataFrame], run_id: str | None = None) -> None:
-        """Write every table, then make them all current in one commit."""
+    def replace(self, tables: Mapping[str, DataFrame], run_id: str | None = None) -> dict[str, str]:
+        """Write every table, then make them all current in one commit;
+        returns the folder of each new version."""
         run_id = run_id or new_run_id()
         versions = {name: self.write_version(df, name, run_id) for name, df in tables.items()}
         self.commit(versions, run_id)
+        return versions
+
+    def read_all(self, names: list[str]) -> dict[str, DataFrame]:
+        """Several tables as of one read of the commit log (absent ones omitted)."""
+        cur = self.current()
+        return {n: self.spark.read.parquet(*cur[n]) for n in names if n in cur}
 
     def append(self, tables: Mapping[str, DataFrame], run_id: str | None = None) -> None:
         """Add rows to tables: only the new rows are written, each to a new

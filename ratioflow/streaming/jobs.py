@@ -194,9 +194,10 @@ def start_landing_loads(arrivals: DataFrame, store: TableStore, checkpoint: str,
 
 
 def landing_counts(store: TableStore) -> dict[str, int]:
-    counts = {n: (store.read(n).count() if store.exists(n) else 0) for n in loads.RAW_TABLES}
-    counts["quarantined_files"] = store.read("quarantined_files").count() if store.exists("quarantined_files") else 0
-    return counts
+    """Rows loaded per raw table and files set aside, as of the last commit."""
+    names = [*loads.RAW_TABLES, "quarantined_files"]
+    tables = store.read_all(names)
+    return {n: (tables[n].count() if n in tables else 0) for n in names}
 
 
 def compact(store: TableStore, table: str, keys: list[str]) -> None:
