@@ -142,7 +142,9 @@ def late_loaded_payments(stg_payments: DataFrame, late_after_days: int = 30) ->
     """Per payment month: clean payments, and those loaded more than
     ``late_after_days`` after their payment date.  Late rows change months
     the monthly mart has already reported, so this sizes the restatement."""
-    lag = F.datediff(F.to_date("ingested_at"), F.col("payment_date"))
+    # The load's UTC calendar date, whatever the session time zone.
+    load_date = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("ingested_at")) / 86400).cast("int"))
+    lag = F.datediff(load_date, F.col("payment_date"))
     late = lag > late_after_days
     return (clean(stg_payments)
             .groupBy(F.trunc("payment_date", "month").alias("month"))

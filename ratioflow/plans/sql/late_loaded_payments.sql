@@ -1,5 +1,5 @@
 SELECT date_trunc('month', payment_date)::DATE AS month, COUNT(*) AS n_payments,
-  COUNT(*) FILTER (WHERE CAST(ingested_at AS DATE) - payment_date > 30) AS n_late,
-  CAST(COALESCE(SUM(amount) FILTER (WHERE CAST(ingested_at AS DATE) - payment_date > 30), 0) AS DECIMAL(28,2)) AS late_amount,
-  CAST(MAX(CAST(ingested_at AS DATE) - payment_date) AS BIGINT) AS max_load_lag_days
+  COUNT(*) FILTER (WHERE (DATE '1970-01-01' + CAST(floor(epoch(ingested_at) / 86400) AS INTEGER)) - payment_date > 30) AS n_late,
+  CAST(COALESCE(SUM(amount) FILTER (WHERE (DATE '1970-01-01' + CAST(floor(epoch(ingested_at) / 86400) AS INTEGER)) - payment_date > 30), 0) AS DECIMAL(28,2)) AS late_amount,
+  CAST(MAX((DATE '1970-01-01' + CAST(floor(epoch(ingested_at) / 86400) AS INTEGER)) - payment_date) AS BIGINT) AS max_load_lag_days
 FROM stg_premium_payments WHERE dq_issue IS NULL GROUP BY 1

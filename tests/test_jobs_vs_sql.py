@@ -39,3 +39,14 @@ def test_landing_stream_counts_match_sql(spark):
     got = loads.counts_frame(spark, loads.append_raw_batch(TableStore.fresh(spark, "empty"), lines, files))
     cols, rows = duck(base, reference_sql()["stream_ingest_landing"])
     assert_same_rows(got, cols, rows, ordered=True)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    base = data_dir("sf0.001")
+    cols, rows = duck(base, SQL["late_loaded_payments"])
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = jobs.late_loaded_payments(spark, base)
+        assert_same_rows(df, cols, rows)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
