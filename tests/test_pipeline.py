@@ -32,3 +32,26 @@ def test_delivery_files_to_marts(spark, tmp_path):
     assert issues <= {"missing_amount", "negative_amount"}
     again = {r.table_name: r.n for r in pipeline.run_pipeline(store, lines, bodies).collect()}
     assert again == layers
+
+
+def test_refresh_after_a_stop_gives_the_same_tables(spark, tmp_path):
+    from collections import Counter
+
+    from ratioflow.sources.tables import read_raw
+    from tests.conftest import data_dir
+
+    raw = read_raw(spark, data_dir("odd"))
+    clean_store = TableStore(spark, str(tmp_path / "clean"))
+    pipeline.full_refresh(clean_store, raw)
+
+    store = TableStore(spark, str(tmp_path / "stopped"))
+    pipeline.full_refresh(store, raw)
+    # A later run that wrote its staging tables and stopped before committing.
+    pipeline.write_staging(store, raw["raw_policies"], raw["raw_premium_payments"].limit(10),
+                           raw["raw_claims"], run_id="stopped-run")
+    names = pipeline.STAGING_TABLES + pipeline.MART_TABLES
+    for n in names:
+        assert Counter(map(tuple, store.read(n).collect())) == Counter(map(tuple, clean_store.read(n).collect()))
+    pipeline.full_refresh(store, raw)  # the rerun
+    for n in names:
+        assert Counter(map(tuple, store.read(n).collect())) == Counter(map(tuple, clean_store.read(n).collect()))
