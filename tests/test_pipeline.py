@@ -47,7 +47,7 @@ def test_refresh_after_a_stop_gives_the_same_tables(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "stopped"))
     pipeline.full_refresh(store, raw)
     # A later run that wrote its staging tables and stopped before committing.
-    pipeline.write_staging(store, raw["raw_policies"], raw["raw_premium_payments"].limit(10),
+    pipeline.write_staging(store, raw["raw_policies"], raw["raw_premium_payments"].where("amount > 100"),
                            raw["raw_claims"], run_id="stopped-run")
     names = pipeline.STAGING_TABLES + pipeline.MART_TABLES
     for n in names:
