@@ -57,6 +57,15 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
+def fixed_policy_lookup(store: TableStore, raw_policies: DataFrame) -> DataFrame:
+    """Stage the policies once, write them to ``store`` and return the written
+    table.  The static side of a stream-static join is evaluated again in
+    every micro-batch; joining against a written table makes that a scan
+    instead of a fresh de-duplication of all policies per batch."""
+    path = store.replace({"stg_policies": staging.stage_policies(raw_policies)})["stg_policies"]
+    return raw_policies.sparkSession.read.parquet(path)
+
+
 # Stateless staging --------------------------------------------------------------------
 
 def start_stage_payments(payments: DataFrame, out_path: str, checkpoint: str,
