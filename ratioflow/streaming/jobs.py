@@ -8,12 +8,14 @@ row:
 * staged payments and claims are stateless row labels written with the
   Parquet file sink, whose commit log makes the output exactly once;
 * the monthly mart, the issue counts and the per-policy totals are streaming
-  aggregates in ``update`` mode.  Their state (one row per month, issue or
-  policy) lives in the checkpoint's state store, so a late row updates its
-  own key however late it comes and no watermark drops it.  Each micro-batch
-  commits the keys it changed to a :class:`TableStore` under the batch id; a
-  replayed batch supersedes its earlier attempt, and the current table is the
-  latest row of every key;
+  aggregates whose state (one row per month, issue or policy) lives in the
+  checkpoint's state store, so a late row updates its own key however late
+  it comes and no watermark drops it.  Months and issues are few, so those
+  two run in ``complete`` mode and replace their mart table after every
+  micro-batch; policies are many, so that one runs in ``update`` mode and
+  commits only the keys a batch changed, under the batch id (a replayed
+  batch supersedes its earlier attempt; the current table is the latest row
+  of every key);
 * landing files are validated and loaded one micro-batch at a time, each
   batch stamped with its own load time and committed under its batch id.
 """
@@ -132,6 +134,32 @@ def start_upserts(updates: DataFrame, store: TableStore, table: str, checkpoint:
     return _trigger(w, available_now).start()
 
 
+def monthly_mart_columns(totals: DataFrame) -> DataFrame:
+    """Monthly mart columns from running (month, premiums, claims) totals."""
+    prem = F.col("premiums").cast(MONEY_SUM)
+    clm = F.col("claims").cast(MONEY_SUM)
+    return totals.select("month", prem.alias("premiums"), clm.alias("claims"), loss_ratio(clm, prem).alias("loss_ratio"))
+
+
+def issue_summary_columns(counts: DataFrame) -> DataFrame:
+    return counts.select("dataset", "dq_issue", "n")
+
+
+def start_snapshots(totals: DataFrame, store: TableStore, table: str, checkpoint: str,
+                    shape: Callable[[DataFrame], DataFrame] = lambda df: df,
+                    available_now: bool = False) -> StreamingQuery:
+    """Run a streaming aggregate whose keys are few and bounded (calendar
+    months, issue names) in complete mode, and replace ``table`` in
+    ``store`` with the whole current result after every micro-batch, so the
+    table is always the current mart.  A replayed batch commits the same
+    rows again."""
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        store.replace({table: shape(batch)}, run_id=f"batch-{batch_id:012d}")
+
+    w = totals.writeStream.outputMode("complete").foreachBatch(commit).option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now).start()
+
+
 def latest_rows(store: TableStore, table: str, keys: list[str]) -> DataFrame:
     """The current value of every key: its row from the latest batch.  A
     partial aggregate per key, so a key updated in every batch costs one row
@@ -142,17 +170,14 @@ def latest_rows(store: TableStore, table: str, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
-def monthly_mart_view(store: TableStore, table: str = "monthly_totals") -> DataFrame:
-    """The monthly mart as of the last committed batch."""
-    cur = latest_rows(store, table, ["month"])
-    prem = cur["premiums"].cast(MONEY_SUM)
-    clm = cur["claims"].cast(MONEY_SUM)
-    return cur.select("month", prem.alias("premiums"), clm.alias("claims"), loss_ratio(clm, prem).alias("loss_ratio"))
+def monthly_mart_view(store: TableStore, table: str = "mart_monthly_trends") -> DataFrame:
+    """The monthly mart as of the last committed batch, by month (NULL last)."""
+    return store.read(table).orderBy(F.asc_nulls_last("month"))
 
 
-def dq_summary_view(store: TableStore, table: str = "issue_counts") -> DataFrame:
-    cur = latest_rows(store, table, ["dataset", "dq_issue"])
-    return cur.select("dataset", "dq_issue", "n").orderBy(F.asc("dataset"), F.desc("n"), F.asc("dq_issue"))
+def dq_summary_view(store: TableStore, table: str = "dq_summary") -> DataFrame:
+    """The issue counts as of the last committed batch, in report order."""
+    return store.read(table).orderBy(F.asc("dataset"), F.desc("n"), F.asc("dq_issue"))
 
 
 def policy_mart_view(store: TableStore, stg_policies: DataFrame, table: str = "policy_totals") -> DataFrame:

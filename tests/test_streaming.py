@@ -56,10 +56,10 @@ def test_stage_and_aggregate_streams_restart_exactly(spark, tmp_path):
         queries = [
             sj.start_stage_payments(p, str(tmp_path / "stg_pay"), str(tmp_path / "ck1"), available_now=True),
             sj.start_stage_claims(c, stg_pol, str(tmp_path / "stg_clm"), str(tmp_path / "ck2"), available_now=True),
-            sj.start_upserts(sj.monthly_updates(p, c, stg_pol), store, "monthly_totals", str(tmp_path / "ck3"),
-                             available_now=True),
-            sj.start_upserts(sj.issue_updates(p, c, stg_pol), store, "issue_counts", str(tmp_path / "ck4"),
-                             available_now=True),
+            sj.start_snapshots(sj.monthly_updates(p, c, stg_pol), store, "mart_monthly_trends", str(tmp_path / "ck3"),
+                               sj.monthly_mart_columns, available_now=True),
+            sj.start_snapshots(sj.issue_updates(p, c, stg_pol), store, "dq_summary", str(tmp_path / "ck4"),
+                               sj.issue_summary_columns, available_now=True),
             sj.start_upserts(sj.policy_updates(p, c, stg_pol), store, "policy_totals", str(tmp_path / "ck5"),
                              available_now=True),
         ]
