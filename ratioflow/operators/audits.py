@@ -68,11 +68,21 @@ def repeated_claims(raw_claims: DataFrame) -> DataFrame:
 
 def duplicate_rows(df: DataFrame, name: str) -> DataFrame:
     """(table_name, n_rows, n_distinct, n_repeats) over whole rows, NULLs
-    equal.  One aggregate per distinct row, then one global sum: the
-    grouping has a map-side partial step, so copies collapse early."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-    return per_row.agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("n_rows"),
-                       F.count(F.lit(1)).alias("n_distinct")) \
+    equal, exactly.
+
+    Rows are first counted per 64-bit hash of the whole row: an 8-byte key
+    with a map-side partial count, instead of shuffling every full row.  A
+    row whose hash occurs once is certainly unique; only rows sharing a hash
+    (the copies, and the rare colliding rows) are grouped on all columns."""
+    cols = df.columns
+    hashed = df.select(F.xxhash64(*[F.col(c) for c in cols]).alias("_h"), *cols)
+    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c"))
+    shared = per_hash.where(F.col("_c") >= 2).select("_h")
+    exact = (hashed.join(shared, "_h", "left_semi")
+             .groupBy(*cols).agg(F.count(F.lit(1)).alias("_c")))
+    groups = per_hash.where(F.col("_c") == 1).select("_c").unionByName(exact.select("_c"))
+    return groups.agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("n_rows"),
+                      F.count(F.lit(1)).alias("n_distinct")) \
         .select(F.lit(name).alias("table_name"), "n_rows", "n_distinct",
                 (F.col("n_rows") - F.col("n_distinct")).alias("n_repeats"))
 
