@@ -162,3 +162,19 @@ def late_loaded_payments(stg_payments: DataFrame, late_after_days: int = 30) ->
                  F.count(F.when(late, 1)).alias("n_late"),
                  F.coalesce(F.sum(F.when(late, F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias("late_amount"),
                  F.max(lag).cast("bigint").alias("max_load_lag_days")))
+
+
+def claim_load_lag(stg_claims: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per reported month: clean staged claim rows, and those loaded more than
+    ``late_after_days`` after being reported, with their amount and the
+    longest lag.  Such claims change months already reported by the monthly
+    mart.  A NULL reported date is its own month and never late."""
+    load_date = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("ingested_at")) / 86400).cast("int"))
+    lag = F.datediff(load_date, F.col("reported_date"))
+    late = lag > late_after_days
+    return (clean(stg_claims)
+            .groupBy(F.trunc("reported_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_claims"),
+                 F.count(F.when(late, 1)).alias("n_late"),
+                 F.coalesce(F.sum(F.when(late, F.col("paid_amount"))), F.lit(0)).cast(MONEY_SUM).alias("late_amount"),
+                 F.max(lag).cast("bigint").alias("max_load_lag_days")))

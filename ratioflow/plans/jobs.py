@@ -369,3 +369,8 @@ def late_loaded_payments(spark: SparkSession, base_dir: str) -> DataFrame:
 def policy_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged policies by status and product."""
     return analytics.policy_status_mix(_staged(spark, base_dir).policies)
+
+
+def claim_load_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reported month, clean claims loaded more than 30 days after being reported."""
+    return audits.claim_load_lag(_staged(spark, base_dir).claims)

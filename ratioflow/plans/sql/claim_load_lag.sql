@@ -1,0 +1,5 @@
+SELECT date_trunc('month', reported_date)::DATE AS month, COUNT(*) AS n_claims,
+  COUNT(*) FILTER (WHERE (DATE '1970-01-01' + CAST(floor(epoch(ingested_at) / 86400) AS INTEGER)) - reported_date > 30) AS n_late,
+  CAST(COALESCE(SUM(paid_amount) FILTER (WHERE (DATE '1970-01-01' + CAST(floor(epoch(ingested_at) / 86400) AS INTEGER)) - reported_date > 30), 0) AS DECIMAL(28,2)) AS late_amount,
+  CAST(MAX((DATE '1970-01-01' + CAST(floor(epoch(ingested_at) / 86400) AS INTEGER)) - reported_date) AS BIGINT) AS max_load_lag_days
+FROM stg_claims WHERE dq_issue IS NULL GROUP BY 1
