@@ -61,8 +61,3 @@ def payment_rules() -> list[Rule]:
         ("negative_amount", negative("amount")),
         ("missing_payment_date", missing("payment_date")),
     ]
-
-ISSUE_NAMES = [
-    "missing_amount", "negative_amount", "missing_payment_date",
-    "missing_paid_amount", "negative_paid_amount", "unknown_policy_id", "loss_before_issue",
-]

@@ -58,10 +58,3 @@ def file_columns(table: str) -> list[str]:
 def column_types(table: str) -> dict[str, T.DataType]:
     return {f.name: f.dataType for f in RAW_SCHEMAS[table].fields}
 
-
-POLICY_MART_COLUMNS = [
-    "policy_id", "issue_date", "state", "product", "face_amount", "annual_premium", "status",
-    "total_premiums", "n_payments", "total_claims", "n_claims", "loss_ratio",
-]
-
-MONTHLY_MART_COLUMNS = ["month", "premiums", "claims", "loss_ratio"]
