@@ -18,7 +18,7 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -69,21 +69,24 @@ class TableStore:
 
     def current(self) -> dict[str, list[str]]:
         """table_name -> folders that make up its current rows: the latest
-        replacing version and every append committed after it.  The log has
-        one row per table per commit, so this is a tiny read."""
+        replacing version and every append committed after it.  The log is
+        reduced on the executors (latest replace per table; a later commit
+        with the same id, a retried batch, supersedes the earlier attempt)
+        and only the live entries reach the driver."""
         log = self._log()
         if log is None:
             return {}
-        entries = sorted(log.collect(), key=lambda r: (r["committed_at"], r["commit_id"]))
-        parts: dict[str, dict[str, str]] = {}
-        for r in entries:
-            if r["kind"] == "replace":
-                parts[r["table_name"]] = {r["commit_id"]: r["path"]}
-            else:
-                # A later commit with the same id (a retried batch) supersedes
-                # the earlier attempt instead of adding to it.
-                parts.setdefault(r["table_name"], {})[r["commit_id"]] = r["path"]
-        return {name: list(p.values()) for name, p in parts.items()}
+        order = F.struct("committed_at", "commit_id")
+        last = (log.where(F.col("kind") == "replace").groupBy("table_name")
+                .agg(F.max(order).alias("_last")))
+        live = (log.join(last, "table_name", "left")
+                .where(F.col("_last").isNull() | (order >= F.col("_last")))
+                .groupBy("table_name", "commit_id")
+                .agg(F.max_by("path", "committed_at").alias("path"), F.max("committed_at").alias("committed_at")))
+        out: dict[str, list[str]] = {}
+        for r in live.orderBy("table_name", "committed_at", "commit_id").collect():
+            out.setdefault(r["table_name"], []).append(r["path"])
+        return out
 
     def tables(self, pattern: str = "*") -> list[str]:
         """Names of committed tables matching a shell-style pattern, sorted."""

@@ -25,3 +25,14 @@ def test_append_adds_and_a_repeated_id_supersedes(spark):
     assert sorted(r.id for r in store.read("a").collect()) == [0, 1, 20, 21, 22, 23]
     store.append({"a": spark.range(30, 31)}, run_id="batch-2")
     assert store.read("a").where(F.col("id") >= 20).count() == 5
+
+
+def test_replace_after_appends_starts_over(spark):
+    store = TableStore.fresh(spark, "t")
+    store.replace({"a": spark.range(2)})
+    store.append({"a": spark.range(10, 12)}, run_id="batch-1")
+    store.replace({"a": spark.range(100, 101)}, run_id="batch-2")
+    assert [r.id for r in store.read("a").collect()] == [100]
+    store.replace({"a": spark.range(200, 203)}, run_id="batch-2")  # the same batch, retried
+    assert sorted(r.id for r in store.read("a").collect()) == [200, 201, 202]
+    assert store.tables("a*") == ["a"] and store.tables("b*") == []
