@@ -55,3 +55,22 @@ def test_refresh_after_a_stop_gives_the_same_tables(spark, tmp_path):
     pipeline.full_refresh(store, raw)  # the rerun
     for n in names:
         assert Counter(map(tuple, store.read(n).collect())) == Counter(map(tuple, clean_store.read(n).collect()))
+
+
+def test_reading_files_with_crlf_and_named_kinds(spark, tmp_path):
+    pol_dir = tmp_path / "pol"
+    pol_dir.mkdir()
+    # Made-up delivery files for the test.
+    (pol_dir / "policies_2026_07_01.csv").write_bytes(
+        b'policy_id,issue_date,state,product,face_amount,annual_premium,policyholder_id,status\r\n'
+        b'P1,2020-01-10,ca,"Term, level",100000,12.5,H1,paid-up\r\n'
+        b'P2,2020-02-01,TX,UL,5,1,NA,Lapsed\r\n')
+    clm_dir = tmp_path / "clm"
+    clm_dir.mkdir()
+    (clm_dir / "batch.json").write_text('[\n  {"claim_id": "C1", "paid_amount": 10}\n]\n')
+    lines, bodies = files.read_landing_files(spark, {"policies": str(pol_dir), "claims": str(clm_dir)})
+    got = {r.file_name: (r.kind, r.n_rows, r.ok) for r in landing.check_landing_files(lines, bodies).collect()}
+    assert got == {"policies_2026_07_01.csv": ("policies", 2, True), "claims_batch.json": ("claims", 1, True)}
+    rows = sorted((r.policy_id, r.state, r.product, r.policyholder_id)
+                  for r in landing.read_csv_rows(lines, "policies").collect())
+    assert rows == [("P1", "ca", "Term, level", "H1"), ("P2", "TX", "UL", None)]
