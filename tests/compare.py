@@ -32,7 +32,7 @@ def norm(v):
             return "nan"
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
-        return str(v.normalize()) if v == v.to_integral_value() else str(v.normalize())
+        return str(v.normalize())
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
