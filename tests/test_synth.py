@@ -119,3 +119,10 @@ def test_claim_fault_rates(spark):
     moved = out.where(F.col("loss_date") != F.lit(dt.date(2026, 1, 1)))
     assert abs(moved.count() / n - 0.02) < 0.003
     assert moved.where(F.col("_p").isNotNull() & (F.col("loss_date") >= F.col("issue_date"))).count() == 0
+
+
+def test_sample_exact_edges(spark):
+    df = spark.range(300).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("key"))
+    assert generate.sample_exact(df, "key", 0, 1).count() == 0
+    assert generate.sample_exact(df, "key", 300, 1).count() == 300
+    assert generate.sample_exact(df, "key", 1, 1).count() == 1
