@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from ratioflow.llm.tables import saved
@@ -26,9 +27,11 @@ from ratioflow.llm.words import chain, hashed_words, mix, small_batches
 _KEY_BITS = 52  # of an n-gram's hash, beside 12 bits for the document's number in its batch
 _KEY = np.uint64((1 << _KEY_BITS) - 1)
 _VOCABULARY_SHARE = 1024  # distinct words are counted in one part of the hash range out of so many
-_ENTRIES = 3_000_000  # n-grams that one task counts at a time
-_PACKED = pa.schema([("bucket", pa.int32()), ("is_target", pa.bool_()), ("ids", pa.binary()), ("words", pa.binary()),
-                     ("sums", pa.binary()), ("grams", pa.binary()), ("counts", pa.binary())])
+_ENTRIES = 2_000_000  # n-grams that one task counts at a time
+_BINARY = ("ids", "words", "sums", "documents", "grams", "counts")
+_PACKED = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("is_target", pa.bool_()),
+                     *((name, pa.binary()) for name in _BINARY)])
+_PARTIAL = pa.schema([f for f in _PACKED if f.name in ("batch", "ids", "words", "sums", "documents")])
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,10 +96,12 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
     known_losses = losses(known, both[:, 0], both[:, 1])
 
     buckets = 1 + (target_words + all_words) * 3 // 2 // _ENTRIES
-    schema = "bucket int, is_target boolean, ids binary, words binary, sums binary, grams binary, counts binary"
+    schema = "bucket int, batch long, is_target boolean, " + ", ".join(f"{name} binary" for name in _BINARY)
     packed = (docs.mapInArrow(_packer(known, known_losses, buckets, False), schema)
               .union(target.mapInArrow(_packer(known, known_losses, buckets, True), schema)))
-    return (packed.groupBy("bucket").applyInArrow(_scorer(losses), "id long, words long, sum double")
+    partial = packed.groupBy("bucket").applyInArrow(
+        _scorer(losses), "batch long, ids binary, words binary, sums binary, documents binary")
+    return (partial.groupBy("batch").applyInArrow(_summed, "id long, words long, sum double")
             .groupBy("id").agg(F.sum("words").alias("n_words"), F.sum("sum").alias("sum"))
             .select(F.col("id").alias(id_col), "n_words",
                     F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("difference")))
@@ -140,54 +145,63 @@ def _counter(known: np.ndarray, is_target: bool):
 
 
 def _packer(known: np.ndarray, known_losses: np.ndarray, buckets: int, is_target: bool):
-    """For each bucket of the hash range, a batch's n-grams; and, to one of
-    them, its documents with the sums of their common n-grams."""
+    """For each bucket of the hash range, a batch's n-grams; and, beside them,
+    its documents with the sums of their common n-grams."""
     def pack(batches):
-        for batch in small_batches(batches):
+        first = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(small_batches(batches)):
             grams, counts, sizes = _grams(batch["text"])
             place, is_known = _place(known, grams & _KEY)
-            ids = b"" if is_target else np.asarray(batch["id"].fill_null(-1)).astype("<i8").tobytes()
             rows = []
             if not is_target:
                 document = (grams[is_known] >> np.uint64(_KEY_BITS)).astype(np.int64)
                 sums = np.bincount(document, weights=(known_losses[place] * counts)[is_known], minlength=len(sizes))
-                rows.append((int(grams[0] & _KEY) % buckets if len(grams) else 0, ids, sizes.astype("<i8").tobytes(),
-                             sums.tobytes(), b"", b""))
+                rows.append({"bucket": (first + number) % buckets, "sums": sums.astype("<f8").tobytes(),
+                             "ids": np.asarray(batch["id"].fill_null(-1)).astype("<i8").tobytes(),
+                             "words": sizes.astype("<i8").tobytes()})
             grams, counts = grams[~is_known], counts[~is_known]
             bucket = ((grams & _KEY) >> np.uint64(1)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             borders = np.searchsorted(bucket[order], np.arange(buckets + 1))
             grams, counts = grams[order], np.minimum(counts[order], 0xFFFFFFFF).astype("<u4")
-            rows += [(b, ids, b"", b"", grams[start:end].tobytes(), counts[start:end].tobytes())
+            rows += [{"bucket": b, "grams": grams[start:end].tobytes(), "counts": counts[start:end].tobytes()}
                      for b, (start, end) in enumerate(zip(borders[:-1], borders[1:])) if end > start]
-            yield pa.RecordBatch.from_pylist(
-                [dict(zip(_PACKED.names, (b, is_target, *rest))) for b, *rest in rows], schema=_PACKED)
+            yield pa.RecordBatch.from_pylist([{"batch": first + number, "is_target": is_target, **row} for row in rows],
+                                             schema=_PACKED)
     return pack
 
 
 def _scorer(losses: _Losses):
+    """The loss differences of a bucket's n-grams, summed for each document of each batch."""
     def score(table):
-        rows = table.to_pylist()
-        grams = [np.frombuffer(r["grams"], dtype="<u8") for r in rows]
-        counts = np.concatenate([np.frombuffer(r["counts"], dtype="<u4") for r in rows])
+        rows = table.select(["batch", "is_target", "ids", "words", "sums"]).to_pylist()
+        grams = [np.frombuffer(g.as_py() or b"", dtype="<u8") for g in table["grams"]]
+        counts = np.concatenate([np.frombuffer(c.as_py() or b"", dtype="<u4") for c in table["counts"]])
         is_target = np.repeat([r["is_target"] for r in rows], [len(g) for g in grams])
         distinct, place = np.unique(np.concatenate(grams) & _KEY, return_inverse=True)
         in_target = np.bincount(place, weights=counts * is_target, minlength=len(distinct))
         in_all = np.bincount(place, weights=counts * ~is_target, minlength=len(distinct))
-        each = losses(distinct, in_target, in_all)[place] * counts if len(distinct) else counts.astype(np.float64)
+        each = losses(distinct, in_target, in_all)[place] * counts
         out, start = [], 0
         for row, own in zip(rows, grams):
             end = start + len(own)
-            if not row["is_target"]:
-                ids = np.frombuffer(row["ids"], dtype="<i8")
-                if row["words"]:
-                    out.append((ids, np.frombuffer(row["words"], "<i8"), np.frombuffer(row["sums"], "<f8")))
-                else:
-                    document = (own >> np.uint64(_KEY_BITS)).astype(np.int64)
-                    sums = np.bincount(document, weights=each[start:end], minlength=len(ids))
-                    some = np.unique(document)
-                    out.append((ids[some], np.zeros(len(some), dtype=np.int64), sums[some]))
+            if row["ids"] is not None:
+                out.append({name: row[name] for name in ("batch", "ids", "words", "sums")})
+            elif not row["is_target"]:
+                document = (own >> np.uint64(_KEY_BITS)).astype(np.int64)
+                held = np.unique(document)
+                out.append({"batch": row["batch"], "documents": held.astype("<u2").tobytes(),
+                            "sums": np.bincount(document, weights=each[start:end])[held].astype("<f8").tobytes()})
             start = end
-        columns = [np.concatenate(c) for c in zip(*out)] or [np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0)]
-        return pa.table({"id": columns[0], "words": columns[1], "sum": columns[2]})
+        return pa.Table.from_pylist(out, schema=_PARTIAL)
     return score
+
+
+def _summed(table):
+    """The documents of one batch with the sums over all buckets."""
+    rows = table.to_pylist()
+    home = next(r for r in rows if r["ids"] is not None)
+    total = np.frombuffer(home["sums"], "<f8").copy()
+    for row in sorted((r for r in rows if r["ids"] is None), key=lambda r: r["sums"]):  # the same order in every run
+        total[np.frombuffer(row["documents"], "<u2")] += np.frombuffer(row["sums"], "<f8")
+    return pa.table({"id": np.frombuffer(home["ids"], "<i8"), "words": np.frombuffer(home["words"], "<i8"), "sum": total})
