@@ -24,7 +24,8 @@ _PIECE = 1 << 20
 
 def _rows(text: str | None) -> Iterator[np.ndarray]:
     """Table rows of a text's words and of its character n-grams, as it spells
-    them; long texts come in pieces, so memory stays bounded."""
+    them; a word that repeats the one before it also has row 0, whichever it
+    is.  Long texts come in pieces, so memory stays bounded."""
     data = (text or "").encode()
     shift = np.uint64(64 - _BITS)
     for start in range(0, len(data), _PIECE):
@@ -40,6 +41,7 @@ def _rows(text: str | None) -> Iterator[np.ndarray]:
         words, _ = hashed_words(pa.array([data]))
         if len(words):
             yield (words >> shift).astype(np.int64)
+            yield np.zeros(np.count_nonzero(words[1:] == words[:-1]), dtype=np.int64)
 
 
 class SubwordClassifier:
