@@ -8,6 +8,11 @@ its halves is equal in both sets.  Every set emits one signature for each
 such subset of its partitions; linked sets always share one (Arasu, Ganti and
 Kaushik, "Efficient exact set-similarity joins", 2006).  Documents that share
 a signature are then compared exactly.
+
+Two linked sets agree in more than a third of the subsets, since hashing
+spreads their differences.  Large sets therefore emit the subsets of a fixed
+number of partitions only: with 32, the chance that a linked pair shares none
+is below 1 in 10^12, and a document costs the same however long it is.
 """
 
 from __future__ import annotations
@@ -33,9 +38,10 @@ class SignatureScheme:
     """Size bands and partition counts for one similarity threshold.
 
     ``percent``: least similarity in hundredths.  ``parts``: how many parts a
-    partition is cut into, two at least; a signature covers all but one."""
+    partition is cut into, two at least; a signature covers all but one.
+    ``enough``: partitions that a set needs to emit; None for all."""
 
-    def __init__(self, percent: int, parts: int = 2, largest: int = 1 << 40):
+    def __init__(self, percent: int, parts: int = 2, enough: int | None = 32, largest: int = 1 << 40):
         self.percent, self.parts = percent, parts
         lows, highs = [], []
         low = 1
@@ -52,11 +58,14 @@ class SignatureScheme:
         self.spoilt = apart // 2
         # The least size that can reach a set of the band; none where only equal sets are linked.
         self.enters = np.where(apart > 0, -(-np.array([*lows, low]) * percent // 100), 1 << 62)
+        self.enough = enough or 1 << 40
         least = np.array([1, *lows])
         self.partitions = self.spoilt + 1
         for _ in range(12):
             hollow = self.partitions * np.minimum(1, parts * np.exp(-least * (parts - 1) / parts / self.partitions))
-            self.partitions = self.spoilt + 1 + np.where(self.spoilt > 0, np.ceil(hollow * 1.2), 0).astype(np.int64)
+            spare = np.where((self.spoilt > 0) & (self.spoilt < self.enough), np.ceil(hollow * 1.2), 0)
+            self.partitions = self.spoilt + 1 + spare.astype(np.int64)
+        self.emitted = np.where(self.spoilt < self.enough, self.partitions + 1, self.enough)
 
     def signatures(self, document: np.ndarray, shingle: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """(document number, signature) rows for sorted shingle sets of
@@ -79,17 +88,20 @@ class SignatureScheme:
             if not len(held):
                 break
             first_slot = np.zeros(len(held) + 1, dtype=np.int64)
-            np.cumsum((self.partitions[band[held]] + 1) * self.parts, out=first_slot[1:])
+            emitted = self.emitted[band[held]] * self.parts
+            np.cumsum(emitted, out=first_slot[1:])
             place = np.full(len(sizes), -1)
             place[held] = np.arange(len(held))
             mine = place[document] >= 0
             row = place[document[mine]]
             fine = (self.partitions[band[held]] * self.parts)[row].astype(np.float64)
             spot = np.floor(shingle[mine] / 2.0 ** HASH_BITS * fine + shift * self.parts / _SHIFTS).astype(np.int64)
-            slot = first_slot[row] + spot
-            starts = np.flatnonzero(np.r_[True, slot[1:] != slot[:-1]])
+            used = spot < emitted[row]
+            slot, values = (first_slot[row] + spot)[used], scrambled[mine][used]
+            starts = np.flatnonzero(np.r_[len(slot) > 0, slot[1:] != slot[:-1]][:len(slot)])
             sums = np.zeros(first_slot[-1], dtype=np.uint64)
-            sums[slot[starts]] = np.add.reduceat(scrambled[mine], starts)
+            if len(starts):
+                sums[slot[starts]] = np.add.reduceat(values, starts)
             filled = np.zeros(first_slot[-1], dtype=bool)
             filled[slot[starts]] = True
             sums, filled = sums.reshape(-1, self.parts), filled.reshape(-1, self.parts)
@@ -103,8 +115,9 @@ class SignatureScheme:
                 signature = mix(sums[:, subset].sum(axis=1, dtype=np.uint64) ^ mix(label.astype(np.uint64)))
                 out_documents.append(held[owner[some]])
                 out_signatures.append(signature[some])
-            enough = np.bincount(owner, weights=sound, minlength=len(held)) > self.spoilt[band[held]]
-            pending[held[enough]] = False
+            sound = np.bincount(owner, weights=sound, minlength=len(held))
+            spoilt = self.spoilt[band[held]]
+            pending[held[(sound > spoilt) | (spoilt >= self.enough)]] = False
         rest = np.flatnonzero(pending)  # sets that no partitioning serves meet in one group a band
         out_documents.append(rest)
         out_signatures.append(mix(((band[rest] + 1) << 8).astype(np.uint64)))
