@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, functions as F
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def month_start(col: Column) -> Column:
@@ -10,6 +10,11 @@ def month_start(col: Column) -> Column:
     return F.trunc(col, "month")
 
 
+def utc_date(stamp: Column) -> Column:
+    """The stamp's calendar date in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(stamp) / 86400).cast("int"))
+
+
 def parse_iso_date(text: Column) -> Column:
     """An ISO yyyy-mm-dd calendar date, or NULL when the text is not one
     (2021-13-45 and 2022-02-30 are rejected)."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, functions as F
 from ratioflow.schemas import MONEY, RATIO
 
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[-+]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"\A[-+]?[0-9]+(\.[0-9]+)?\z"
 
 
 def zero_if_null(col: Column) -> Column:

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, functions as F
 
+from ratioflow.functions.dates import utc_date
 from ratioflow.functions import title_case
 from ratioflow.operators.quality import clean
 from ratioflow.schemas import MONEY_SUM
@@ -152,8 +153,7 @@ def late_loaded_payments(stg_payments: DataFrame, late_after_days: int = 30) ->
     """Per payment month: clean payments, and those loaded more than
     ``late_after_days`` after their payment date.  Late rows change months
     the monthly mart has already reported, so this sizes the restatement."""
-    # The load's UTC calendar date, whatever the session time zone.
-    load_date = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("ingested_at")) / 86400).cast("int"))
+    load_date = utc_date(F.col("ingested_at"))
     lag = F.datediff(load_date, F.col("payment_date"))
     late = lag > late_after_days
     return (clean(stg_payments)
@@ -169,7 +169,7 @@ def claim_load_lag(stg_claims: DataFrame, late_after_days: int = 30) -> DataFram
     ``late_after_days`` after being reported, with their amount and the
     longest lag.  Such claims change months already reported by the monthly
     mart.  A NULL reported date is its own month and never late."""
-    load_date = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("ingested_at")) / 86400).cast("int"))
+    load_date = utc_date(F.col("ingested_at"))
     lag = F.datediff(load_date, F.col("reported_date"))
     late = lag > late_after_days
     return (clean(stg_claims)

@@ -9,10 +9,11 @@ the table as written.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratioflow.operators import analytics, audits, marts, reports
+from ratioflow.operators import analytics, audits, marts, portfolio, reports
 from ratioflow.plans import pipeline
 from ratioflow.plans.staged import Staged
 from ratioflow.plans import loads
@@ -22,6 +23,8 @@ from ratioflow.sources import landing
 from ratioflow.sources.tables import read_table
 from ratioflow.synth import delivery, generate
 
+log = logging.getLogger(__name__)
+
 
 def _staged(spark: SparkSession, base_dir: str) -> Staged:
     return Staged.from_dir(spark, base_dir)
@@ -242,6 +245,30 @@ def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return pipeline.full_refresh(TableStore.fresh(spark, "full_refresh"), raw)
 
 
+# The book over time ------------------------------------------------------------------
+
+def premium_collection_gap(spark: SparkSession, base_dir: str, run_date: str = "2026-06-30") -> DataFrame:
+    """Per policy, instalments due before the run date against payments received."""
+    s = _staged(spark, base_dir)
+    return portfolio.premium_collection_gap(s.policies, s.payments, run_date)
+
+
+def lapse_rate_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, the share of policies in force at its start that then lapsed."""
+    return portfolio.lapse_rate_by_month(_staged(spark, base_dir).policies)
+
+
+def policy_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state of every policy with its period, written as policy_history."""
+    return _written(spark, "policy_history", portfolio.policy_history(_staged(spark, base_dir).policies))
+
+
+def orphan_key_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unknown policy keys that differ from a known one only by case or outer white space."""
+    s = _staged(spark, base_dir)
+    return portfolio.orphan_key_repairs(s.policies, s.payments, s.claims)
+
+
 # Landing files ---------------------------------------------------------------------
 
 def _landing(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -279,12 +306,19 @@ def _raw_store(spark: SparkSession, base_dir: str, label: str) -> TableStore:
 
 
 def ingest_raw_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reload the raw tables from the folder's landing files, all or nothing;
-    row count per raw table.  Fails, naming the bad files, if any file
-    cannot be loaded."""
-    lines, files = _landing(spark, base_dir)
-    counts = loads.ingest_raw_files(_raw_store(spark, base_dir, "ingest"), lines, files)
-    return loads.counts_frame(spark, counts)
+    """Offer the folder's two deliveries to the raw tables in turn, each loaded
+    whole or not at all; per delivery and raw table, whether it was loaded and
+    the table's row count after its turn."""
+    store, rows = _raw_store(spark, base_dir, "ingest"), []
+    for delivery in ("landing", "reload"):
+        lines, files = (read_table(spark, base_dir, f"{delivery}_{part}") for part in ("csv_lines", "claim_json"))
+        try:
+            counts, loaded = loads.ingest_raw_files(store, lines, files), True
+        except loads.BadLandingFiles as refused:
+            log.warning("delivery %s refused: %s", delivery, refused)
+            counts, loaded = loads.raw_counts(store), False
+        rows += [(delivery, name, loaded, n) for name, n in sorted(counts.items())]
+    return spark.createDataFrame(rows, "delivery string, table_name string, loaded boolean, n bigint")
 
 
 def append_raw_batch(spark: SparkSession, base_dir: str) -> DataFrame:

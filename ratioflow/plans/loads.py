@@ -23,12 +23,10 @@ RAW_TABLES = ["raw_claims", "raw_policies", "raw_premium_payments"]
 class BadLandingFiles(Exception):
     """Raised by an all-or-nothing load when some delivered file cannot be loaded."""
 
-    def __init__(self, n_bad: int, sample: list[tuple[str, str]]):
-        names = ", ".join(f"{f} ({p})" for f, p in sample)
-        more = f" and {n_bad - len(sample)} more" if n_bad > len(sample) else ""
-        super().__init__(f"{n_bad} landing file(s) cannot be loaded: {names}{more}")
-        self.n_bad = n_bad
-        self.sample = sample
+    def __init__(self, bad: list[tuple[str, str]]):
+        names = ", ".join(f"{f} ({p})" for f, p in bad)
+        super().__init__(f"{len(bad)} landing file(s) cannot be loaded: {names}")
+        self.bad = bad
 
 
 def load_time() -> dt.datetime:
@@ -47,11 +45,9 @@ def parsed_tables(lines: DataFrame, files: DataFrame, checks: DataFrame, at: dt.
             "raw_claims": clm.select("*", stamp)}
 
 
-def _bad_files(checks: DataFrame, sample: int = 20) -> tuple[int, list[tuple[str, str]]]:
-    bad = checks.where(~F.col("ok")).select("file_name", "problem")
-    n = bad.count()
-    rows = bad.orderBy("file_name").limit(sample).collect() if n else []
-    return n, [(r["file_name"], r["problem"]) for r in rows]
+def _bad_files(checks: DataFrame) -> list[tuple[str, str]]:
+    """Every file that can't be loaded, with its problem: one short row a file."""
+    return sorted(map(tuple, checks.where(~F.col("ok")).select("file_name", "problem").collect()))
 
 
 def _counts(store: TableStore, names: list[str]) -> dict[str, int]:
@@ -63,15 +59,20 @@ def _counts(store: TableStore, names: list[str]) -> dict[str, int]:
     return counts
 
 
+def raw_counts(store: TableStore) -> dict[str, int]:
+    """Row count of each raw table as it stands."""
+    return _counts(store, RAW_TABLES)
+
+
 def ingest_raw_files(store: TableStore, lines: DataFrame, files: DataFrame) -> dict[str, int]:
     """Replace the three raw tables of ``store`` by the rows of a delivery, all
     or nothing.  Raises :class:`BadLandingFiles` (and changes nothing) unless
     every file is loadable.  Returns the row count of each raw table."""
     checks = landing.check_landing_files(lines, files).cache()
     try:
-        n_bad, sample = _bad_files(checks)
-        if n_bad:
-            raise BadLandingFiles(n_bad, sample)
+        bad = _bad_files(checks)
+        if bad:
+            raise BadLandingFiles(bad)
         store.replace(parsed_tables(lines, files, checks, load_time()), run_id=new_run_id())
     finally:
         checks.unpersist()

@@ -1,12 +1,9 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
-
-Each ``sql/<job>.sql`` file is a query over the raw tables, registered as
-views under their names, that may refer to the staged tables and marts by
-name; :func:`reference_sql` prefixes the shared definitions of those from
-``sql/_staging.sql`` (or, for the landing-file jobs, the split and checked
-landing files from ``sql/_landing.sql``, and for the loads the rows those
-files contribute from ``sql/_loaded_rows.sql``).  Tests run a job and its SQL over the same tables and
-compare the rows.
+"""Reference SQL (DuckDB dialect) stating what the file jobs and raw audits return.
+
+Each ``sql/<job>.sql`` file is a query over the input tables, registered as
+views under their names.  Those of the landing-file jobs may refer to the split
+and checked files of ``sql/_landing.sql``, and those of the loads to the rows
+that the files contribute, of ``sql/_loaded_rows.sql``.
 """
 
 from __future__ import annotations
@@ -15,9 +12,8 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 
-
 LANDING_JOBS = {"check_landing_files", "read_policies_csv", "read_payments_csv", "read_claims_json"}
-LOAD_JOBS = {"ingest_raw_files", "append_raw_batch", "stream_ingest_landing"}
+LOAD_JOBS = {"append_raw_batch", "stream_ingest_landing"}
 
 
 def _shared(name: str) -> str:
@@ -27,12 +23,12 @@ def _shared(name: str) -> str:
 
 def reference_sql() -> dict[str, str]:
     """Job name -> complete DuckDB statement."""
-    staging, landing = _shared("_staging.sql"), _shared("_landing.sql")
+    landing = _shared("_landing.sql")
     loaded = landing + ",\n" + _shared("_loaded_rows.sql")
     out = {}
     for f in sorted(SQL_DIR.glob("*.sql")):
         if f.name.startswith("_"):
             continue
-        prefix = loaded if f.stem in LOAD_JOBS else landing if f.stem in LANDING_JOBS else staging
-        out[f.stem] = f"WITH {prefix}\n{f.read_text()}"
+        shared = loaded if f.stem in LOAD_JOBS else landing if f.stem in LANDING_JOBS else None
+        out[f.stem] = f"WITH {shared}\n{f.read_text()}" if shared else f.read_text()
     return out

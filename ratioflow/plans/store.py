@@ -1,11 +1,11 @@
 """Where jobs keep the tables they write.
 
 A :class:`TableStore` is a folder of tables on shared storage.  Each write of
-a table goes to a new folder of its own; a commit then records, in one small
-append to the store's log, which folder is now current for each table
-written.  So a job that replaces several tables replaces all or none of them,
-a job stopped half way leaves the previous tables current, a rerun simply
-commits again, and nothing is ever deleted underneath a reader.
+a table goes to a new folder of its own; a commit is then one small numbered
+file that lists the folders of every current table.  So a job that replaces
+several tables replaces all or none of them, a job stopped half way leaves the
+previous tables current, a rerun simply commits again, a reader opens one
+file, and nothing is ever deleted underneath it.
 
 By default a store lives under the session's ``spark.checkpoint.dir``, the
 shared folder the cluster names for lineage cuts, and never in a
@@ -15,18 +15,13 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import datetime as dt
+import fnmatch
+import json
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
-
-_LOG_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("commit_id", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-    T.StructField("kind", T.StringType()),
-])
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,53 +39,41 @@ def new_run_id() -> str:
 
 
 class TableStore:
-    """A folder of versioned tables with an append-only commit log."""
+    """A folder of versioned tables with numbered commits."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._commits = self._hadoop.Path(f"{self.root}/_commits")
+        self._fs = self._commits.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "store") -> TableStore:
         """A new, empty store under the session's shared checkpoint folder."""
         return cls(spark, f"{shared_dir(spark)}/ratioflow/{label}-{new_run_id()}")
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _log(self) -> DataFrame | None:
+    def _latest(self) -> tuple[int, dict[str, list[list[str]]]]:
+        """The last commit's number and, for each table, its (run id, folder) pairs."""
+        if not self._fs.exists(self._commits):
+            return 0, {}
+        names = [f.getPath().getName() for f in self._fs.listStatus(self._commits)]
+        last = max((n for n in names if n.endswith(".json")), default=None)
+        if last is None:
+            return 0, {}
+        stream = self._fs.open(self._hadoop.Path(self._commits, last))
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true").json(self.log_path)
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return int(last.removesuffix(".json")), json.loads(text)
 
     def current(self) -> dict[str, list[str]]:
-        """table_name -> folders that make up its current rows: the latest
-        replacing version and every append committed after it.  The log is
-        reduced on the executors (latest replace per table; a later commit
-        with the same id, a retried batch, supersedes the earlier attempt)
-        and only the live entries reach the driver."""
-        log = self._log()
-        if log is None:
-            return {}
-        order = F.struct("committed_at", "commit_id")
-        last = (log.where(F.col("kind") == "replace").groupBy("table_name")
-                .agg(F.max(order).alias("_last")))
-        live = (log.join(last, "table_name", "left")
-                .where(F.col("_last").isNull() | (order >= F.col("_last")))
-                .groupBy("table_name", "commit_id")
-                .agg(F.max_by("path", "committed_at").alias("path"), F.max("committed_at").alias("committed_at")))
-        out: dict[str, list[str]] = {}
-        for r in live.orderBy("table_name", "committed_at", "commit_id").collect():
-            out.setdefault(r["table_name"], []).append(r["path"])
-        return out
+        """table_name -> folders that make up its current rows."""
+        return {name: [path for _, path in versions] for name, versions in self._latest()[1].items()}
 
     def tables(self, pattern: str = "*") -> list[str]:
         """Names of committed tables matching a shell-style pattern, sorted."""
-        import fnmatch
         return sorted(n for n in self.current() if fnmatch.fnmatchcase(n, pattern))
 
     def exists(self, name: str) -> bool:
@@ -109,15 +92,30 @@ class TableStore:
         return path
 
     def commit(self, versions: Mapping[str, str], run_id: str, kind: str = "replace") -> None:
-        """Make the given versions current together: one single-file write.
-        ``kind`` is 'replace' (the version is the whole table) or 'append'
-        (the version adds rows to the current ones)."""
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(name, path, run_id, now, kind) for name, path in versions.items()]
-        # Each commit is a folder of its own, so commits from concurrent jobs
-        # (several streaming queries on one store) never share a write.
-        folder = f"{self.log_path}/{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:12]}"
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(folder)
+        """Make the given versions current together.  ``kind`` is 'replace' (the
+        version is the whole table) or 'append' (the version adds rows to the
+        current ones, in place of what the same ``run_id`` added before).
+
+        The file is written aside and then takes the next free number; if
+        another job took that number meanwhile, this one starts over from the
+        other's commit."""
+        draft = self._hadoop.Path(self._commits, f"draft-{uuid.uuid4().hex}")
+        files = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self.spark._jsc.hadoopConfiguration())
+        no_options = self.spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 0)
+        while True:
+            number, tables = self._latest()
+            for name, path in versions.items():
+                kept = [v for v in tables.get(name, []) if v[0] != run_id] if kind == "append" else []
+                tables[name] = [*kept, [run_id, path]]
+            stream = self._fs.create(draft, True)
+            stream.write(bytearray(json.dumps(tables).encode()))
+            stream.close()
+            try:
+                files.rename(draft, self._hadoop.Path(self._commits, f"{number + 1:012d}.json"), no_options)
+                return
+            except Py4JJavaError as error:
+                if "FileAlreadyExists" not in str(error.java_exception):
+                    raise
 
     def replace(self, tables: Mapping[str, DataFrame], run_id: str | None = None) -> dict[str, str]:
         """Write every table, then make them all current in one commit;

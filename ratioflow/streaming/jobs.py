@@ -23,6 +23,7 @@ row:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -122,13 +123,18 @@ def policy_updates(payments: DataFrame, claims: DataFrame, stg_policies: DataFra
                  F.sum("claim").alias("total_claims"), F.sum("is_claim").cast("bigint").alias("n_claims")))
 
 
+def _batch_run(checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch of one stream: a replayed batch replaces its own rows only."""
+    return f"{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}-{batch_id:012d}"
+
+
 def start_upserts(updates: DataFrame, store: TableStore, table: str, checkpoint: str,
                   available_now: bool = False) -> StreamingQuery:
     """Run a streaming aggregate in update mode and commit the keys each
     micro-batch changed to ``table`` in ``store``, under the batch id."""
     def commit(batch: DataFrame, batch_id: int) -> None:
         store.append({table: batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))},
-                     run_id=f"batch-{batch_id:012d}")
+                     run_id=_batch_run(checkpoint, batch_id))
 
     w = updates.writeStream.outputMode("update").foreachBatch(commit).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now).start()
@@ -154,7 +160,7 @@ def start_snapshots(totals: DataFrame, store: TableStore, table: str, checkpoint
     table is always the current mart.  A replayed batch commits the same
     rows again."""
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store.replace({table: shape(batch)}, run_id=f"batch-{batch_id:012d}")
+        store.replace({table: shape(batch)}, run_id=_batch_run(checkpoint, batch_id))
 
     w = totals.writeStream.outputMode("complete").foreachBatch(commit).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now).start()
@@ -197,11 +203,12 @@ def policy_mart_view(store: TableStore, stg_policies: DataFrame, table: str = "p
 
 # Landing loads -------------------------------------------------------------------------------
 
-def load_landing_batch(store: TableStore, clock: Callable[[], dt.datetime] = loads.load_time):
+def load_landing_batch(store: TableStore, checkpoint: str, clock: Callable[[], dt.datetime] = loads.load_time):
     """A foreachBatch function: validate the files of one micro-batch of
     arrivals (each file arrives whole, in one Parquet file), append the rows of
     loadable files to the raw tables stamped with the batch's load time, and
-    set the other files aside with their problem, all in one commit."""
+    set the other files aside with their problem, all in one commit.  The
+    stream's ``checkpoint`` folder tells its batches from another stream's."""
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         lines = batch.where(F.col("body").isNull()).select("file_name", "line_no", "line")
@@ -214,7 +221,7 @@ def load_landing_batch(store: TableStore, clock: Callable[[], dt.datetime] = loa
                 tables["quarantined_files"] = bad
                 tables["quarantined_csv_lines"] = lines.join(bad.select("file_name", "problem"), "file_name")
                 tables["quarantined_claim_json"] = files.join(bad.select("file_name", "problem"), "file_name")
-            store.append(tables, run_id=f"batch-{batch_id:012d}")
+            store.append(tables, run_id=_batch_run(checkpoint, batch_id))
         finally:
             checks.unpersist()
             batch.unpersist()
@@ -223,7 +230,7 @@ def load_landing_batch(store: TableStore, clock: Callable[[], dt.datetime] = loa
 
 def start_landing_loads(arrivals: DataFrame, store: TableStore, checkpoint: str,
                         available_now: bool = False) -> StreamingQuery:
-    w = arrivals.writeStream.foreachBatch(load_landing_batch(store)).option("checkpointLocation", checkpoint)
+    w = arrivals.writeStream.foreachBatch(load_landing_batch(store, checkpoint)).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now).start()
 
 

@@ -36,3 +36,31 @@ def test_replace_after_appends_starts_over(spark):
     store.replace({"a": spark.range(200, 203)}, run_id="batch-2")  # the same batch, retried
     assert sorted(r.id for r in store.read("a").collect()) == [200, 201, 202]
     assert store.tables("a*") == ["a"] and store.tables("b*") == []
+
+
+def test_commits_are_ordered_by_number_not_by_clock(spark, monkeypatch):
+    import datetime as dt
+
+    from ratioflow.plans import store as module
+
+    class Slow(dt.datetime):
+        @classmethod
+        def now(cls, tz=None):
+            return dt.datetime(2001, 1, 1, tzinfo=tz)
+
+    store = TableStore.fresh(spark, "t")
+    store.replace({"a": spark.range(2)})
+    monkeypatch.setattr(module.dt, "datetime", Slow)
+    store.append({"a": spark.range(10, 15)})
+    assert store.read("a").count() == 7
+
+
+def test_a_commit_that_loses_its_number_starts_over(spark, monkeypatch):
+    store = TableStore.fresh(spark, "t")
+    other = TableStore(spark, store.root)
+    store.replace({"a": spark.range(2)})
+    stale, real = [store._latest()], store._latest
+    other.append({"a": spark.range(5)})
+    monkeypatch.setattr(store, "_latest", lambda: stale.pop() if stale else real())
+    store.append({"a": spark.range(1)})
+    assert store.read("a").count() == 8
