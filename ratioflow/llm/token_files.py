@@ -43,6 +43,9 @@ class WordEncoder:
             for piece, number in self.tokenizer.get_vocab().items():
                 self.ends[number] = piece.endswith(suffix)
         self.known: dict[bytes, bytes] = {}
+        # Marks that the tokenizer always parts from the letters before them.
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.marks = "".join(m for m in ".,;:!?()*%&$#" if ids("a" + m) == ids("a") + ids(m))
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text, given in UTF-8."""
@@ -52,10 +55,15 @@ class WordEncoder:
             self.known.clear()
             new = list({w for words in split for w in words})
         new = [w.decode() for w in new]
-        letters = [w for w in new if w.isalpha()]
+        marked = {w: core for w in new if not w.isalpha() and (core := w.rstrip(self.marks)).isalpha()}
+        pieces = {*new, *marked.values(), *(w[len(core):] for w, core in marked.items())} - marked.keys()
+        pieces = [w for w in pieces if w.encode() not in self.known]
+        letters = [w for w in pieces if w.isalpha()]
         for start in range(0, len(letters), 512):
             self._encode_letters(letters[start:start + 512])
-        self._encode_each([w for w in new if not w.isalpha()])
+        self._encode_each([w for w in pieces if not w.isalpha()])
+        for word, core in marked.items():
+            self.known[word.encode()] = self.known[core.encode()] + self.known[word[len(core):].encode()]
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def _encode_letters(self, words: list[str]) -> None:
