@@ -152,17 +152,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sizes = ["n", *(f"b{i}" for i in range(_BITMAP_WORDS))]
     profiles = sketches.withColumnRenamed("id", "class").select("class", *sizes)
 
-    # First compare every set with the smallest one that it shares a signature
-    # with: that joins most copies of a text in linear work.
-    centres = groups.groupBy("signature").agg(F.min("class").alias("a"))
-    near_centre = groups.join(centres, "signature").where("class > a").select("a", F.col("class").alias("b")).distinct()
-    likely = (near_centre.join(_named(profiles, "a"), "a").join(_named(profiles, "b"), "b").where(_may_match(percent))
-              .groupBy("b").agg(F.min("a").alias("a")))
-    links = _verified(likely, docs, words, percent)
+    # First compare every set with one that it shares a signature with, the
+    # smallest and then another: that connects most copies of a text in linear work.
+    links, placed = None, groups.withColumn("component", F.col("class"))
+    for turn in (0, 1):
+        rank = F.xxhash64(F.lit(turn), "class") if turn else F.col("class")
+        centres = placed.groupBy("signature").agg(F.min_by(F.struct("class", "component"), rank).alias("centre"))
+        near_centre = (placed.join(centres, "signature").where(F.col("component") != F.col("centre.component"))
+                       .select(F.col("centre.class").alias("a"), F.col("class").alias("b")).distinct())
+        likely = (near_centre.join(_named(profiles, "a"), "a").join(_named(profiles, "b"), "b")
+                  .where(_may_match(percent)).groupBy("b").agg(F.min("a").alias("a")))
+        found = _verified(likely, docs, words, percent)
+        links = found if links is None else links.union(found)
+        parts = connected_components(links).withColumnRenamed("node", "class")
+        placed = groups.join(parts, "class", "left").withColumn("component", F.coalesce("component", "class"))
 
     # Then compare all pairs that share a signature but aren't connected yet.
-    parts = connected_components(links).withColumnRenamed("node", "class")
-    placed = groups.join(parts, "class", "left").withColumn("component", F.coalesce("component", "class"))
     open_groups = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("signature"))
     rest = saved(placed.join(open_groups, "signature").join(profiles, "class"), "open-groups")
