@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ratioflow.functions import loss_ratio, month_start, zero_if_null
-from ratioflow.operators.marts import claims_by_policy, premiums_by_policy
+from ratioflow.operators.marts import premiums_by_policy
 from ratioflow.operators.quality import clean
 from ratioflow.schemas import MONEY_SUM
 
@@ -32,7 +32,7 @@ def cumulative_monthly_loss_ratio(monthly_mart: DataFrame) -> DataFrame:
     return run.withColumn("cum_loss_ratio", loss_ratio(F.col("cum_claims"), F.col("cum_premiums")))
 
 
-def policyholder_exposure(stg_policies: DataFrame, stg_payments: DataFrame, stg_claims: DataFrame) -> DataFrame:
+def policyholder_exposure(stg_policies: DataFrame, stg_payments: DataFrame, claim_totals: DataFrame) -> DataFrame:
     """Per non-NULL policyholder: distinct policies, face amount over distinct
     (policy_id, face_amount) pairs, and the clean premiums and claims of each
     of its distinct policy ids (an id staged under two holders counts for
@@ -42,7 +42,7 @@ def policyholder_exposure(stg_policies: DataFrame, stg_payments: DataFrame, stg_
             .groupBy("policyholder_id").agg(F.sum("face_amount").alias("total_face")))
     ids = holders.where(F.col("policy_id").isNotNull()).select("policyholder_id", "policy_id").distinct()
     money = (ids.join(premiums_by_policy(stg_payments), "policy_id", "left")
-             .join(claims_by_policy(stg_claims), "policy_id", "left")
+             .join(claim_totals, "policy_id", "left")
              .groupBy("policyholder_id")
              .agg(F.count(F.lit(1)).alias("n_policies"),
                   F.sum("total_premiums").alias("total_premiums"),

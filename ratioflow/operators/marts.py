@@ -9,7 +9,7 @@ per task in the shuffle, and payments never multiply with claims.
 from pyspark.sql import DataFrame, functions as F
 
 from ratioflow.functions import loss_ratio, month_start, zero_if_null
-from ratioflow.operators.quality import clean
+from ratioflow.operators.quality import before, clean
 from ratioflow.schemas import MONEY, MONEY_SUM
 
 
@@ -29,6 +29,22 @@ def claims_by_policy(stg_claims: DataFrame) -> DataFrame:
             .agg(F.sum("paid_amount").alias("total_claims"), F.count(F.lit(1)).alias("n_claims")))
 
 
+def claims_by_policy_from_raw(raw_claims: DataFrame, stg_policies: DataFrame) -> DataFrame:
+    """What :func:`claims_by_policy` returns, without staging each claim.
+
+    Claims are summed per policy and loss date, and policy versions counted
+    per issue date, before the two meet, so the join sees a few rows of a
+    policy however many claims it holds."""
+    losses = (raw_claims.where("policy_id is not null and paid_amount >= 0").groupBy("policy_id", "loss_date")
+              .agg(F.sum("paid_amount").alias("paid"), F.count("*").alias("n")))
+    versions = (stg_policies.where("policy_id is not null").groupBy("policy_id", "issue_date")
+                .agg(F.count("*").alias("n_versions")))
+    early = F.coalesce(before(F.col("loss_date"), F.col("issue_date")), F.lit(False))
+    return (losses.join(versions, "policy_id").where(~early).groupBy("policy_id")
+            .agg(F.sum(F.col("paid") * F.col("n_versions")).cast(MONEY_SUM).alias("total_claims"),
+                 F.sum(F.col("n") * F.col("n_versions")).alias("n_claims")))
+
+
 def premiums_by_month(stg_payments: DataFrame) -> DataFrame:
     """Clean premiums per month of payment_date."""
     return (clean(stg_payments)
@@ -52,8 +68,11 @@ def policy_performance(stg_policies: DataFrame, stg_payments: DataFrame, stg_cla
     then share that hash partitioning, so each side shuffles once.  A policy
     with two staged versions gets the same totals on both rows.
     """
-    prem = premiums_by_policy(stg_payments)
-    clm = claims_by_policy(stg_claims)
+    return with_policy_totals(stg_policies, premiums_by_policy(stg_payments), claims_by_policy(stg_claims))
+
+
+def with_policy_totals(stg_policies: DataFrame, prem: DataFrame, clm: DataFrame) -> DataFrame:
+    """The policy mart from totals per policy_id, as the two functions above return them."""
     pol = stg_policies.select("policy_id", "issue_date", "state", "product", "face_amount", "annual_premium", "status")
     joined = pol.join(prem, "policy_id", "left").join(clm, "policy_id", "left")
     total_premiums = zero_if_null(F.col("total_premiums")).cast(MONEY_SUM)

@@ -60,6 +60,40 @@ def lapse_rate_by_month(stg_policies: DataFrame) -> DataFrame:
     return counted.select("month", "n_in_force", "n_lapsed", rate.cast(RATIO).alias("lapse_rate"))
 
 
+def ultimate_claims_by_loss_month(stg_claims: DataFrame) -> DataFrame:
+    """Per loss month, its clean claims and their projected final cost (the
+    chain-ladder method).
+
+    A month that is u months old at the last report has yet to grow as older
+    months did beyond age u.  Growth from age a-1 to a is the amount reported
+    at age a over what the months that reached age a had reported before.
+    That divisor is a running sum: all amounts reported at younger ages, less
+    the totals of months too young to have reached age a.  So one row per age
+    and per month is enough, and no month-by-age triangle is filled in."""
+    reported, lost = month_start(F.col("reported_date")), month_start(F.col("loss_date"))
+    months_apart = lambda a, b: ((F.year(a) - F.year(b)) * 12 + F.month(a) - F.month(b)).cast("int")
+    cells = (clean(stg_claims).where("loss_date is not null and reported_date is not null")
+             .groupBy(F.least(lost, reported).alias("loss_month"), reported.alias("report_month"))
+             .agg(F.count("*").alias("n"), F.sum("paid_amount").alias("paid")))
+    ages = (cells.groupBy(months_apart(F.col("report_month"), F.col("loss_month")).alias("age"))
+            .agg(F.sum("paid").alias("change")))
+    months = (cells.groupBy("loss_month")
+              .agg(F.sum("n").alias("n_claims"), F.sum("paid").alias("paid"), F.max("report_month").alias("last"))
+              .withColumn("last", F.max("last").over(Window.partitionBy()))  # one row per calendar month
+              .select("loss_month", "n_claims", "paid", months_apart(F.col("last"), F.col("loss_month")).alias("age"),
+                      (-F.col("paid")).alias("change")))
+    younger = Window.orderBy("age").rangeBetween(Window.unboundedPreceding, -1)
+    older = Window.orderBy(F.desc("age")).rangeBetween(Window.unboundedPreceding, -1)
+    base = F.sum("change").over(younger).cast("double")
+    growth = F.when(F.col("loss_month").isNull() & (F.col("base") > 0), 1 + F.col("change").cast("double") / F.col("base"))
+    return (months.unionByName(ages, allowMissingColumns=True).withColumn("base", base)
+            .withColumn("growth", F.coalesce(growth, F.lit(1.0)))
+            .withColumn("development_factor", F.coalesce(F.product("growth").over(older), F.lit(1.0)))
+            .where("loss_month is not null")
+            .select("loss_month", "n_claims", F.col("paid").cast(MONEY_SUM).alias("reported_claims"), "development_factor",
+                    (F.col("paid").cast("double") * F.col("development_factor")).alias("ultimate_claims")))
+
+
 def policy_history(stg_policies: DataFrame) -> DataFrame:
     """One row per period in which a policy's columns stayed the same: the
     columns, valid_from, valid_to (NULL: still valid) and is_current.  Of

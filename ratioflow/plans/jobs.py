@@ -73,7 +73,7 @@ def premiums_by_policy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def claims_by_policy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean claim amounts and staged claim rows per policy id: the claim side of the policy mart."""
-    return marts.claims_by_policy(_staged(spark, base_dir).claims)
+    return _staged(spark, base_dir).claim_totals
 
 
 def premiums_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def cumulative_monthly_loss_ratio(spark: SparkSession, base_dir: str) -> DataFra
 def policyholder_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per policyholder: policies, face amount, clean premiums and claims and the loss ratio."""
     s = _staged(spark, base_dir)
-    return analytics.policyholder_exposure(s.policies, s.payments, s.claims)
+    return analytics.policyholder_exposure(s.policies, s.payments, s.claim_totals)
 
 
 def claims_by_cause_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -258,6 +258,11 @@ def lapse_rate_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return portfolio.lapse_rate_by_month(_staged(spark, base_dir).policies)
 
 
+def ultimate_claims_by_loss_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each loss month's claims will finally cost, judged by how earlier months developed."""
+    return portfolio.ultimate_claims_by_loss_month(_staged(spark, base_dir).claims)
+
+
 def policy_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every state of every policy with its period, written as policy_history."""
     return _written(spark, "policy_history", portfolio.policy_history(_staged(spark, base_dir).policies))

@@ -39,9 +39,13 @@ class Staged:
     def claims(self) -> DataFrame:
         return staging.stage_claims(self.raw_claims, self.policies)
 
+    @cached_property
+    def claim_totals(self) -> DataFrame:
+        return marts.claims_by_policy_from_raw(self.raw_claims, self.policies)
+
     @cached_property
     def policy_mart(self) -> DataFrame:
-        return marts.policy_performance(self.policies, self.payments, self.claims)
+        return marts.with_policy_totals(self.policies, marts.premiums_by_policy(self.payments), self.claim_totals)
 
     @cached_property
     def monthly_mart(self) -> DataFrame:

@@ -169,8 +169,7 @@ def inject_claim_faults(claims: DataFrame, policies: DataFrame, seed: int,
     cols = claims.columns
     issue = (policies.where(F.col("policy_id").isNotNull() & F.col("issue_date").isNotNull())
              .groupBy("policy_id").agg(F.min("issue_date").alias("_issue")))
-    rows = number_copies(claims.where(F.col("paid_amount").isNotNull()).join(issue, "policy_id", "left_semi"))
-    rows = rows.join(issue, "policy_id")
+    rows = number_copies(claims.where("paid_amount is not null and policy_id is not null")).join(issue, "policy_id")
     key = [F.xxhash64(*[F.col(c) for c in cols]), F.col("_copy")]
     paid = F.when(uniform(seed, "negate", *key) < rates["negate"], -F.col("paid_amount")).otherwise(F.col("paid_amount"))
     back = randint(LOSS_BEFORE_ISSUE_DAYS[0], LOSS_BEFORE_ISSUE_DAYS[1], seed, "back", *key)

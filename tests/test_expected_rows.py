@@ -1,6 +1,7 @@
 """Staging, marts and reports against the same rules written over plain Python rows."""
 
 import datetime as dt
+import math
 import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
@@ -177,3 +178,34 @@ def test_history_and_lapses(spark, book):
     same(jobs.lapse_rate_by_month(spark, book["base"]),
          [{"month": m, "n_in_force": in_force[m], "n_lapsed": lapsed[m],
            "lapse_rate": ratio(Decimal(lapsed[m]), Decimal(in_force[m]))} for m in months])
+
+
+def test_claim_totals_per_policy(spark, book):
+    same(jobs.claims_by_policy(spark, book["base"]),
+         [{"policy_id": k, "total_claims": paid, "n_claims": n} for k, (n, paid) in book["losses"].items()])
+
+
+def test_ultimate_claims(spark, book):
+    """The projection over a month-by-age triangle that is filled in whole."""
+    number = lambda day: day.year * 12 + day.month - 1
+    paid, count = defaultdict(lambda: defaultdict(Decimal)), Counter()
+    for c in book["claims"]:
+        if c["dq_issue"] is None and c["loss_date"] and c["reported_date"]:
+            reported = number(c["reported_date"])
+            lost = min(number(c["loss_date"]), reported)
+            paid[lost][reported - lost] += c["paid_amount"]
+            count[lost] += 1
+    last, first = max(m + age for m, ages in paid.items() for age in ages), min(paid)
+    by_age = lambda m, k: sum(v for age, v in paid[m].items() if age <= k)
+    growth = []
+    for k in range(last - first):
+        old = [m for m in paid if m + k + 1 <= last]
+        base = sum(by_age(m, k) for m in old)
+        growth.append(sum(by_age(m, k + 1) for m in old) / base if base else Decimal(1))
+    found = {number(r.loss_month): r for r in jobs.ultimate_claims_by_loss_month(spark, book["base"]).collect()}
+    assert set(found) == set(count)
+    for m, r in found.items():
+        factor, total = math.prod(growth[last - m:], start=Decimal(1)), sum(paid[m].values())
+        assert (r.n_claims, r.reported_claims) == (count[m], total)
+        assert r.development_factor == pytest.approx(float(factor), rel=1e-9)
+        assert r.ultimate_claims == pytest.approx(float(factor * total), rel=1e-9)

@@ -18,7 +18,7 @@ READ_ONLY_JOBS = [
     "mart_reconciliation", "policy_conflicting_versions", "duplicate_payments", "orphan_payments",
     "payments_before_issue", "dq_by_load", "raw_duplicate_audit", "repeated_claims", "status_title_case_map",
     "check_landing_files", "read_policies_csv", "read_payments_csv", "read_claims_json",
-    "synth_payment_schedules", "inject_payment_faults", "inject_claim_faults",
+    "ultimate_claims_by_loss_month", "synth_payment_schedules", "inject_payment_faults", "inject_claim_faults",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -47,3 +47,15 @@ def test_top_k_without_global_sort(spark, name):
 def test_payment_scan_is_pruned(spark):
     plan = plan_of(jobs.premiums_by_month(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<payment_date:date,amount:decimal(18,2)>" in plan
+
+
+def test_claims_are_summed_before_they_meet_policies(spark):
+    """With no side small enough to broadcast, each side of the join is an aggregate."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tree = plan_of(jobs.claims_by_policy(spark, data_dir("sf0.001"))).split("\n\n")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    below_join = tree.split("Join", 1)[1]
+    assert below_join.index("HashAggregate") < below_join.index("Scan parquet")
