@@ -334,6 +334,13 @@ def append_raw_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.counts_frame(spark, counts)
 
 
+def apply_batch_to_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the loadable landing files, bring both marts up to date, and
+    return each month whose figures the batch changed, before and after."""
+    lines, files = _landing(spark, base_dir)
+    return pipeline.apply_batch(_raw_store(spark, base_dir, "apply"), lines, files)
+
+
 def export_policies_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write raw policies as CSV files and return them as read back."""
     from ratioflow.schemas import RAW_POLICIES

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from ratioflow.operators import marts, staging
 from ratioflow.plans.store import TableStore, new_run_id
+from ratioflow.schemas import MONEY_SUM
+from ratioflow.sources.files import read_delivery
 
 STAGING_TABLES = ["stg_policies", "stg_premium_payments", "stg_claims"]
 MART_TABLES = ["mart_policy_performance", "mart_monthly_trends"]
@@ -79,6 +81,40 @@ def run_pipeline(store: TableStore, lines: DataFrame, files: DataFrame) -> DataF
     return full_refresh(store, {name: store.read(name) for name in RAW_TABLES})
 
 
+def refresh_from_files(store: TableStore, folder: str) -> DataFrame:
+    """Replace the raw tables by the CSV and JSON files under ``folder``,
+    rebuild staging and marts, and return the policy mart.  If any file can't
+    be loaded, every bad one is named and all tables stay as they were."""
+    run_pipeline(store, *read_delivery(store.spark, folder))
+    return store.read("mart_policy_performance")
+
+
+def apply_batch(store: TableStore, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Append a delivery to the raw tables, bring staging and marts up to date,
+    and return each month whose premiums or claims changed, before and after.
+
+    The marts are rebuilt, not added to: a delivered policy version can also
+    make claims of earlier deliveries clean."""
+    from ratioflow.plans import loads
+    from ratioflow.plans.staged import Staged
+
+    raw = store.read_all(RAW_TABLES)
+    earlier = Staged(*(raw[name] for name in RAW_TABLES)).monthly_mart
+    before = store.spark.read.parquet(store.replace({"mart_monthly_trends": earlier})["mart_monthly_trends"])
+    loads.append_raw_batch(store, lines, files)
+    full_refresh(store, store.read_all(RAW_TABLES))
+    after = store.read("mart_monthly_trends")
+    figures = ["premiums", "claims", "loss_ratio"]
+    was = before.select(F.col("month").alias("month_before"), *(F.col(c).alias(f"{c}_before") for c in figures))
+    now = after.select("month", *(F.col(c).alias(f"{c}_after") for c in figures))
+    none = F.lit(0).cast(MONEY_SUM)
+    return (now.join(was, F.col("month").eqNullSafe(F.col("month_before")), "left")
+            .withColumn("premiums_before", F.coalesce("premiums_before", none))
+            .withColumn("claims_before", F.coalesce("claims_before", none))
+            .where("premiums_before <> premiums_after or claims_before <> claims_after")
+            .select("month", *(f"{c}_{when}" for c in figures for when in ("before", "after"))))
+
+
 def table_row_counts(store: TableStore, pattern: str = "raw_*") -> DataFrame:
     """Row-count audit of the store's tables whose names match ``pattern``."""
     from ratioflow.operators.reports import row_counts

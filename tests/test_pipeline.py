@@ -2,11 +2,14 @@
 tables, loaded and refreshed into staging and marts."""
 
 import datetime as dt
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from ratioflow.plans import pipeline
+from ratioflow.plans import loads, pipeline
 from ratioflow.plans.store import TableStore
+from ratioflow.schemas import RAW_CLAIMS, RAW_POLICIES, RAW_PREMIUM_PAYMENTS
 from ratioflow.sources import files, landing
 from ratioflow.synth import delivery
 
@@ -74,3 +77,43 @@ def test_reading_files_with_crlf_and_named_kinds(spark, tmp_path):
     rows = sorted((r.policy_id, r.state, r.product, r.policyholder_id)
                   for r in landing.read_csv_rows(lines, "policies").collect())
     assert rows == [("P1", "ca", "Term, level", "H1"), ("P2", "TX", "UL", None)]
+
+
+def test_refresh_from_a_folder_of_files(spark, tmp_path):
+    # Made-up delivery files for the test.
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    (folder / "policies_1.csv").write_text("state,policy_id,issue_date\nca,P1,2020-01-10\n")
+    (folder / "premium_payments_1.csv").write_text("policy_id,payment_date,amount\nP1,2020-02-01,100\n")
+    (folder / "claims_1.json").write_text(
+        '[{"claim_id": "C1", "policy_id": "P1", "loss_date": "2020-03-01", "paid_amount": 25}]')
+    store = TableStore(spark, str(tmp_path / "store"))
+    mart = [(r.policy_id, r.state, float(r.loss_ratio)) for r in pipeline.refresh_from_files(store, str(folder)).collect()]
+    assert mart == [("P1", "CA", 0.25)]
+    (folder / "notes.csv").write_text("a\n1\n")
+    (folder / "claims_2.json").write_text("{}")
+    before = store.current()
+    with pytest.raises(loads.BadLandingFiles) as refused:
+        pipeline.refresh_from_files(store, str(folder))
+    assert sorted(name.split("/")[-1] for name, _ in refused.value.bad) == ["claims_2.json", "notes.csv"]
+    assert store.current() == before
+
+
+def test_months_changed_by_a_batch(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    at = dt.datetime(2020, 6, 1)
+    day = dt.date(2020, 3, 5)
+    rows = {"raw_policies": [("P1", dt.date(2020, 1, 1), "CA", "Term", None, None, None, "Inforce", at)],
+            "raw_premium_payments": [("P1", day, Decimal(10), "ACH", at), ("P1", None, Decimal(10), "ACH", at)],
+            "raw_claims": [("C1", "P2", day, day, Decimal(7), "Other", at)]}
+    schemas = {"raw_policies": RAW_POLICIES, "raw_premium_payments": RAW_PREMIUM_PAYMENTS, "raw_claims": RAW_CLAIMS}
+    store.replace({name: spark.createDataFrame(rows[name], schemas[name]) for name in rows})
+    # The batch brings a payment in a new month, and the policy of the earlier claim.
+    lines = spark.createDataFrame(
+        [("policies_1.csv", 1, "policy_id,issue_date"), ("policies_1.csv", 2, "P2,2020-01-01"),
+         ("premium_payments_1.csv", 1, "policy_id,payment_date,amount"), ("premium_payments_1.csv", 2, "P1,2020-04-01,5")],
+        "file_name string, line_no int, line string")
+    bodies = spark.createDataFrame([("claims_1.json", "no array")], "file_name string, body string")
+    changed = {r.month: tuple(r)[1:] for r in pipeline.apply_batch(store, lines, bodies).collect()}
+    assert changed == {dt.date(2020, 3, 1): (10, 10, 0, 7, 0, Decimal("0.7")), dt.date(2020, 4, 1): (0, 5, 0, 0, None, 0)}
+    assert store.read("quarantined_claim_json").count() == 1
