@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is
 written and read again before the next one, so a failed stage can be repeated
 on what its predecessor kept.  All but the last return documents with the
-columns that they came with.
+columns that they came with.  Decisions are taken by id, so a document without
+one is never dropped by the first three stages.
 """
 
 from __future__ import annotations
@@ -34,8 +35,18 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    """The document with the smallest id of each group of near duplicates.
+
+    Of rows that repeat both id and text, any one stays."""
+    groups = saved(near_duplicates(docs), "groups")
+    kept = _without(docs, groups.where("doc_id <> component_id"))
+    repeated = saved(groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"),
+                     "repeated")
+    if repeated.isEmpty():
+        return kept
+    again = small_side(repeated)
+    once = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(again, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
