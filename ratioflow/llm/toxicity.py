@@ -8,8 +8,6 @@ Manning, "Baselines and Bigrams", 2012).
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -20,25 +18,36 @@ from ratioflow.llm.words import small_batches
 
 #: Lengths of the n-grams in bytes.  An n-gram is held as its bytes in one number, exactly.
 _GRAMS = (4, 5, 6)
-_PIECE = 1 << 20
+_PIECE = 1 << 16
+#: Each byte in lower case, or a space for ASCII characters other than letters and digits.
+_FOLDED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+
+
+def _all_grams(text: str | None):
+    """The n-grams of a text with repeats, in arrays of bounded size: A-Z in
+    lower case, each run of other characters than letters and digits as one
+    space, with a space around the whole."""
+    data = np.frombuffer((text or "").encode().translate(_FOLDED), dtype=np.uint8)
+    again = np.zeros(len(data), dtype=bool)
+    again[1:] = (data[1:] == 32) & (data[:-1] == 32)
+    data = np.concatenate([[32], data[~again], [32]]).astype(np.uint8)
+    for start in range(0, len(data), _PIECE):
+        codes = data[start:start + _PIECE + max(_GRAMS) - 1].astype(np.uint64)
+        gram = codes
+        for n in range(2, max(_GRAMS) + 1):
+            gram = (gram[:-1] << np.uint64(8)) | codes[n - 1:]
+            if n in _GRAMS:
+                yield gram
 
 
 def grams(text: str | None) -> np.ndarray:
-    """The distinct n-grams of a text, sorted: A-Z in lower case, each run of
-    other characters than letters and digits as one space, with a space
-    around the whole."""
-    data = b" " + re.sub(rb"[\x00-\x2f\x3a-\x60\x7b-\x7f]+", b" ", (text or "").encode().lower()) + b" "
-    found = np.zeros(0, dtype=np.uint64)
-    for start in range(0, len(data), _PIECE):
-        codes = np.frombuffer(data[start:start + _PIECE + max(_GRAMS) - 1], dtype=np.uint8).astype(np.uint64)
-        pieces = [found]
-        for n in _GRAMS:
-            gram = np.zeros(max(0, len(codes) - n + 1), dtype=np.uint64)
-            for j in range(n):
-                gram = (gram << np.uint64(8)) | codes[j:j + len(gram)]
-            pieces.append(gram)
-        found = np.unique(np.concatenate(pieces))
-    return found
+    """The distinct n-grams of a text, sorted."""
+    return np.unique(np.concatenate(list(_all_grams(text))))
+
+
+def _slot(names: np.ndarray) -> np.ndarray:
+    """A hash of 20 bits."""
+    return (names * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
 
 
 class ToxicityModel:
@@ -46,29 +55,32 @@ class ToxicityModel:
 
     def __init__(self, names: np.ndarray, weights: np.ndarray, base: float):
         self.names, self.weights, self.base = names, weights, base
+        self.slots = np.zeros(1 << 20, dtype=bool)  # rules out most other n-grams before the search
+        self.slots[_slot(names)] = True
 
     def found(self, text: str | None) -> np.ndarray:
         """Positions of the model's n-grams that the text holds."""
-        held = grams(text)
-        if not len(self.names) or not len(held):
+        if not len(self.names):
             return np.zeros(0, dtype=np.int64)
-        place = np.minimum(np.searchsorted(held, self.names), len(held) - 1)
-        return np.flatnonzero(held[place] == self.names)
+        held = np.concatenate([gram[self.slots[_slot(gram)]] for gram in _all_grams(text)])
+        place = np.minimum(np.searchsorted(self.names, held), len(self.names) - 1)
+        return np.unique(place[self.names[place] == held])
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.base + self.weights[self.found(text)].sum(), -50, 50))))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most: int = 8000,
-                   features: int = 5000, evidence: float = 5.0,
-                   id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+                   features: int = 5000, id_col: str = "doc_id",
+                   text_col: str = "text") -> ToxicityModel:
     """A model fitted to at most ``most`` labelled documents (label 1: toxic).
 
-    Keeps the ``features`` n-grams with the clearest log-count ratios, of
-    ``evidence`` standard errors at least, since the chance differences of all
-    others would add up in long texts.  The driver holds those and, for each
-    sampled document, which of them it has.  Without labelled rows of both
-    kinds, every score is the share of label 1, or 0 without any.
+    Keeps the ``features`` n-grams that tell most about the label by the
+    log-likelihood ratio, which also ranks an n-gram high that few toxic texts
+    and no others hold; the regression's penalty shrinks chance differences.
+    The driver holds those and, for each sampled document, which of them it
+    has.  Without labelled rows of both kinds, every score is the share of
+    label 1, or 0 without any.
     """
     sample = saved(labelled_sample(docs, labels, label_col, most, id_col, text_col), "toxicity-sample")
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
@@ -89,9 +101,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     counts = sample.mapInArrow(count, "name long, toxic long, clean long").groupBy("name").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     ratio = (F.log((F.col("toxic") + 1) / (F.col("clean") + 1)) - float(np.log((toxic + 2) / (clean + 2))))
-    error = F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))
-    best = (counts.select("name", ratio.alias("ratio"), F.abs(ratio / error).alias("clear"))
-            .where(F.col("clear") >= evidence).orderBy(F.desc("clear"), "name").limit(features).collect())
+    best = (counts.select("name", ratio.alias("ratio"), _evidence(toxic, clean).alias("evidence"))
+            .orderBy(F.desc("evidence"), "name").limit(features).collect())
     names = np.array([r["name"] for r in best], dtype=np.int64).view(np.uint64)
     order = np.argsort(names)
     names, ratios = names[order], np.array([r["ratio"] for r in best])[order]
@@ -109,6 +120,18 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     return ToxicityModel(names, weights * ratios, base)
 
 
+def _evidence(toxic: int, clean: int):
+    """Half the log-likelihood ratio of an n-gram's counts against independence
+    of the label, less a term that all n-grams share."""
+    def weighed(count):
+        return F.when(count > 0, count * F.log(count)).otherwise(0.0)
+
+    held = [F.col("toxic"), F.col("clean")]
+    cells = [*held, toxic - held[0], clean - held[1]]
+    both = held[0] + held[1]
+    return sum(map(weighed, cells), F.lit(0.0)) - weighed(both) - weighed(toxic + clean - both)
+
+
 def _regression(ratios: np.ndarray, held: list[np.ndarray], label: np.ndarray, penalty: float = 1e-3,
                 steps: int = 400, rate: float = 0.05) -> tuple[np.ndarray, float]:
     """Logistic regression over scaled features by gradient steps with momentum."""

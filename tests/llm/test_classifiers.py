@@ -18,6 +18,25 @@ def test_held_out_accuracy(spark, job, label, least):
     assert sum(r.predicted == r[label] for r in rows) / len(rows) >= least
 
 
+@pytest.mark.parametrize("size, least", [("sf0.01", 0.6), ("sf0.1", 0.9)])
+def test_held_out_toxic_documents_are_found(spark, size, least):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], size)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 1").select("doc_id")
+    rows = jobs.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
+    assert sum(r.predicted for r in rows) / len(rows) >= least
+
+
+def test_a_word_that_only_a_few_toxic_texts_hold_counts(spark):
+    # Invented texts: every tenth is labelled toxic and holds a made-up insult.
+    words = ["river", "stone", "garden", "window", "paper", "summer", "bread"]
+    rows = [(i, f"{words[i % 7]} {words[i // 7 % 7]} {'zorgblat ' if i % 10 == 0 else ''}{words[i % 5]}", int(i % 10 == 0))
+            for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity(docs, docs.select("doc_id", "toxic"))
+    new = spark.createDataFrame([(1, "paper zorgblat stone"), (2, "paper stone")], "doc_id long, text string")
+    assert {r.doc_id: r.predicted for r in score_toxicity(new, model).collect()} == {1: 1, 2: 0}
+
+
 def test_texts_without_words_and_tables_without_labels(spark):
     docs = spark.createDataFrame([(1, None, 1.0), (2, "", 1.0), (3, "word " * 50, 1.0)],
                                  "doc_id long, text string, score double")
