@@ -143,6 +143,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = saved(sketches.select("id", *same).join(classes, same, "left")
                     .select("id", "n", F.coalesce("class", "id").alias("class")), "set-classes")
 
+    # Rows that share an id belong together, whatever their texts.
+    repeated = (members.where("id is not null").groupBy("id").agg(F.min("class").alias("a"), F.max("class").alias("last"))
+                .where("a < last").select("id", "a"))
+    links = saved(members.join(small_side(saved(repeated, "repeated-ids")), "id").where("a < class")
+                  .select("a", F.col("class").alias("b")).distinct(), "same-id-links")
+
     signatures = (docs.mapInArrow(_signer(words, percent), "signature long, id long")
                   .repartition("signature").sortWithinPartitions("signature"))
     shared = signatures.mapInArrow(_repeated, "signature long, id long")
@@ -154,7 +160,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # First compare every set with one that it shares a signature with, the
     # smallest and then another: that connects most copies of a text in linear work.
-    links, placed = None, groups.withColumn("component", F.col("class"))
+    placed = groups.withColumn("component", F.col("class"))
     for turn in (0, 1):
         rank = F.xxhash64(F.lit(turn), "class") if turn else F.col("class")
         centres = placed.groupBy("signature").agg(F.min_by(F.struct("class", "component"), rank).alias("centre"))
@@ -162,8 +168,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        .select(F.col("centre.class").alias("a"), F.col("class").alias("b")).distinct())
         likely = (near_centre.join(_named(profiles, "a"), "a").join(_named(profiles, "b"), "b")
                   .where(_may_match(percent)).groupBy("b").agg(F.min("a").alias("a")))
-        found = _verified(likely, docs, words, percent)
-        links = found if links is None else links.union(found)
+        links = links.union(_verified(likely, docs, words, percent))
         parts = connected_components(links).withColumnRenamed("node", "class")
         placed = groups.join(parts, "class", "left").withColumn("component", F.coalesce("component", "class"))
 
@@ -201,10 +206,11 @@ def _may_match(percent: int):
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts reach the similarity."""
+    """The pairs (a, b) of ids with texts that reach the similarity; an id may
+    have several texts."""
     pairs = saved(pairs.select("a", "b"), "pairs")
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
-    texts = saved(docs.join(small_side(wanted), "id").dropDuplicates(["id"]), "pair-texts")
+    texts = saved(docs.join(small_side(wanted), "id").distinct(), "pair-texts")
     both = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
             .select("a", "b", "text_a", "text_b"))
     return saved(both.mapInArrow(_comparer(words, percent), "a long, b long"), "similar-pairs")

@@ -50,3 +50,15 @@ def test_empty_table_repeated_rows_and_other_columns(spark):
                                  "doc_id long, text string, component_id long, n long")
     assert sorted(map(tuple, near_duplicates(docs).collect())) == [(1, 2, 1), (1, 2, 1), (2, 2, 1)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    def text(word, end=""):
+        return " ".join(f"{word}{i}" for i in range(60)) + end
+
+    rows = [(5, text("a")), (5, text("b")), (3, text("a", " more")), (7, text("b", " more")),
+            (15, text("c")), (15, text("d")), (13, text("c")), (12, text("d")), (20, text("e"))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert {(r.doc_id, r.component_id) for r in found} == {
+        (3, 3), (5, 3), (7, 3), (12, 12), (13, 12), (15, 12), (20, 20)}
