@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -12,10 +13,13 @@ from ratioflow.llm.domain_scores import cross_entropy_difference
 from ratioflow.llm.mixing import mix_sources
 from ratioflow.llm.quality import score_quality, train_quality
 from ratioflow.llm.similar_sets import near_duplicates
+from ratioflow.llm.text_fingerprints import fingerprint_edits
+from ratioflow.llm.token_alignment import align_tokens
 from ratioflow.llm.token_files import token_round_trip
 from ratioflow.llm.token_lengths import byte_vocabulary, token_counts
 from ratioflow.llm.toxicity import score_toxicity, train_toxicity
 from ratioflow.llm.web_archive import archive_round_trip
+from ratioflow.llm.whitening import whiten
 from ratioflow.sources.tables import read_table
 
 
@@ -81,3 +85,22 @@ def token_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that lie in passages of benchmark items."""
     return contaminated_words(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of an edited form of each."""
+    return fingerprint_edits(read_table(spark, data_dir, "documents"))
+
+
+def token_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer line up in every document."""
+    byte_level, pieces = (Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+                          for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(read_table(spark, data_dir, "documents"), byte_level, pieces)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their 16 main components, each with variance 1.  A
+    deviation too large for a long is null."""
+    return (whiten(read_table(spark, data_dir, "embeddings"))
+            .withColumn("deviation", F.col("deviation").try_cast("long")))
