@@ -33,8 +33,8 @@ def contaminated_words(docs: DataFrame, items: DataFrame, window: int = 10, shin
 
     An item with fewer words than ``window`` is one window; one without words
     has none.  Rows of ``items`` with equal ids count as one item, and an item
-    without an id marks words but isn't listed.  Document ids should not
-    repeat; whole rows that do share their marks.  Other columns play no part.
+    without an id marks words but isn't listed.  Every row of ``docs`` is judged by
+    its own text, also if its id is null or repeats.  Other columns play no part.
     """
     windows = (items.select(F.col(item_col).cast("string").alias("item"), words_of(F.col(item_text_col)).alias("all"))
                .where(F.size("all") > 0)
@@ -50,8 +50,10 @@ def contaminated_words(docs: DataFrame, items: DataFrame, window: int = 10, shin
         .withColumn("piece", F.xxhash64(F.slice("words", F.col("offset") + 1, F.col("length")))), "window-shingles")
     lengths = [r[0] for r in pieces.select("length").distinct().orderBy("length").collect()]  # at most ``shingle``
 
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    counts = docs.select("id", F.coalesce(F.regexp_count("text", F.lit(_ANY_CASE_WORD)), F.lit(0)).cast("long")
+    # Steps know a row by two hashes of its id and text; rows equal in both share their marks.
+    row = F.struct(F.xxhash64(id_col, text_col).alias("one"), F.xxhash64(F.lit(1), text_col, id_col).alias("two"))
+    docs = docs.select(row.alias("id"), F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    counts = docs.select("id", "doc", F.coalesce(F.regexp_count("text", F.lit(_ANY_CASE_WORD)), F.lit(0)).cast("long")
                          .alias("n_words"))
     sought = small_side(saved(pieces.select("piece", "length").distinct(), "shingles"))
     found = docs.select("id", F.lit(0).alias("at"), F.lit(0).alias("length"), F.lit(0).cast("long").alias("piece")).limit(0)
@@ -94,5 +96,5 @@ def _report(counts: DataFrame, marks: DataFrame, id_col: str) -> DataFrame:
     items = F.coalesce("items", F.array().cast("array<string>"))
     hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return (counts.join(marks, "id", "left")
-            .select(F.col("id").alias(id_col), "n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+            .select(F.col("doc").alias(id_col), "n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
                     F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated")))

@@ -26,7 +26,8 @@ from ratioflow.llm.words import chain, hashed_words, mix, small_batches
 
 _KEY_BITS = 52  # of an n-gram's hash, beside 12 bits for the document's number in its batch
 _KEY = np.uint64((1 << _KEY_BITS) - 1)
-_VOCABULARY_SHARE = 1024  # distinct words are counted in one part of the hash range out of so many
+_WORDS = 4_000_000  # distinct words that a task holds before it passes them on
+_NO_ID = -(1 << 63)  # stands for a null id among packed ones
 _ENTRIES = 2_000_000  # n-grams that one task counts at a time
 _BINARY = ("ids", "words", "sums", "documents", "grams", "counts")
 _PACKED = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("is_target", pa.bool_()),
@@ -34,8 +35,8 @@ _PACKED = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("is_target"
 _PARTIAL = pa.schema([f for f in _PACKED if f.name in ("batch", "ids", "words", "sums", "documents")])
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document << 52 | n-gram, occurrences, words of each document).  The
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(document << 52 | n-gram, occurrences, words of each document, all words).  The
     lowest bit of an n-gram is 1 for a bigram and 0 for a word, or the start of
     a text, that another word follows."""
     words, offsets = hashed_words(texts)
@@ -46,7 +47,7 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     bigrams = (chain(before, words) >> np.uint64(12)) | np.uint64(1)
     contexts = (mix(before + np.uint64(1)) >> np.uint64(12)) & ~np.uint64(1)
     grams, counts = np.unique(np.concatenate([document | bigrams, document | contexts]), return_counts=True)
-    return grams, counts, sizes
+    return grams, counts, sizes, words
 
 
 class _Losses:
@@ -71,9 +72,9 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
     the lower, the more like the target.
 
     A text without words, or null, has a null difference; rows that repeat an
-    id are scored as one document.  ``common``: share of documents from which
-    on an n-gram is counted ahead, judged on a sample of some 4,000; it doesn't
-    change the scores.  Other columns play no part.
+    id are scored as one document, and so are all rows without one.  ``common``:
+    share of documents from which on an n-gram is counted ahead, judged on a
+    sample of some 4,000; it doesn't change the scores.  Other columns play no part.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     target = target.select(F.lit(None).cast("long").alias("id"), F.col(target_text_col).alias("text"))
@@ -91,7 +92,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
     counted = saved(counted, "common-grams")
     found = {(r["kind"], r["gram"]): (r["in_target"], r["in_all"]) for r in counted.where("kind < 2").collect()}
     target_words, all_words = found.pop((0, 0), (0, 0))
-    losses = _Losses(target_words, all_words, max(1, counted.where("kind = 2").count()) * _VOCABULARY_SHARE, smoothing)
+    losses = _Losses(target_words, all_words, max(1, counted.where("kind = 2").count()), smoothing)
     both = np.array([found.get((1, int(g)), (0, 0)) for g in known], dtype=np.float64).reshape(-1, 2)
     known_losses = losses(known, both[:, 0], both[:, 1])
 
@@ -103,7 +104,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
         _scorer(losses), "batch long, ids binary, words binary, sums binary, documents binary")
     return (partial.groupBy("batch").applyInArrow(_summed, "id long, words long, sum double")
             .groupBy("id").agg(F.sum("words").alias("n_words"), F.sum("sum").alias("sum"))
-            .select(F.col("id").alias(id_col), "n_words",
+            .select(F.nullif("id", F.lit(_NO_ID)).alias(id_col), "n_words",
                     F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("difference")))
 
 
@@ -122,25 +123,33 @@ def _place(known: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _counter(known: np.ndarray, is_target: bool):
-    """Counts by task: kind 0 all words, 1 the common n-grams, 2 the words of one
-    part of the hash range."""
+    """Counts by task: kind 0 all words, 1 the common n-grams, 2 the distinct words."""
+    def rows(kinds, grams, values):
+        none = np.zeros(len(values), dtype=np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(kinds.astype(np.int32)), pa.array(grams.view(np.int64)), pa.array(values if is_target else none),
+             pa.array(none if is_target else values)], ["kind", "gram", "in_target", "in_all"])
+
+    def vocabulary(words):
+        distinct = np.unique(np.concatenate(words))
+        return rows(np.full(len(distinct), 2), distinct, np.ones(len(distinct), dtype=np.int64))
+
     def count(batches):
-        total, sums, words = 0, np.zeros(len(known), dtype=np.int64), np.zeros(0, dtype=np.uint64)
+        total, sums, words = 0, np.zeros(len(known), dtype=np.int64), []
         for batch in small_batches(batches):
-            grams, counts, sizes = _grams(batch["text"])
+            grams, counts, sizes, own = _grams(batch["text"])
             total += int(sizes.sum())
             grams &= _KEY
             place, is_known = _place(known, grams)
             sums += np.bincount(place[is_known], weights=counts[is_known], minlength=len(known)).astype(np.int64)
-            part = (grams % np.uint64(2 * _VOCABULARY_SHARE)) == 0
-            words = np.union1d(words, grams[part])
-        kinds = np.repeat([0, 1, 2], [1, len(known), len(words)]).astype(np.int32)
-        values = np.concatenate([[total], sums, np.ones(len(words), dtype=np.int64)])
-        none = np.zeros(len(values), dtype=np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(kinds), pa.array(np.concatenate([[0], known.view(np.int64), words.view(np.int64)])),
-             pa.array(values if is_target else none), pa.array(none if is_target else values)],
-            ["kind", "gram", "in_target", "in_all"])
+            words.append(np.unique(own))
+            if sum(map(len, words)) > _WORDS:
+                yield vocabulary(words)
+                words = []
+        if words:
+            yield vocabulary(words)
+        yield rows(np.repeat([0, 1], [1, len(known)]), np.concatenate([np.zeros(1, dtype=np.uint64), known]),
+                   np.concatenate([[total], sums]))
     return count
 
 
@@ -150,14 +159,14 @@ def _packer(known: np.ndarray, known_losses: np.ndarray, buckets: int, is_target
     def pack(batches):
         first = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(small_batches(batches)):
-            grams, counts, sizes = _grams(batch["text"])
+            grams, counts, sizes, _ = _grams(batch["text"])
             place, is_known = _place(known, grams & _KEY)
             rows = []
             if not is_target:
                 document = (grams[is_known] >> np.uint64(_KEY_BITS)).astype(np.int64)
                 sums = np.bincount(document, weights=(known_losses[place] * counts)[is_known], minlength=len(sizes))
                 rows.append({"bucket": (first + number) % buckets, "sums": sums.astype("<f8").tobytes(),
-                             "ids": np.asarray(batch["id"].fill_null(-1)).astype("<i8").tobytes(),
+                             "ids": np.asarray(batch["id"].fill_null(_NO_ID)).astype("<i8").tobytes(),
                              "words": sizes.astype("<i8").tobytes()})
             grams, counts = grams[~is_known], counts[~is_known]
             bucket = ((grams & _KEY) >> np.uint64(1)) % np.uint64(buckets)

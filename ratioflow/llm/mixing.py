@@ -39,7 +39,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (5, 2, 1), most: i
     level = ((F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(earlier), F.lit(0)))
              / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(earlier), F.lit(0))))
     levels = weighted.withColumn("level", level)
-    shared = F.min(F.when(F.col("level") <= F.col("fill"), F.struct("fill", "level"))).over(everything)["level"]
+    # While sources reach their limit the level rises, and it falls once it is below theirs.
+    shared = F.max(F.when(F.col("level") <= F.col("fill"), F.col("level"))).over(everything)
     return levels.select("source", "source_size",
                          F.least(F.col("limit").cast("double"), F.col("weight") * shared).alias("target"))
 
@@ -54,7 +55,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), most: int =
     A source's taken words add up to its target, rounded to a word; the
     document where the budget ends is taken in part.  The order depends only
     on ids, sizes and ``seed``, so reruns agree.  Documents without a source
-    form a source of their own; other columns play no part.
+    form a source of their own.  Rows without an id, and rows that repeat one, are
+    documents of their own; other columns play no part.
     """
     sized = saved(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                               F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from ratioflow.llm.labelled import labelled_sample
-from ratioflow.llm.words import hashed_words
+from ratioflow.llm.words import hashed_words, small_batches
 
 _BITS = 18
 _GRAMS = (3, 4)
@@ -98,7 +98,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality"
     a document, reach the driver.  Without labelled rows, every score is 0.5.
     """
     def count(batches):
-        for batch in batches:
+        for batch in small_batches(batches, _PIECE):
             out = {"label": [], "rows": [], "shares": []}
             for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
                 sums = np.zeros(1 << _BITS, dtype=np.float32)
@@ -126,7 +126,7 @@ def score_quality(docs: DataFrame, model: SubwordClassifier, id_col: str = "doc_
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one table of fixed size
 
     def score(batches):
-        for batch in batches:
+        for batch in small_batches(batches, _PIECE):
             scores = [shared.value.score(text) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(scores, pa.float64())], ["id", "score"])
 

@@ -32,6 +32,12 @@ from ratioflow.llm.words import HASH_BITS, hashed_words, mix, shingle_sets, smal
 _BITMAP_WORDS = 8
 #: Shifted partitionings tried for a set whose partitions are too often empty.
 _SHIFTS = 6
+#: Partitions whose signatures a set needs to emit.
+_ENOUGH = 32
+#: Bytes of text that a task works on at a time, unless one text is longer.
+_BATCH = 1 << 20
+#: Signatures of each set by which a pair is made once only.
+_FIRST = 8
 
 
 class SignatureScheme:
@@ -41,7 +47,7 @@ class SignatureScheme:
     partition is cut into, two at least; a signature covers all but one.
     ``enough``: partitions that a set needs to emit; None for all."""
 
-    def __init__(self, percent: int, parts: int = 2, enough: int | None = 32, largest: int = 1 << 40):
+    def __init__(self, percent: int, parts: int = 2, enough: int | None = _ENOUGH, largest: int = 1 << 40):
         self.percent, self.parts = percent, parts
         lows, highs = [], []
         low = 1
@@ -125,7 +131,7 @@ class SignatureScheme:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    words: int = 5, percent: int = 80) -> DataFrame:
+                    words: int = 5, percent: int = 80, enough: int | None = _ENOUGH) -> DataFrame:
     """One row per document: its id, n_shingles (size of its set of shingles
     of ``words`` words) and component_id, the smallest id reachable over links.
 
@@ -133,7 +139,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     of the two.  A shorter text is one shingle; a null text or one without
     words has none, is linked with nothing and is its own component.  Ids are
     integers; rows that repeat an id count as one document per distinct text
-    set and share the component.  Other columns of ``docs`` play no part.
+    set and share the component, and a row without an id is linked with nothing.
+    ``enough``: partitions whose signatures a large set emits; None for all,
+    which turns the tiny chance of missing a link into certainty, at a cost
+    that grows with the length of a text.  Other columns of ``docs`` play no part.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = saved(docs.mapInArrow(_sketcher(words), _SKETCH), "sketches")
@@ -149,7 +158,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = saved(members.join(small_side(saved(repeated, "repeated-ids")), "id").where("a < class")
                   .select("a", F.col("class").alias("b")).distinct(), "same-id-links")
 
-    signatures = (docs.mapInArrow(_signer(words, percent), "signature long, id long")
+    signatures = (docs.mapInArrow(_signer(words, percent, enough), "signature long, id long")
                   .repartition("signature").sortWithinPartitions("signature"))
     shared = signatures.mapInArrow(_repeated, "signature long, id long")
     groups = saved(shared.join(members.select("id", "class"), "id").select("signature", "class").distinct(),
@@ -172,14 +181,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         parts = connected_components(links).withColumnRenamed("node", "class")
         placed = groups.join(parts, "class", "left").withColumn("component", F.coalesce("component", "class"))
 
-    # Then compare all pairs that share a signature but aren't connected yet.
+    # Then compare all pairs that share a signature but aren't connected yet.  Like
+    # sets share many signatures, so a pair is made at the smallest only.  Each
+    # row has its set's first few; if two sets share one of those, the smallest
+    # that they share is among them.
     open_groups = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("signature"))
-    rest = saved(placed.join(open_groups, "signature").join(profiles, "class"), "open-groups")
+    rest = saved(placed.join(open_groups, "signature"), "open-groups")
+    first = rest.groupBy("class").agg(F.slice(F.sort_array(F.collect_list("signature")), 1, _FIRST).alias("first"))
+    rest = saved(rest.join(profiles, "class").join(first, "class"), "open-sets")
     left, right = (rest.select("signature", F.col("component").alias(f"component_{s}"), F.col("class").alias(s),
-                               *(F.col(c).alias(f"{c}_{s}") for c in sizes)) for s in "ab")
+                               *(F.col(c).alias(f"{c}_{s}") for c in [*sizes, "first"])) for s in "ab")
+    smallest = F.array_min(F.array_intersect("first_a", "first_b"))
     pairs = (left.join(right, (left.signature == right.signature) & (F.col("component_a") < F.col("component_b"))
-                       & _may_match(percent)).select("a", "b").distinct())
+                       & _may_match(percent) & (smallest.isNull() | (left.signature == smallest)))
+             .select("a", "b").distinct())
     links = links.union(_verified(pairs, docs, words, percent))
 
     found = connected_components(links).withColumnRenamed("node", "class")
@@ -218,7 +234,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
 
 def _sketcher(words):
     def sketch(batches):
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BATCH):
             document, shingle = shingle_sets(*hashed_words(batch["text"]), words)
             n = batch.num_rows
             starts = np.flatnonzero(np.r_[True, document[1:] != document[:-1]]) if len(document) else []
@@ -237,10 +253,10 @@ def _sketcher(words):
     return sketch
 
 
-def _signer(words, percent):
+def _signer(words, percent, enough):
     def sign(batches):
-        scheme = SignatureScheme(percent)
-        for batch in small_batches(batches):
+        scheme = SignatureScheme(percent, enough=enough)
+        for batch in small_batches(batches, _BATCH):
             sets = shingle_sets(*hashed_words(batch["text"]), words)
             document, signature = scheme.signatures(*sets, batch.num_rows)
             yield pa.RecordBatch.from_arrays(
@@ -269,7 +285,7 @@ def _repeated(batches):
 
 def _comparer(words, percent):
     def compare(batches):
-        for batch in small_batches(batches, max_rows=2048):
+        for batch in small_batches(batches, _BATCH, 2048):
             n = batch.num_rows
             size, keys = [], []
             for side in ("text_a", "text_b"):

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from ratioflow.llm.chunk_recipes import exact_duplicates
 from ratioflow.llm.contamination import contaminated_words
 from ratioflow.llm.domain_scores import cross_entropy_difference
-from ratioflow.llm.mixing import mix_sources
+from ratioflow.llm.mixing import mix_sources, source_targets
 from ratioflow.llm.token_files import token_round_trip
 from ratioflow.llm.token_lengths import LongestMatch, token_counts
 from ratioflow.llm.web_archive import archive_records, archived_payloads, read_archives, write_archives
@@ -45,6 +46,39 @@ def test_mix_meets_targets_and_repeats(spark, docs):
     assert sorted(map(tuple, mix_sources(docs).collect())) == sorted(map(tuple, mix_sources(docs.repartition(1)).collect()))
 
 
+def shares(sizes, weights=(5, 2, 1), most=3):
+    """Targets by handing out what is left, again and again."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    full, total = {}, sum(sizes.values())
+    while True:
+        rest = [s for s in order if s not in full]
+        level = (total - sum(full.values())) / max(1, sum(weight[s] for s in rest))
+        over = {s: most * sizes[s] for s in rest if weight[s] * level > most * sizes[s]}
+        if not over:
+            return full | {s: weight[s] * level for s in rest}
+        full |= over
+
+
+def test_targets_equal_repeated_sharing(spark):
+    rng = random.Random(6)
+    cases = [{s: 10 for s in "abcd"}, {None: 5, "a": 0, "": 7}, {"a": 0}, {"a": 1, "b": 1000}]
+    cases += [{s: rng.choice([0, 1, 10, 10, 50, 1000]) for s in rng.sample("abcdefghijklm", rng.randint(1, 12))}
+              for _ in range(25)]
+    for sizes in cases:
+        table = spark.createDataFrame(list(sizes.items()), "source string, source_size long").coalesce(1)
+        found = {r.source: r.target for r in source_targets(table).collect()}
+        expected = shares(sizes)
+        assert found.keys() == expected.keys()
+        assert all(math.isclose(found[s], expected[s], abs_tol=1e-6) for s in sizes), (sizes, found, expected)
+
+
+def test_repeated_rows_are_mixed_as_documents_of_their_own(spark):
+    rows = [(1, "a b", "s"), (1, "a b", "s"), (None, "c", "s"), (None, "c", "t")]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(found) == 4 and sum(r.taken for r in found) == 6
+
+
 def test_equal_texts_keep_the_smallest_id(docs):
     normal = {i: re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for i, t in enumerate(TEXTS)}
     expected = {(i, min(j for j in normal if normal[j] == t), Counter(normal.values())[t],
@@ -65,6 +99,30 @@ def test_windows_of_items_are_found(spark, docs):
     assert contaminated_words(docs, items.limit(0)).where("contaminated").count() == 0
 
 
+def test_hits_equal_a_search_at_every_word(spark):
+    rng = random.Random(7)
+    draw = lambda n: [f"w{rng.randrange(6)}" for _ in range(n)]
+    items = [(f"i{k}", draw(rng.choice([1, 2, 4, 5, 9, 10, 11, 14]))) for k in range(12)]
+    texts = [draw(rng.randrange(60)) for _ in range(40)]
+    texts += [draw(5) + words + draw(5) for _, words in items]
+    rows = [(None if k % 9 == 0 else k // 2, " ".join(t)) for k, t in enumerate(texts)]  # ids repeat or are missing
+    expected = Counter()
+    for (number, _), words in zip(rows, texts):
+        hit, found = set(), set()
+        for name, item in items:
+            for at in range(max(1, len(item) - 9)):
+                window = item[at:at + 10]
+                for start in range(len(words) - len(window) + 1):
+                    if words[start:start + len(window)] == window:
+                        hit.update(range(start, start + len(window)))
+                        found.add(name)
+        expected[(number, len(words), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(),
+                  bool(hit))] += 1
+    got = contaminated_words(spark.createDataFrame(rows, "doc_id long, text string"),
+                             spark.createDataFrame([(n, " ".join(w)) for n, w in items], "item_id string, text string"))
+    assert Counter(map(tuple, got.collect())) == expected
+
+
 def test_archives_return_what_was_written(spark):
     pages = spark.createDataFrame([(3, "http://a/\r\nX: y", "same"), (1, None, "same"), (2, "u", None), (4, "u", ""),
                                    (5, "u", "é\r\n\r\n" * 9000)], "page_id long, url string, html string")
@@ -113,21 +171,20 @@ def test_longest_match_counts_equal_a_plain_search(docs):
 
 
 def test_cross_entropy_difference_equals_plain_sums(spark):
-    texts = {1: "a b a b", 2: "a c", 3: None, 4: "d " * 40}
+    texts = {1: "a b a b", 2: "a c", 3: None, None: "d " * 40}
     target = ["a b", "b a b"]
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r.doc_id: (r.n_words, r.difference) for r in
              cross_entropy_difference(docs, spark.createDataFrame([(t,) for t in target], "text string")).collect()}
     assert found[3] == (0, None)
-    assert found[1][0] == 4 and found[1][1] < found[2][1] < found[4][1]
-    # Words are counted in a 1,024th of the hash range, so this vocabulary counts as 1,024 words.
+    assert found[1][0] == 4 and found[1][1] < min(found[2][1], found[None][1])
     pairs = lambda t: list(zip(["^", *t.split()], t.split()))
     scale = 5 / 46
     models = [(Counter(p for t in target for p in pairs(t)), 1.0),
               (Counter(p for t in texts.values() if t for p in pairs(t)), scale)]
     loss = lambda model, weight, pair: -math.log(
-        (model[pair] * weight + .01) / (sum(n for p, n in model.items() if p[0] == pair[0]) * weight + .01 * 1024))
-    for i in (1, 2, 4):
+        (model[pair] * weight + .01) / (sum(n for p, n in model.items() if p[0] == pair[0]) * weight + .01 * 4))
+    for i in (1, 2, None):
         each = [loss(*models[0], p) - loss(*models[1], p) for p in pairs(texts[i])]
         assert math.isclose(found[i][1], sum(each) / len(each), rel_tol=1e-9)
 

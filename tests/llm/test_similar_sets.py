@@ -24,8 +24,8 @@ def all_pairs(rows):
     return {(i, len(sets[i]), component[i]) for i in sets}
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_equals_comparison_of_all_pairs(spark, seed):
+@pytest.mark.parametrize("seed, enough", [(1, 32), (2, 32), (3, None)])
+def test_equals_comparison_of_all_pairs(spark, seed, enough):
     rng = random.Random(seed)
     vocabulary = [f"w{i}" for i in range(400)]
     boilerplate = " ".join(rng.choices(vocabulary, k=40))
@@ -42,7 +42,7 @@ def test_equals_comparison_of_all_pairs(spark, seed):
     rows += [(3000, None), (3001, ""), (3002, " \t\n"), (3003, "Ärger mit É"), (3004, "ärger mit é")]
     rng.shuffle(rows)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    assert {tuple(r) for r in near_duplicates(docs).collect()} == all_pairs(rows)
+    assert {tuple(r) for r in near_duplicates(docs, enough=enough).collect()} == all_pairs(rows)
 
 
 def test_empty_table_repeated_rows_and_other_columns(spark):
