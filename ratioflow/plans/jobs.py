@@ -2,8 +2,8 @@
 
 Each job takes ``(spark, base_dir)``, reads ``<base_dir>/<table>.parquet``
 and returns a DataFrame; jobs that produce a table write it to a fresh
-:class:`TableStore` under the session's shared checkpoint folder and return
-the table as written.
+:class:`Database` under the session's shared checkpoint folder and return the
+table as written.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from ratioflow.operators import analytics, audits, marts, portfolio, reports
 from ratioflow.plans import pipeline
 from ratioflow.plans.staged import Staged
 from ratioflow.plans import loads
-from ratioflow.plans.store import TableStore, new_run_id, shared_dir
+from ratioflow.plans.database import Database, new_run_id, shared_dir
 from ratioflow.sources import files
 from ratioflow.sources import landing
 from ratioflow.sources.tables import read_table
@@ -31,9 +31,8 @@ def _staged(spark: SparkSession, base_dir: str) -> Staged:
 
 
 def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as table ``name`` of a fresh store and return it as written."""
-    path = TableStore.fresh(spark, name).replace({name: df})[name]
-    return spark.read.parquet(path)
+    """Write ``df`` as table ``name`` of a fresh database and return it as written."""
+    return Database.fresh(spark, name).replace(name, df)
 
 
 # Staging tables -------------------------------------------------------------
@@ -239,10 +238,10 @@ def status_title_case_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild staging and marts from the folder's raw tables into a fresh
-    store; the row count of every layer."""
+    database; the row count of every layer."""
     s = _staged(spark, base_dir)
     raw = {"raw_policies": s.raw_policies, "raw_premium_payments": s.raw_payments, "raw_claims": s.raw_claims}
-    return pipeline.full_refresh(TableStore.fresh(spark, "full_refresh"), raw)
+    return pipeline.full_refresh(Database.fresh(spark, "full_refresh"), raw)
 
 
 # The book over time ------------------------------------------------------------------
@@ -303,25 +302,25 @@ def read_claims_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Loads and exports -------------------------------------------------------------------
 
-def _raw_store(spark: SparkSession, base_dir: str, label: str) -> TableStore:
-    """A fresh store whose raw tables are, to begin with, the folder's."""
-    store = TableStore.fresh(spark, label)
-    loads.seed_raw_tables(store, {n: f"{base_dir.rstrip('/')}/{n}.parquet" for n in loads.RAW_TABLES})
-    return store
+def _raw_tables(spark: SparkSession, base_dir: str, label: str) -> Database:
+    """A fresh database whose raw tables are, to begin with, the folder's."""
+    db = Database.fresh(spark, label)
+    db.adopt({n: f"{base_dir.rstrip('/')}/{n}.parquet" for n in loads.RAW_TABLES})
+    return db
 
 
 def ingest_raw_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Offer the folder's two deliveries to the raw tables in turn, each loaded
     whole or not at all; per delivery and raw table, whether it was loaded and
     the table's row count after its turn."""
-    store, rows = _raw_store(spark, base_dir, "ingest"), []
+    db, rows = _raw_tables(spark, base_dir, "ingest"), []
     for delivery in ("landing", "reload"):
         lines, files = (read_table(spark, base_dir, f"{delivery}_{part}") for part in ("csv_lines", "claim_json"))
         try:
-            counts, loaded = loads.ingest_raw_files(store, lines, files), True
+            counts, loaded = loads.ingest_raw_files(db, lines, files), True
         except loads.BadLandingFiles as refused:
             log.warning("delivery %s refused: %s", delivery, refused)
-            counts, loaded = loads.raw_counts(store), False
+            counts, loaded = loads.raw_counts(db), False
         rows += [(delivery, name, loaded, n) for name, n in sorted(counts.items())]
     return spark.createDataFrame(rows, "delivery string, table_name string, loaded boolean, n bigint")
 
@@ -330,7 +329,7 @@ def append_raw_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the loadable landing files to the folder's raw tables and
     quarantine the rest; counts after the run."""
     lines, files = _landing(spark, base_dir)
-    counts = loads.append_raw_batch(_raw_store(spark, base_dir, "append"), lines, files)
+    counts = loads.append_raw_batch(_raw_tables(spark, base_dir, "append"), lines, files)
     return loads.counts_frame(spark, counts)
 
 
@@ -338,7 +337,7 @@ def apply_batch_to_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the loadable landing files, bring both marts up to date, and
     return each month whose figures the batch changed, before and after."""
     lines, files = _landing(spark, base_dir)
-    return pipeline.apply_batch(_raw_store(spark, base_dir, "apply"), lines, files)
+    return pipeline.apply_batch(_raw_tables(spark, base_dir, "apply"), lines, files)
 
 
 def export_policies_csv(spark: SparkSession, base_dir: str) -> DataFrame:

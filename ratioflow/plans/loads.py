@@ -1,8 +1,8 @@
 """Loading a delivery of landing files into the raw tables.
 
 Both loads validate every file before any table changes, stamp all rows of
-a run with one load time taken once on the driver, and commit the raw tables
-they change in one store commit.
+a run with one load time taken once on the driver, and add one load to the
+database, which counts for all raw tables or for none.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratioflow.plans.store import TableStore, new_run_id
+from ratioflow.plans.database import Database, new_run_id
 from ratioflow.sources import landing
 
 log = logging.getLogger(__name__)
@@ -50,22 +50,21 @@ def _bad_files(checks: DataFrame) -> list[tuple[str, str]]:
     return sorted(map(tuple, checks.where(~F.col("ok")).select("file_name", "problem").collect()))
 
 
-def _counts(store: TableStore, names: list[str]) -> dict[str, int]:
-    tables = store.read_all(names)
+def _counts(db: Database, names: list[str]) -> dict[str, int]:
     counts = {}
     for name in names:
-        counts[name] = tables[name].count() if name in tables else 0
+        counts[name] = db.read(name).count() if db.exists(name) else 0
         log.info("%s: %d rows", name, counts[name])
     return counts
 
 
-def raw_counts(store: TableStore) -> dict[str, int]:
+def raw_counts(db: Database) -> dict[str, int]:
     """Row count of each raw table as it stands."""
-    return _counts(store, RAW_TABLES)
+    return _counts(db, RAW_TABLES)
 
 
-def ingest_raw_files(store: TableStore, lines: DataFrame, files: DataFrame) -> dict[str, int]:
-    """Replace the three raw tables of ``store`` by the rows of a delivery, all
+def ingest_raw_files(db: Database, lines: DataFrame, files: DataFrame) -> dict[str, int]:
+    """Replace the three raw tables of ``db`` by the rows of a delivery, all
     or nothing.  Raises :class:`BadLandingFiles` (and changes nothing) unless
     every file is loadable.  Returns the row count of each raw table."""
     checks = landing.check_landing_files(lines, files).cache()
@@ -73,15 +72,15 @@ def ingest_raw_files(store: TableStore, lines: DataFrame, files: DataFrame) -> d
         bad = _bad_files(checks)
         if bad:
             raise BadLandingFiles(bad)
-        store.replace(parsed_tables(lines, files, checks, load_time()), run_id=new_run_id())
+        db.add_load(new_run_id(), parsed_tables(lines, files, checks, load_time()), replaces=True)
     finally:
         checks.unpersist()
-    return _counts(store, RAW_TABLES)
+    return _counts(db, RAW_TABLES)
 
 
-def append_raw_batch(store: TableStore, lines: DataFrame, files: DataFrame) -> dict[str, int]:
+def append_raw_batch(db: Database, lines: DataFrame, files: DataFrame) -> dict[str, int]:
     """Append the rows of a delivery's loadable files to the raw tables of
-    ``store`` and set the other files aside whole, with their problem, in the
+    ``db`` and set the other files aside whole, with their problem, in the
     quarantine tables.  Returns the row count of each raw table after the run
     and the number of files quarantined by this run."""
     checks = landing.check_landing_files(lines, files).cache()
@@ -92,19 +91,13 @@ def append_raw_batch(store: TableStore, lines: DataFrame, files: DataFrame) -> d
         if n_bad:
             tables["quarantined_csv_lines"] = lines.join(bad, "file_name")
             tables["quarantined_claim_json"] = files.join(bad, "file_name")
-        store.append(tables, run_id=new_run_id())
+        db.add_load(new_run_id(), tables)
     finally:
         checks.unpersist()
-    counts = _counts(store, RAW_TABLES)
+    counts = _counts(db, RAW_TABLES)
     counts["quarantined_files"] = n_bad
     return counts
 
 
-def seed_raw_tables(store: TableStore, paths: dict[str, str]) -> None:
-    """Make existing raw table files the current raw tables of ``store``
-    (recorded by path; nothing is copied)."""
-    store.commit(paths, new_run_id())
-
-
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(sorted(counts.items()), "table_name string, n bigint")

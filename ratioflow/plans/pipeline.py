@@ -2,9 +2,9 @@
 
 Staging tables are written first and the marts are built from the written
 staging tables, which cuts the lineage and lets every mart read the staged
-rows once instead of recomputing the joins.  All eight tables are committed
-together, so a rerun, or a run restarted after a stop, leaves the same tables
-and an interrupted run leaves the previous ones.
+rows once instead of recomputing the joins.  Tables are published when all are
+written, so a rerun, or a run restarted after a stop, leaves the same tables and
+an interrupted run leaves the previous ones.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ratioflow.operators import marts, staging
-from ratioflow.plans.store import TableStore, new_run_id
+from ratioflow.plans.database import Database
 from ratioflow.schemas import MONEY_SUM
 from ratioflow.sources.files import read_delivery
 
@@ -21,43 +21,34 @@ MART_TABLES = ["mart_policy_performance", "mart_monthly_trends"]
 RAW_TABLES = ["raw_policies", "raw_premium_payments", "raw_claims"]
 
 
-def write_staging(store: TableStore, raw_policies: DataFrame, raw_payments: DataFrame, raw_claims: DataFrame,
-                  run_id: str) -> dict[str, str]:
-    """Write the three staging tables as uncommitted versions.  Claims are
-    staged against the *written* staged policies."""
-    spark = store.spark
-    pol_path = store.write_version(staging.stage_policies(raw_policies), "stg_policies", run_id)
-    pay_path = store.write_version(staging.stage_payments(raw_payments), "stg_premium_payments", run_id)
-    stg_pol = spark.read.parquet(pol_path)
-    clm_path = store.write_version(staging.stage_claims(raw_claims, stg_pol), "stg_claims", run_id)
-    return {"stg_policies": pol_path, "stg_premium_payments": pay_path, "stg_claims": clm_path}
+def write_staging(db: Database, raw_policies: DataFrame, raw_payments: DataFrame, raw_claims: DataFrame) -> dict[str, str]:
+    """Build the three staging tables without publishing them; table -> version.
 
+    Policies are bucketed by policy_id, so neither claims nor the mart shuffle
+    them again.  Payments aren't: a policy with many would fill one bucket.
+    Claims are staged against the *written* staged policies."""
+    policies = db.build("stg_policies", staging.stage_policies(raw_policies), bucket_by="policy_id")
+    return {"stg_policies": policies,
+            "stg_premium_payments": db.build("stg_premium_payments", staging.stage_payments(raw_payments)),
+            "stg_claims": db.build("stg_claims", staging.stage_claims(raw_claims, db.read(policies)))}
 
-def write_marts(store: TableStore, staged_paths: dict[str, str], run_id: str) -> dict[str, str]:
-    spark = store.spark
-    pol = spark.read.parquet(staged_paths["stg_policies"])
-    pay = spark.read.parquet(staged_paths["stg_premium_payments"])
-    clm = spark.read.parquet(staged_paths["stg_claims"])
-    return {
-        "mart_policy_performance": store.write_version(marts.policy_performance(pol, pay, clm),
-                                                       "mart_policy_performance", run_id),
-        "mart_monthly_trends": store.write_version(marts.monthly_trends(pay, clm), "mart_monthly_trends", run_id),
-    }
 
+def write_marts(db: Database, staged: dict[str, str]) -> dict[str, str]:
+    pol, pay, clm = (db.read(staged[name]) for name in STAGING_TABLES)
+    return {"mart_policy_performance": db.build("mart_policy_performance", marts.policy_performance(pol, pay, clm)),
+            "mart_monthly_trends": db.build("mart_monthly_trends", marts.monthly_trends(pay, clm))}
 
-def full_refresh(store: TableStore, raw: dict[str, DataFrame], run_id: str | None = None) -> DataFrame:
+
+def full_refresh(db: Database, raw: dict[str, DataFrame]) -> DataFrame:
     """Rebuild staging and marts from ``raw`` (raw_policies, raw_premium_payments,
-    raw_claims) into ``store``, and return the row count of every layer.
+    raw_claims) into ``db``, and return the row count of every layer.
 
-    The five derived tables are committed together after all are written;
-    the raw tables are inputs and are only counted."""
-    run_id = run_id or new_run_id()
-    versions = write_staging(store, *(raw[n] for n in RAW_TABLES), run_id=run_id)
-    versions.update(write_marts(store, versions, run_id))
-    store.commit(versions, run_id)
-    tables = {name: store.spark.read.parquet(path) for name, path in versions.items()}
-    tables.update({name: raw[name] for name in RAW_TABLES})
-    return layer_counts(tables)
+    The five derived tables are published after all are written; the raw tables
+    are inputs and are only counted."""
+    versions = write_staging(db, *(raw[n] for n in RAW_TABLES))
+    versions |= write_marts(db, versions)
+    db.publish(versions)
+    return layer_counts({name: db.read(version) for name, version in versions.items()} | {n: raw[n] for n in RAW_TABLES})
 
 
 def layer_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -71,25 +62,25 @@ def layer_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out.orderBy("table_name")
 
 
-def run_pipeline(store: TableStore, lines: DataFrame, files: DataFrame) -> DataFrame:
+def run_pipeline(db: Database, lines: DataFrame, files: DataFrame) -> DataFrame:
     """The whole flow from a delivery to the marts: reload the raw tables
     from the landing files (all or nothing), then rebuild staging and marts
     from them; the row count of every layer."""
     from ratioflow.plans import loads
 
-    loads.ingest_raw_files(store, lines, files)
-    return full_refresh(store, {name: store.read(name) for name in RAW_TABLES})
+    loads.ingest_raw_files(db, lines, files)
+    return full_refresh(db, {name: db.read(name) for name in RAW_TABLES})
 
 
-def refresh_from_files(store: TableStore, folder: str) -> DataFrame:
+def refresh_from_files(db: Database, folder: str) -> DataFrame:
     """Replace the raw tables by the CSV and JSON files under ``folder``,
     rebuild staging and marts, and return the policy mart.  If any file can't
     be loaded, every bad one is named and all tables stay as they were."""
-    run_pipeline(store, *read_delivery(store.spark, folder))
-    return store.read("mart_policy_performance")
+    run_pipeline(db, *read_delivery(db.spark, folder))
+    return db.read("mart_policy_performance")
 
 
-def apply_batch(store: TableStore, lines: DataFrame, files: DataFrame) -> DataFrame:
+def apply_batch(db: Database, lines: DataFrame, files: DataFrame) -> DataFrame:
     """Append a delivery to the raw tables, bring staging and marts up to date,
     and return each month whose premiums or claims changed, before and after.
 
@@ -98,12 +89,10 @@ def apply_batch(store: TableStore, lines: DataFrame, files: DataFrame) -> DataFr
     from ratioflow.plans import loads
     from ratioflow.plans.staged import Staged
 
-    raw = store.read_all(RAW_TABLES)
-    earlier = Staged(*(raw[name] for name in RAW_TABLES)).monthly_mart
-    before = store.spark.read.parquet(store.replace({"mart_monthly_trends": earlier})["mart_monthly_trends"])
-    loads.append_raw_batch(store, lines, files)
-    full_refresh(store, store.read_all(RAW_TABLES))
-    after = store.read("mart_monthly_trends")
+    before = db.replace("mart_monthly_trends", Staged(*(db.read(name) for name in RAW_TABLES)).monthly_mart)
+    loads.append_raw_batch(db, lines, files)
+    full_refresh(db, {name: db.read(name) for name in RAW_TABLES})
+    after = db.read("mart_monthly_trends")
     figures = ["premiums", "claims", "loss_ratio"]
     was = before.select(F.col("month").alias("month_before"), *(F.col(c).alias(f"{c}_before") for c in figures))
     now = after.select("month", *(F.col(c).alias(f"{c}_after") for c in figures))
@@ -115,8 +104,8 @@ def apply_batch(store: TableStore, lines: DataFrame, files: DataFrame) -> DataFr
             .select("month", *(f"{c}_{when}" for c in figures for when in ("before", "after"))))
 
 
-def table_row_counts(store: TableStore, pattern: str = "raw_*") -> DataFrame:
-    """Row-count audit of the store's tables whose names match ``pattern``."""
+def table_row_counts(db: Database, pattern: str = "raw_*") -> DataFrame:
+    """Row-count audit of the database's tables whose names match ``pattern``."""
     from ratioflow.operators.reports import row_counts
 
-    return row_counts({name: store.read(name) for name in store.tables(pattern)})
+    return row_counts({name: db.read(name) for name in db.tables(pattern)})

@@ -7,17 +7,16 @@ row:
 
 * staged payments and claims are stateless row labels written with the
   Parquet file sink, whose commit log makes the output exactly once;
-* the monthly mart, the issue counts and the per-policy totals are streaming
-  aggregates whose state (one row per month, issue or policy) lives in the
-  checkpoint's state store, so a late row updates its own key however late
-  it comes and no watermark drops it.  Months and issues are few, so those
-  two run in ``complete`` mode and replace their mart table after every
-  micro-batch; policies are many, so that one runs in ``update`` mode and
-  commits only the keys a batch changed, under the batch id (a replayed
-  batch supersedes its earlier attempt; the current table is the latest row
-  of every key);
+* the monthly mart and the issue counts are streaming aggregates whose state
+  (one row per month or issue) lives in the checkpoint's state store, so a late
+  row updates its own key however late it comes and no watermark drops it.  Keys
+  are few, so the whole table is replaced after every micro-batch;
+* policies are many, so the policy mart keeps no state: each micro-batch is
+  summed per policy as a batch job, where adaptive execution applies, and added
+  as a load of its own, which a replayed batch replaces; the mart table is then
+  written anew from the sums;
 * landing files are validated and loaded one micro-batch at a time, each
-  batch stamped with its own load time and committed under its batch id.
+  batch stamped with its own load time and added under its batch id.
 """
 
 from __future__ import annotations
@@ -29,16 +28,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ratioflow.functions import loss_ratio, month_start, zero_if_null
-from ratioflow.operators import staging
+from ratioflow.functions import loss_ratio, month_start
+from ratioflow.operators import marts, staging
 from ratioflow.operators.quality import clean, flagged
 from ratioflow.plans import loads
-from ratioflow.plans.store import TableStore
+from ratioflow.plans.database import Database
 from ratioflow.schemas import MONEY, MONEY_SUM
 from ratioflow.sources import landing
 
-BATCH = "_batch_id"
-
 LANDING_ARRIVAL = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
@@ -60,13 +57,14 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def fixed_policy_lookup(store: TableStore, raw_policies: DataFrame) -> DataFrame:
-    """Stage the policies once, write them to ``store`` and return the written
+def fixed_policy_lookup(db: Database, raw_policies: DataFrame) -> DataFrame:
+    """Stage the policies once, write them to ``db`` and return the written
     table.  The static side of a stream-static join is evaluated again in
     every micro-batch; joining against a written table makes that a scan
     instead of a fresh de-duplication of all policies per batch."""
-    path = store.replace({"stg_policies": staging.stage_policies(raw_policies)})["stg_policies"]
-    return raw_policies.sparkSession.read.parquet(path)
+    version = db.build("stg_policies", staging.stage_policies(raw_policies), bucket_by="policy_id")
+    db.publish({"stg_policies": version})
+    return db.read(version)
 
 
 # Stateless staging --------------------------------------------------------------------
@@ -109,8 +107,9 @@ def issue_updates(payments: DataFrame, claims: DataFrame, stg_policies: DataFram
     return prem.unionByName(clm).groupBy("dataset", "dq_issue").agg(F.count(F.lit(1)).alias("n"))
 
 
-def policy_updates(payments: DataFrame, claims: DataFrame, stg_policies: DataFrame) -> DataFrame:
-    """Running clean premiums, claims and their counts per policy_id."""
+def policy_flows(payments: DataFrame, claims: DataFrame, stg_policies: DataFrame) -> DataFrame:
+    """Clean payments and clean claims of both streams as (policy_id, premium,
+    is_payment, claim, is_claim) rows."""
     zero = F.lit(0).cast(MONEY)
     prem = clean(staging.stage_payments(payments)).select(
         "policy_id", F.col("amount").alias("premium"), F.lit(1).alias("is_payment"),
@@ -118,9 +117,7 @@ def policy_updates(payments: DataFrame, claims: DataFrame, stg_policies: DataFra
     clm = clean(staging.stage_claims(claims, stg_policies)).select(
         "policy_id", zero.alias("premium"), F.lit(0).alias("is_payment"),
         F.col("paid_amount").alias("claim"), F.lit(1).alias("is_claim"))
-    return (prem.unionByName(clm).groupBy("policy_id")
-            .agg(F.sum("premium").alias("total_premiums"), F.sum("is_payment").cast("bigint").alias("n_payments"),
-                 F.sum("claim").alias("total_claims"), F.sum("is_claim").cast("bigint").alias("n_claims")))
+    return prem.unionByName(clm)
 
 
 def _batch_run(checkpoint: str, batch_id: int) -> str:
@@ -128,16 +125,22 @@ def _batch_run(checkpoint: str, batch_id: int) -> str:
     return f"{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}-{batch_id:012d}"
 
 
-def start_upserts(updates: DataFrame, store: TableStore, table: str, checkpoint: str,
-                  available_now: bool = False) -> StreamingQuery:
-    """Run a streaming aggregate in update mode and commit the keys each
-    micro-batch changed to ``table`` in ``store``, under the batch id."""
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        store.append({table: batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))},
-                     run_id=_batch_run(checkpoint, batch_id))
+def start_policy_mart(flows: DataFrame, stg_policies: DataFrame, db: Database, checkpoint: str,
+                      available_now: bool = False) -> StreamingQuery:
+    """Keep the table mart_policy_performance in ``db`` current: after every
+    micro-batch it holds each staged policy row with the totals of all rows
+    that have arrived."""
+    figures = {"total_premiums": "premium", "n_payments": "is_payment", "total_claims": "claim", "n_claims": "is_claim"}
 
-    w = updates.writeStream.outputMode("update").foreachBatch(commit).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now).start()
+    def update(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("policy_id").agg(*(F.sum(source).alias(name) for name, source in figures.items()))
+        db.add_load(_batch_run(checkpoint, batch_id), {"policy_flows": sums})
+        totals = db.read("policy_flows").groupBy("policy_id").agg(*(F.sum(name).alias(name) for name in figures))
+        db.replace("mart_policy_performance", marts.with_policy_totals(
+            stg_policies, totals.select("policy_id", "total_premiums", "n_payments"),
+            totals.select("policy_id", "total_claims", "n_claims")))
+
+    return _trigger(flows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint), available_now).start()
 
 
 def monthly_mart_columns(totals: DataFrame) -> DataFrame:
@@ -151,63 +154,38 @@ def issue_summary_columns(counts: DataFrame) -> DataFrame:
     return counts.select("dataset", "dq_issue", "n")
 
 
-def start_snapshots(totals: DataFrame, store: TableStore, table: str, checkpoint: str,
+def start_snapshots(totals: DataFrame, db: Database, table: str, checkpoint: str,
                     shape: Callable[[DataFrame], DataFrame] = lambda df: df,
                     available_now: bool = False) -> StreamingQuery:
     """Run a streaming aggregate whose keys are few and bounded (calendar
     months, issue names) in complete mode, and replace ``table`` in
-    ``store`` with the whole current result after every micro-batch, so the
+    ``db`` with the whole current result after every micro-batch, so the
     table is always the current mart.  A replayed batch commits the same
     rows again."""
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store.replace({table: shape(batch)}, run_id=_batch_run(checkpoint, batch_id))
+        db.replace(table, shape(batch))
 
     w = totals.writeStream.outputMode("complete").foreachBatch(commit).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now).start()
 
 
-def latest_rows(store: TableStore, table: str, keys: list[str]) -> DataFrame:
-    """The current value of every key: its row from the latest batch.  A
-    partial aggregate per key, so a key updated in every batch costs one row
-    per task in the shuffle."""
-    df = store.read(table)
-    values = [c for c in df.columns if c not in keys and c != BATCH]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
-
+def monthly_mart_view(db: Database, table: str = "mart_monthly_trends") -> DataFrame:
+    """The monthly mart as of the last batch, by month (NULL last)."""
+    return db.read(table).orderBy(F.asc_nulls_last("month"))
 
-def monthly_mart_view(store: TableStore, table: str = "mart_monthly_trends") -> DataFrame:
-    """The monthly mart as of the last committed batch, by month (NULL last)."""
-    return store.read(table).orderBy(F.asc_nulls_last("month"))
 
-
-def dq_summary_view(store: TableStore, table: str = "dq_summary") -> DataFrame:
-    """The issue counts as of the last committed batch, in report order."""
-    return store.read(table).orderBy(F.asc("dataset"), F.desc("n"), F.asc("dq_issue"))
-
-
-def policy_mart_view(store: TableStore, stg_policies: DataFrame, table: str = "policy_totals") -> DataFrame:
-    """The policy mart as of the last committed batch: every staged policy
-    row with the current totals of its policy_id (0 when none yet)."""
-    cur = latest_rows(store, table, ["policy_id"]) if store.exists(table) else None
-    pol = stg_policies.select("policy_id", "issue_date", "state", "product", "face_amount", "annual_premium", "status")
-    joined = pol.join(cur, "policy_id", "left") if cur is not None else pol.select(
-        "*", *[F.lit(None).alias(c) for c in ["total_premiums", "n_payments", "total_claims", "n_claims"]])
-    prem = zero_if_null(F.col("total_premiums")).cast(MONEY_SUM)
-    clm = zero_if_null(F.col("total_claims")).cast(MONEY_SUM)
-    return joined.select("policy_id", "issue_date", "state", "product", "face_amount", "annual_premium", "status",
-                         prem.alias("total_premiums"), zero_if_null(F.col("n_payments")).cast("bigint").alias("n_payments"),
-                         clm.alias("total_claims"), zero_if_null(F.col("n_claims")).cast("bigint").alias("n_claims"),
-                         loss_ratio(clm, prem).alias("loss_ratio"))
+def dq_summary_view(db: Database, table: str = "dq_summary") -> DataFrame:
+    """The issue counts as of the last batch, in report order."""
+    return db.read(table).orderBy(F.asc("dataset"), F.desc("n"), F.asc("dq_issue"))
 
 
 # Landing loads -------------------------------------------------------------------------------
 
-def load_landing_batch(store: TableStore, checkpoint: str, clock: Callable[[], dt.datetime] = loads.load_time):
+def load_landing_batch(db: Database, checkpoint: str, clock: Callable[[], dt.datetime] = loads.load_time):
     """A foreachBatch function: validate the files of one micro-batch of
     arrivals (each file arrives whole, in one Parquet file), append the rows of
     loadable files to the raw tables stamped with the batch's load time, and
-    set the other files aside with their problem, all in one commit.  The
+    set the other files aside with their problem, all in one load.  The
     stream's ``checkpoint`` folder tells its batches from another stream's."""
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -221,32 +199,19 @@ def load_landing_batch(store: TableStore, checkpoint: str, clock: Callable[[], d
                 tables["quarantined_files"] = bad
                 tables["quarantined_csv_lines"] = lines.join(bad.select("file_name", "problem"), "file_name")
                 tables["quarantined_claim_json"] = files.join(bad.select("file_name", "problem"), "file_name")
-            store.append(tables, run_id=_batch_run(checkpoint, batch_id))
+            db.add_load(_batch_run(checkpoint, batch_id), tables)
         finally:
             checks.unpersist()
             batch.unpersist()
     return run
 
 
-def start_landing_loads(arrivals: DataFrame, store: TableStore, checkpoint: str,
+def start_landing_loads(arrivals: DataFrame, db: Database, checkpoint: str,
                         available_now: bool = False) -> StreamingQuery:
-    w = arrivals.writeStream.foreachBatch(load_landing_batch(store, checkpoint)).option("checkpointLocation", checkpoint)
+    w = arrivals.writeStream.foreachBatch(load_landing_batch(db, checkpoint)).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now).start()
 
 
-def landing_counts(store: TableStore) -> dict[str, int]:
-    """Rows loaded per raw table and files set aside, as of the last commit."""
-    names = [*loads.RAW_TABLES, "quarantined_files"]
-    tables = store.read_all(names)
-    return {n: (tables[n].count() if n in tables else 0) for n in names}
-
-
-def compact(store: TableStore, table: str, keys: list[str]) -> None:
-    """Replace an upsert table's batch history by its latest row per key
-    (keeping each row's batch id), so reads stop growing with the number of
-    batches.  Safe to run while the stream is stopped; later batches append
-    after the compacted version."""
-    df = store.read(table)
-    values = [c for c in df.columns if c not in keys]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    store.replace({table: latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])})
+def landing_counts(db: Database) -> dict[str, int]:
+    """Rows loaded per raw table and files set aside, as of the last batch."""
+    return {n: db.read(n).count() if db.exists(n) else 0 for n in [*loads.RAW_TABLES, "quarantined_files"]}

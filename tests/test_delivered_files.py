@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from ratioflow.plans import loads
-from ratioflow.plans.store import TableStore
+from ratioflow.plans.database import Database
 from ratioflow.schemas import RAW_PREMIUM_PAYMENTS
 from ratioflow.sources import files, landing
 from ratioflow.streaming.jobs import load_landing_batch
@@ -56,17 +56,17 @@ def test_a_refused_load_names_every_bad_file(spark):
     lines = csv(spark, **{f"policies_{i}": [(1, "colour")] for i in range(30)})
     none = spark.createDataFrame([], "file_name string, body string")
     with pytest.raises(loads.BadLandingFiles) as refused:
-        loads.ingest_raw_files(TableStore.fresh(spark, "t"), lines, none)
+        loads.ingest_raw_files(Database.fresh(spark, "t"), lines, none)
     assert all(f"policies_{i} " in str(refused.value) for i in range(30))
 
 
-def test_two_streams_keep_their_rows_in_one_store(spark):
-    store = TableStore.fresh(spark, "t")
+def test_two_streams_keep_their_rows_in_one_database(spark):
+    db = Database.fresh(spark, "t")
     for stream, policy in (("a", "P1"), ("b", "P2"), ("b", "P2")):  # the last is a replayed batch
         lines = csv(spark, **{f"policies_{stream}": [(1, "policy_id"), (2, policy)]})
         arrivals = lines.selectExpr("*", "cast(null as string) as body")
-        load_landing_batch(store, f"/checkpoints/{stream}")(arrivals, 0)
-    assert sorted(r.policy_id for r in store.read("raw_policies").collect()) == ["P1", "P2"]
+        load_landing_batch(db, f"/checkpoints/{stream}")(arrivals, 0)
+    assert sorted(r.policy_id for r in db.read("raw_policies").collect()) == ["P1", "P2"]
 
 
 def test_csv_files_bind_by_name_and_raise_on_bad_values(spark, tmp_path):

@@ -27,12 +27,12 @@ def test_landing_jobs_match_sql_with_bad_files(spark, name):
 
 def test_landing_stream_counts_match_sql(spark):
     from ratioflow.plans import loads
-    from ratioflow.plans.store import TableStore
+    from ratioflow.plans.database import Database
 
     base = data_dir("sf0.1")
     lines = spark.read.parquet(f"{base}/landing_csv_lines.parquet")
     files = spark.read.parquet(f"{base}/landing_claim_json.parquet")
-    got = loads.counts_frame(spark, loads.append_raw_batch(TableStore.fresh(spark, "empty"), lines, files))
+    got = loads.counts_frame(spark, loads.append_raw_batch(Database.fresh(spark, "empty"), lines, files))
     cols, rows = duck(base, reference_sql()["stream_ingest_landing"])
     assert_same_rows(got, cols, rows, ordered=True)
 

@@ -7,52 +7,52 @@ from pyspark.sql import functions as F
 
 from ratioflow.functions import NA_TOKENS
 from ratioflow.plans import jobs, loads
-from ratioflow.plans.store import TableStore
+from ratioflow.plans.database import Database
 from tests.conftest import data_dir
 from tests.test_landing import CSV_FILES, JSON_FILES, json_df, lines_df
 
 
-def _store(spark, base):
-    store = TableStore.fresh(spark, "test")
-    loads.seed_raw_tables(store, {n: f"{base}/{n}.parquet" for n in loads.RAW_TABLES})
-    return store
+def _tables(spark, base):
+    db = Database.fresh(spark, "test")
+    db.adopt({n: f"{base}/{n}.parquet" for n in loads.RAW_TABLES})
+    return db
 
 
 def test_ingest_replaces_all_tables_and_is_repeatable(spark):
     base = data_dir("sf0.01")
     lines = spark.read.parquet(f"{base}/landing_csv_lines.parquet")
     files = spark.read.parquet(f"{base}/landing_claim_json.parquet")
-    store = _store(spark, base)
-    first = loads.ingest_raw_files(store, lines, files)
-    second = loads.ingest_raw_files(store, lines, files)
+    db = _tables(spark, base)
+    first = loads.ingest_raw_files(db, lines, files)
+    second = loads.ingest_raw_files(db, lines, files)
     assert first == second
     assert first["raw_policies"] == jobs.read_policies_csv(spark, base).count()
-    stamps = store.read("raw_premium_payments").select("ingested_at").distinct().count()
+    stamps = db.read("raw_premium_payments").select("ingested_at").distinct().count()
     assert stamps == 1
 
 
 def test_ingest_with_a_bad_file_changes_nothing(spark):
     base = data_dir("sf0.001")
-    store = _store(spark, base)
-    before = {n: store.read(n).count() for n in loads.RAW_TABLES}
+    db = _tables(spark, base)
+    before = {n: db.read(n).count() for n in loads.RAW_TABLES}
     with pytest.raises(loads.BadLandingFiles) as err:
-        loads.ingest_raw_files(store, lines_df(spark, CSV_FILES), json_df(spark, JSON_FILES))
+        loads.ingest_raw_files(db, lines_df(spark, CSV_FILES), json_df(spark, JSON_FILES))
     assert "policies_unknown.csv" in str(err.value)
-    assert {n: store.read(n).count() for n in loads.RAW_TABLES} == before
+    assert {n: db.read(n).count() for n in loads.RAW_TABLES} == before
 
 
 def test_append_twice_adds_twice_and_quarantines(spark):
     base = data_dir("sf0.001")
-    store = _store(spark, base)
-    before = {n: store.read(n).count() for n in loads.RAW_TABLES}
+    db = _tables(spark, base)
+    before = {n: db.read(n).count() for n in loads.RAW_TABLES}
     lines, files = lines_df(spark, CSV_FILES), json_df(spark, JSON_FILES)
-    one = loads.append_raw_batch(store, lines, files)
-    two = loads.append_raw_batch(store, lines, files)
+    one = loads.append_raw_batch(db, lines, files)
+    two = loads.append_raw_batch(db, lines, files)
     assert one["raw_policies"] - before["raw_policies"] == 4
     assert one["raw_claims"] - before["raw_claims"] == 2
     assert two["raw_policies"] - one["raw_policies"] == 4
     assert one["quarantined_files"] == two["quarantined_files"] == 9
-    assert store.read("quarantined_claim_json").select("file_name").distinct().count() == 5
+    assert db.read("quarantined_claim_json").select("file_name").distinct().count() == 5
 
 
 def _nulled(v):

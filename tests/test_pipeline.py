@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratioflow.plans import loads, pipeline
-from ratioflow.plans.store import TableStore
+from ratioflow.plans.database import Database
 from ratioflow.schemas import RAW_CLAIMS, RAW_POLICIES, RAW_PREMIUM_PAYMENTS
 from ratioflow.sources import files, landing
 from ratioflow.synth import delivery
@@ -22,18 +22,18 @@ def test_delivery_files_to_marts(spark, tmp_path):
                                                      "claims": f"{out}/claims"})
     checks = landing.check_landing_files(lines, bodies).collect()
     assert checks and all(r.ok for r in checks)
-    store = TableStore(spark, str(tmp_path / "store"))
-    layers = {r.table_name: r.n for r in pipeline.run_pipeline(store, lines, bodies).collect()}
+    db = Database.fresh(spark, "db")
+    layers = {r.table_name: r.n for r in pipeline.run_pipeline(db, lines, bodies).collect()}
     assert layers["raw_policies"] == counts["policies"] == 300
     assert layers["raw_premium_payments"] == counts["premium_payments"]
     assert layers["raw_claims"] == counts["claims"] == 30
     assert layers["stg_policies"] == layers["mart_policy_performance"] == 300
     assert layers["stg_premium_payments"] == layers["raw_premium_payments"]
-    audit = {r.table_name: r.n for r in pipeline.table_row_counts(store, "raw_*").collect()}
+    audit = {r.table_name: r.n for r in pipeline.table_row_counts(db, "raw_*").collect()}
     assert audit == {k: v for k, v in layers.items() if k.startswith("raw_")}
-    issues = {r.dq_issue for r in store.read("stg_premium_payments").where(F.col("dq_issue").isNotNull()).collect()}
+    issues = {r.dq_issue for r in db.read("stg_premium_payments").where(F.col("dq_issue").isNotNull()).collect()}
     assert issues <= {"missing_amount", "negative_amount"}
-    again = {r.table_name: r.n for r in pipeline.run_pipeline(store, lines, bodies).collect()}
+    again = {r.table_name: r.n for r in pipeline.run_pipeline(db, lines, bodies).collect()}
     assert again == layers
 
 
@@ -44,20 +44,19 @@ def test_refresh_after_a_stop_gives_the_same_tables(spark, tmp_path):
     from tests.conftest import data_dir
 
     raw = read_raw(spark, data_dir("odd"))
-    clean_store = TableStore(spark, str(tmp_path / "clean"))
-    pipeline.full_refresh(clean_store, raw)
-
-    store = TableStore(spark, str(tmp_path / "stopped"))
-    pipeline.full_refresh(store, raw)
-    # A later run that wrote its staging tables and stopped before committing.
-    pipeline.write_staging(store, raw["raw_policies"], raw["raw_premium_payments"].where("amount > 100"),
-                           raw["raw_claims"], run_id="stopped-run")
+    clean_db = Database.fresh(spark, "clean")
+    pipeline.full_refresh(clean_db, raw)
+
+    db = Database.fresh(spark, "stopped")
+    pipeline.full_refresh(db, raw)
+    # A later run that wrote its staging tables and stopped before publishing them.
+    pipeline.write_staging(db, raw["raw_policies"], raw["raw_premium_payments"].where("amount > 100"), raw["raw_claims"])
     names = pipeline.STAGING_TABLES + pipeline.MART_TABLES
     for n in names:
-        assert Counter(map(tuple, store.read(n).collect())) == Counter(map(tuple, clean_store.read(n).collect()))
-    pipeline.full_refresh(store, raw)  # the rerun
+        assert Counter(map(tuple, db.read(n).collect())) == Counter(map(tuple, clean_db.read(n).collect()))
+    pipeline.full_refresh(db, raw)  # the rerun
     for n in names:
-        assert Counter(map(tuple, store.read(n).collect())) == Counter(map(tuple, clean_store.read(n).collect()))
+        assert Counter(map(tuple, db.read(n).collect())) == Counter(map(tuple, clean_db.read(n).collect()))
 
 
 def test_reading_files_with_crlf_and_named_kinds(spark, tmp_path):
@@ -87,33 +86,35 @@ def test_refresh_from_a_folder_of_files(spark, tmp_path):
     (folder / "premium_payments_1.csv").write_text("policy_id,payment_date,amount\nP1,2020-02-01,100\n")
     (folder / "claims_1.json").write_text(
         '[{"claim_id": "C1", "policy_id": "P1", "loss_date": "2020-03-01", "paid_amount": 25}]')
-    store = TableStore(spark, str(tmp_path / "store"))
-    mart = [(r.policy_id, r.state, float(r.loss_ratio)) for r in pipeline.refresh_from_files(store, str(folder)).collect()]
+    db = Database.fresh(spark, "db")
+    mart = [(r.policy_id, r.state, float(r.loss_ratio)) for r in pipeline.refresh_from_files(db, str(folder)).collect()]
     assert mart == [("P1", "CA", 0.25)]
     (folder / "notes.csv").write_text("a\n1\n")
     (folder / "claims_2.json").write_text("{}")
-    before = store.current()
+    names = [*pipeline.RAW_TABLES, *pipeline.STAGING_TABLES, *pipeline.MART_TABLES]
+    rows = lambda: {name: sorted(map(str, db.read(name).collect())) for name in names}
+    before = rows()
     with pytest.raises(loads.BadLandingFiles) as refused:
-        pipeline.refresh_from_files(store, str(folder))
+        pipeline.refresh_from_files(db, str(folder))
     assert sorted(name.split("/")[-1] for name, _ in refused.value.bad) == ["claims_2.json", "notes.csv"]
-    assert store.current() == before
+    assert rows() == before
 
 
 def test_months_changed_by_a_batch(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "store"))
+    db = Database.fresh(spark, "db")
     at = dt.datetime(2020, 6, 1)
     day = dt.date(2020, 3, 5)
     rows = {"raw_policies": [("P1", dt.date(2020, 1, 1), "CA", "Term", None, None, None, "Inforce", at)],
             "raw_premium_payments": [("P1", day, Decimal(10), "ACH", at), ("P1", None, Decimal(10), "ACH", at)],
             "raw_claims": [("C1", "P2", day, day, Decimal(7), "Other", at)]}
     schemas = {"raw_policies": RAW_POLICIES, "raw_premium_payments": RAW_PREMIUM_PAYMENTS, "raw_claims": RAW_CLAIMS}
-    store.replace({name: spark.createDataFrame(rows[name], schemas[name]) for name in rows})
+    db.add_load("first", {name: spark.createDataFrame(rows[name], schemas[name]) for name in rows})
     # The batch brings a payment in a new month, and the policy of the earlier claim.
     lines = spark.createDataFrame(
         [("policies_1.csv", 1, "policy_id,issue_date"), ("policies_1.csv", 2, "P2,2020-01-01"),
          ("premium_payments_1.csv", 1, "policy_id,payment_date,amount"), ("premium_payments_1.csv", 2, "P1,2020-04-01,5")],
         "file_name string, line_no int, line string")
     bodies = spark.createDataFrame([("claims_1.json", "no array")], "file_name string, body string")
-    changed = {r.month: tuple(r)[1:] for r in pipeline.apply_batch(store, lines, bodies).collect()}
+    changed = {r.month: tuple(r)[1:] for r in pipeline.apply_batch(db, lines, bodies).collect()}
     assert changed == {dt.date(2020, 3, 1): (10, 10, 0, 7, 0, Decimal("0.7")), dt.date(2020, 4, 1): (0, 5, 0, 0, None, 0)}
-    assert store.read("quarantined_claim_json").count() == 1
+    assert db.read("quarantined_claim_json").count() == 1

@@ -7,7 +7,7 @@ from collections import Counter
 from decimal import Decimal as D
 
 from ratioflow.operators import marts, reports, staging
-from ratioflow.plans.store import TableStore
+from ratioflow.plans.database import Database
 from ratioflow.schemas import RAW_CLAIMS, RAW_POLICIES, RAW_PREMIUM_PAYMENTS
 from ratioflow.streaming import jobs as sj
 
@@ -48,7 +48,7 @@ def test_stage_and_aggregate_streams_restart_exactly(spark, tmp_path):
     pol, pay, clm = _data(spark)
     stg_pol = staging.stage_policies(pol)
     pay_dir, clm_dir = str(tmp_path / "pay"), str(tmp_path / "clm")
-    store = TableStore(spark, str(tmp_path / "store"))
+    db = Database.fresh(spark, "db")
 
     def run_all():
         p = sj.read_stream(spark, pay_dir, RAW_PREMIUM_PAYMENTS)
@@ -56,12 +56,11 @@ def test_stage_and_aggregate_streams_restart_exactly(spark, tmp_path):
         queries = [
             sj.start_stage_payments(p, str(tmp_path / "stg_pay"), str(tmp_path / "ck1"), available_now=True),
             sj.start_stage_claims(c, stg_pol, str(tmp_path / "stg_clm"), str(tmp_path / "ck2"), available_now=True),
-            sj.start_snapshots(sj.monthly_updates(p, c, stg_pol), store, "mart_monthly_trends", str(tmp_path / "ck3"),
+            sj.start_snapshots(sj.monthly_updates(p, c, stg_pol), db, "mart_monthly_trends", str(tmp_path / "ck3"),
                                sj.monthly_mart_columns, available_now=True),
-            sj.start_snapshots(sj.issue_updates(p, c, stg_pol), store, "dq_summary", str(tmp_path / "ck4"),
+            sj.start_snapshots(sj.issue_updates(p, c, stg_pol), db, "dq_summary", str(tmp_path / "ck4"),
                                sj.issue_summary_columns, available_now=True),
-            sj.start_upserts(sj.policy_updates(p, c, stg_pol), store, "policy_totals", str(tmp_path / "ck5"),
-                             available_now=True),
+            sj.start_policy_mart(sj.policy_flows(p, c, stg_pol), stg_pol, db, str(tmp_path / "ck5"), available_now=True),
         ]
         for q in queries:
             q.awaitTermination()
@@ -70,8 +69,9 @@ def test_stage_and_aggregate_streams_restart_exactly(spark, tmp_path):
         _arrive(spark, pay_dir, pay[i], RAW_PREMIUM_PAYMENTS, i)
         _arrive(spark, clm_dir, clm[i], RAW_CLAIMS, i)
         run_all()
-        if i == 0:
-            sj.compact(store, "policy_totals", ["policy_id"])
+        part_pay = staging.stage_payments(spark.createDataFrame(sum(pay[:i + 1], []), RAW_PREMIUM_PAYMENTS))
+        part_clm = staging.stage_claims(spark.createDataFrame(sum(clm[:i + 1], []), RAW_CLAIMS), stg_pol)
+        assert bag(db.read("mart_policy_performance")) == bag(marts.policy_performance(stg_pol, part_pay, part_clm))
     run_all()  # a restart with nothing new changes nothing
 
     raw_pay = spark.createDataFrame(pay[0] + pay[1], RAW_PREMIUM_PAYMENTS)
@@ -80,9 +80,9 @@ def test_stage_and_aggregate_streams_restart_exactly(spark, tmp_path):
     b_clm = staging.stage_claims(raw_clm, stg_pol)
     assert bag(spark.read.parquet(str(tmp_path / "stg_pay"))) == bag(b_pay)
     assert bag(spark.read.parquet(str(tmp_path / "stg_clm"))) == bag(b_clm)
-    assert bag(sj.monthly_mart_view(store)) == bag(marts.monthly_trends(b_pay, b_clm))
-    assert bag(sj.dq_summary_view(store)) == bag(reports.dq_summary({"claims": b_clm, "premiums": b_pay}))
-    assert bag(sj.policy_mart_view(store, stg_pol)) == bag(marts.policy_performance(stg_pol, b_pay, b_clm))
+    assert bag(sj.monthly_mart_view(db)) == bag(marts.monthly_trends(b_pay, b_clm))
+    assert bag(sj.dq_summary_view(db)) == bag(reports.dq_summary({"claims": b_clm, "premiums": b_pay}))
+    assert bag(db.read("mart_policy_performance")) == bag(marts.policy_performance(stg_pol, b_pay, b_clm))
 
 
 def test_landing_stream_loads_each_file_once(spark, tmp_path):
@@ -92,16 +92,16 @@ def test_landing_stream_loads_each_file_once(spark, tmp_path):
     rows = [(f, i + 1, line, None) for f, body in CSV_FILES.items() for i, line in enumerate(body)]
     rows += [(f, None, None, body) for f, body in JSON_FILES.items()]
     names = sorted({r[0] for r in rows})
-    src, store = str(tmp_path / "in"), TableStore(spark, str(tmp_path / "store"))
+    src, db = str(tmp_path / "in"), Database.fresh(spark, "db")
     for half in (names[: len(names) // 2], names[len(names) // 2:]):
         for n in half:
             part = [r for r in rows if r[0] == n]
             spark.createDataFrame(part, sj.LANDING_ARRIVAL).coalesce(1).write.parquet(
                 os.path.join(src, n.replace("/", "_")))
-        q = sj.start_landing_loads(sj.read_stream(spark, src, sj.LANDING_ARRIVAL, files_per_batch=3), store,
+        q = sj.start_landing_loads(sj.read_stream(spark, src, sj.LANDING_ARRIVAL, files_per_batch=3), db,
                                    str(tmp_path / "ck"), available_now=True)
         q.awaitTermination()
-    got = sj.landing_counts(store)
+    got = sj.landing_counts(db)
     lines = spark.createDataFrame([r[:3] for r in rows if r[3] is None], "file_name string, line_no int, line string")
     files = spark.createDataFrame([(r[0], r[3]) for r in rows if r[3] is not None], "file_name string, body string")
-    assert got == loads.append_raw_batch(TableStore(spark, str(tmp_path / "batch")), lines, files)
+    assert got == loads.append_raw_batch(Database.fresh(spark, "batch"), lines, files)
