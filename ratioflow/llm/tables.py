@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratioflow.plans.store import shared_dir
+from ratioflow.plans.database import shared_dir
 
 #: A table with at most this many rows of a few numbers (some 32 MB) may be sent to every executor.
 BROADCAST_ROWS = 1_000_000
