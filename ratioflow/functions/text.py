@@ -22,10 +22,15 @@ def title_case(col: Column) -> Column:
     """Upper-case the first character of every run of letters and digits and
     lower-case the rest of the run; every other character is kept and ends a
     run.  'paid-up' becomes 'Paid-Up' (unlike ``initcap``, which splits only on
-    white space).  NULL stays NULL and nothing is trimmed."""
-    runs = F.regexp_extract_all(col, F.lit(_RUNS), 0)
-    cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-    return F.array_join(cased, "")
+    white space).  NULL stays NULL and nothing is trimmed.  A letter whose other
+    case is written with two characters stays, so doing this twice changes nothing."""
+    def cased(run: Column) -> Column:
+        first = F.substring(run, 1, 1)
+        upper = F.upper(first)
+        lower = F.replace(F.lower(F.substring(run, 2, 1 << 30)), F.lit("i\u0307"), F.lit("\u0130"))
+        return F.concat(F.when(F.length(upper) == 1, upper).otherwise(first), lower)
+
+    return F.array_join(F.transform(F.regexp_extract_all(col, F.lit(_RUNS), 0), cased), "")
 
 
 def null_if_missing_token(col: Column) -> Column:

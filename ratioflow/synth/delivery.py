@@ -18,7 +18,7 @@ def write_delivery(spark: SparkSession, out_dir: str, n_policies: int, seed: int
     of each as read back.  The same seed and size give the same files'
     rows on any cluster."""
     pol = generate.generate_policies(spark, n_policies, seed, as_of)
-    pay = generate.payment_schedules(pol, seed, as_of).drop("instalment")
+    pay = generate.payment_schedules(pol, seed, as_of).drop("issue_date", "annual_premium", "instalment")
     pay = generate.inject_payment_faults(pay, seed)
     clm = generate.generate_claims(pol, seed, as_of)
     clm = generate.inject_claim_faults(clm, pol, seed)

@@ -85,7 +85,7 @@ def payment_schedules(policies: DataFrame, seed: int, as_of: dt.date) -> DataFra
     m = F.col("instalment")
     jitter = randint(-JITTER_DAYS, JITTER_DAYS, seed, "jitter", *pk, m)
     dated = expanded.select(
-        "policy_id", m.cast("int").alias("instalment"),
+        *keys, m.cast("int").alias("instalment"),
         F.date_add(F.col("issue_date"), (m * INSTALMENT_DAYS + jitter).cast("int")).alias("payment_date"),
         _money(F.col("annual_premium") / 12).alias("amount"),
         choice(PAY_METHODS, seed, "method", *pk, m).alias("payment_method"))

@@ -40,13 +40,14 @@ def test_csv_verdicts(spark):
 
 def test_json_verdicts(spark):
     bodies = {"claims_two": '[{"claim_id":"C1"}] [{"claim_id":"C2"}]', "claims_text": '[{"claim_id":"C1"}] x',
-              "claims_end": '[]} ]', "claims_single": "[{'claim_id':'C1'}]", "claims_nested": '[{"cause":{"a":1}}]',
+              "claims_end": '[]} ]',
+              "claims_more": '[{"claim_id":"C1"}],"more":[{"claim_id":"C2"}]', "claims_single": "[{'claim_id':'C1'}]", "claims_nested": '[{"cause":{"a":1}}]',
               "claims_none": "[]", "policies_x": '[{"claim_id":"C1"}]',
               "claimsX": '[{"claim_id":"C1","paid_amount":1234567890123456.78},{"paid_amount":"12.5"}]'}
     table = spark.createDataFrame(list(bodies.items()), "file_name string, body string")
     assert verdicts(landing.check_json_files(table)) == {
         "claims_two": (None, "bad_json"), "claims_text": (None, "bad_json"), "claims_end": (None, "bad_json"),
-        "claims_single": (None, "bad_json"), "claims_nested": (1, "unparsable_value"), "claims_none": (0, None),
+        "claims_more": (None, "bad_json"), "claims_single": (None, "bad_json"), "claims_nested": (1, "unparsable_value"), "claims_none": (0, None),
         "policies_x": (1, "unknown_column"), "claimsX": (2, None)}
     amounts = [r.paid_amount for r in landing.read_claim_rows(table).orderBy("position").collect()]
     assert amounts == [Decimal("1234567890123456.78"), Decimal("12.50")]
@@ -79,3 +80,31 @@ def test_csv_files_bind_by_name_and_raise_on_bad_values(spark, tmp_path):
     (tmp_path / "claims.json").write_text('[{"claim_id":"C1"},{"claim_id":"C2","loss_date":"+10000-01-01"}]')
     with pytest.raises(ValueError, match="claims.json"):
         files.read_claim_json_files(spark, str(tmp_path / "claims.json")).count()
+
+
+def test_csv_files_with_headers_of_their_own(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text("policy_id,payment_date,payment_method\nP1,2024-01-01,ACH\n")
+    (tmp_path / "b.csv").write_text('payment_method,policy_id\r\n"Card ""x"",\ny",P2\r\nWire,P3\r\n')
+    (tmp_path / "c.csv").write_text("payment_method,policy_id\nCheck,P4\n")
+    rows = files.read_csv(spark, str(tmp_path), RAW_PREMIUM_PAYMENTS).collect()
+    assert {(r.policy_id, r.payment_method) for r in rows} == {
+        ("P1", "ACH"), ("P2", 'Card "x",\ny'), ("P3", "Wire"), ("P4", "Check")}
+
+
+def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("policy_id,amount\n" + "P1,1.25\n" * 400_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500k")
+    try:
+        rows = files.read_csv(spark, str(tmp_path), RAW_PREMIUM_PAYMENTS)
+        assert rows.rdd.getNumPartitions() > 4 and rows.count() == 400_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_blank_last_line_makes_a_file_unreadable(spark, tmp_path):
+    (tmp_path / "policies_good.csv").write_text("policy_id,state\nP1,CA\n")
+    (tmp_path / "policies_blank.csv").write_text("policy_id,state\nP1,CA\n\n")
+    found = landing.check_landing_files(*files.read_delivery(spark, str(tmp_path))).collect()
+    assert {r.file_name.split("/")[-1]: (r.n_rows, r.problem) for r in found} == {
+        "policies_good.csv": (1, None), "policies_blank.csv": (2, "unparsable_value")}
