@@ -194,7 +194,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                *(F.col(c).alias(f"{c}_{s}") for c in [*sizes, "first"])) for s in "ab")
     smallest = F.array_min(F.array_intersect("first_a", "first_b"))
     pairs = (left.join(right, (left.signature == right.signature) & (F.col("component_a") < F.col("component_b"))
-                       & _may_match(percent) & (smallest.isNull() | (left.signature == smallest)))
+                       & _may_match(percent) & F.coalesce(left.signature == smallest, F.lit(True)))
              .select("a", "b").distinct())
     links = links.union(_verified(pairs, docs, words, percent))
 
