@@ -112,7 +112,7 @@ def write_token_lists(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     def encode(batches):
         encoder, ahead = _encoder(tokenizer.value), 0
         end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in small_batches(batches, max_rows=1024):
+        for batch in small_batches(batches, max_bytes=1 << 20, max_rows=1024):
             lists = [ids + end for ids in encoder.encode(batch["text"].cast(pa.binary()).to_pylist())]
             sizes = np.array([len(ids) // 4 for ids in lists], dtype=np.int64)
             borders = np.r_[0, np.cumsum(sizes)]
