@@ -23,16 +23,17 @@ from ratioflow.llm.words import small_batches
 #: whose integers are delta-encoded where no dictionary is used.
 LAYOUT = {"parquet.block.size": str(32 << 20), "parquet.page.size": str(256 << 10),
           "parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "true", "compression": "zstd"}
-_MOST_WORDS = 1_000_000
+#: Encoded words that a worker keeps, at some 300 bytes each.
+KEPT_WORDS = 1_000_000
 
 
 class WordEncoder:
     """Token ids of texts by a tokenizer whose tokens never span white space.
 
     Each distinct word is encoded once and kept, as little-endian 32-bit ids;
-    the store starts anew when it holds a million words."""
+    a full store keeps only words that the texts at hand repeat."""
 
-    def __init__(self, tokenizer: bytes):
+    def __init__(self, tokenizer: bytes, kept_words: int = KEPT_WORDS):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
@@ -43,6 +44,7 @@ class WordEncoder:
             for piece, number in self.tokenizer.get_vocab().items():
                 self.ends[number] = piece.endswith(suffix)
         self.known: dict[bytes, bytes] = {}
+        self.kept_words = kept_words
         # Marks that the tokenizer always parts from the letters before them.
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.marks = "".join(m for m in ".,;:!?()*%&$#" if ids("a" + m) == ids("a") + ids(m))
@@ -51,9 +53,8 @@ class WordEncoder:
         """The ids of each text, given in UTF-8."""
         split = [t.split() if t else [] for t in texts]  # at ASCII white space
         new = list({w for words in split for w in words if w not in self.known})
-        if len(self.known) + len(new) > _MOST_WORDS:
-            self.known.clear()
-            new = list({w for words in split for w in words})
+        if len(self.known) + len(new) > self.kept_words:
+            self.known = {w: self.known[w] for words in split for w in words if w in self.known}
         new = [w.decode() for w in new]
         marked = {w: core for w in new if not w.isalpha() and (core := w.rstrip(self.marks)).isalpha()}
         pieces = {*new, *marked.values(), *(w[len(core):] for w, core in marked.items())} - marked.keys()
@@ -86,31 +87,32 @@ class WordEncoder:
                 self.known[word.encode()] = np.array(found.ids, dtype="<u4").tobytes()
 
 
-_encoders: dict[int, WordEncoder] = {}
+_encoders: dict[tuple[int, int], WordEncoder] = {}
 
 
-def _encoder(tokenizer: bytes) -> WordEncoder:
+def _encoder(tokenizer: bytes, kept_words: int) -> WordEncoder:
     """The worker process's encoder for this tokenizer, kept between its tasks."""
-    key = zlib.crc32(tokenizer)
+    key = zlib.crc32(tokenizer), kept_words
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = WordEncoder(tokenizer)
+        _encoders[key] = WordEncoder(tokenizer, kept_words)
     return _encoders[key]
 
 
 def write_token_lists(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 2,
-                      id_col: str = "doc_id", text_col: str = "text") -> None:
+                      id_col: str = "doc_id", text_col: str = "text", kept_words: int = KEPT_WORDS) -> None:
     """Write doc_id, part, ahead (tokens before the document in its part),
     n_tokens and ids (with ``end_id`` last) in ascending id order, null first.
 
     A null text is written as an empty one.  Rows that share an id follow each
-    other by text.  Other columns of ``docs`` aren't written.
+    other by text.  Other columns of ``docs`` aren't written.  A smaller
+    ``kept_words`` saves workers memory and costs time; the result is the same.
     """
     with open(tokenizer_path, "rb") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())  # of fixed size
 
     def encode(batches):
-        encoder, ahead = _encoder(tokenizer.value), 0
+        encoder, ahead = _encoder(tokenizer.value, kept_words), 0
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in small_batches(batches, max_rows=1024):
             lists = [ids + end for ids in encoder.encode(batch["text"].cast(pa.binary()).to_pylist())]
@@ -155,8 +157,8 @@ def list_checksums(lists: DataFrame) -> DataFrame:
     return lists.mapInArrow(checksum, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def token_round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def token_round_trip(docs: DataFrame, tokenizer_path: str, kept_words: int = KEPT_WORDS) -> DataFrame:
     """Write ``docs`` to a new shared folder and return what it holds, with checksums."""
     folder = new_folder(docs.sparkSession, "tokens")
-    write_token_lists(docs, tokenizer_path, folder)
+    write_token_lists(docs, tokenizer_path, folder, kept_words=kept_words)
     return list_checksums(read_token_lists(docs.sparkSession, folder))

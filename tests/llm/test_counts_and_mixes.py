@@ -17,7 +17,7 @@ from ratioflow.llm.chunk_recipes import exact_duplicates
 from ratioflow.llm.contamination import contaminated_words
 from ratioflow.llm.domain_scores import cross_entropy_difference
 from ratioflow.llm.mixing import mix_sources, source_targets
-from ratioflow.llm.token_files import token_round_trip
+from ratioflow.llm.token_files import WordEncoder, token_round_trip
 from ratioflow.llm.token_lengths import LongestMatch, token_counts
 from ratioflow.llm.web_archive import archive_records, archived_payloads, read_archives, write_archives
 from ratioflow.llm.tables import new_folder
@@ -195,3 +195,11 @@ def test_empty_tables(spark, docs):
     assert cross_entropy_difference(none, none).count() == 0
     assert archived_payloads(read_archives(spark, write_archives(archive_records(
         none.select("doc_id", "source", "text").toDF("page_id", "url", "html")), new_folder(spark, "warc")), "/")).count() == 0
+
+
+def test_a_small_store_of_words_gives_the_same_tokens():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        tokenizer = file.read()
+    texts = [b"the cat sat, and the cat ran", None, b"", b"a dog (the old one) sat", b"the cat sat again"] * 3
+    small, large = WordEncoder(tokenizer, kept_words=4), WordEncoder(tokenizer)
+    assert [small.encode([t]) for t in texts] == [large.encode([t]) for t in texts]
