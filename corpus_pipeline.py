@@ -63,8 +63,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The mix as token files, one row per document as read back from them."""
-    return token_round_trip(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """The mix as token files, one row per document as read back from them.
+
+    Workers keep fewer encoded words than by default, since executors still
+    hold memory from the stages before."""
+    return token_round_trip(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), kept_words=200_000)
 
 
 STAGES = [
