@@ -19,7 +19,7 @@ from ratioflow.plans.staged import Staged
 from ratioflow.plans import loads
 from ratioflow.plans.database import Database, new_run_id, shared_dir
 from ratioflow.sources import files
-from ratioflow.sources import landing
+from ratioflow.sources import landing, quarantine
 from ratioflow.sources.tables import read_table
 from ratioflow.synth import delivery, generate
 
@@ -300,6 +300,17 @@ def read_claims_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.read_claim_rows(_landing(spark, base_dir)[1])
 
 
+def quarantine_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The files of two deliveries that can't be loaded, written as file_faults,
+    with their sender, problem and first offending line or claim."""
+    found = [quarantine.file_faults(*(read_table(spark, base_dir, f"{tables}_{part}") for part in ("csv_lines", "claim_json")))
+             .withColumn("delivery", F.lit(delivery))
+             for delivery, tables in (("landing", "landing"), ("senders", "sender"))]
+    faults = _written(spark, "file_faults", found[0].unionByName(found[1]))
+    return quarantine.with_alike(faults).select("delivery", "file_name", "sender", "kind", "problem", "place",
+                                                "offender", "n_alike")
+
+
 # Loads and exports -------------------------------------------------------------------
 
 def _raw_tables(spark: SparkSession, base_dir: str, label: str) -> Database:
