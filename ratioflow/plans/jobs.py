@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratioflow.operators import analytics, audits, marts, portfolio, reports
+from ratioflow.operators import analytics, audits, comparisons, marts, portfolio, reports
 from ratioflow.plans import pipeline
 from ratioflow.plans.staged import Staged
 from ratioflow.plans import loads
@@ -273,6 +273,21 @@ def orphan_key_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return portfolio.orphan_key_repairs(s.policies, s.payments, s.claims)
 
 
+def monthly_trends_at_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly mart as it stood at every past month-end close, to explain
+    why figures reported then differ from today's."""
+    s = _staged(spark, base_dir)
+    stamps = [t.select("ingested_at") for t in (s.raw_policies, s.raw_payments, s.raw_claims)]
+    last = stamps[0].union(stamps[1]).union(stamps[2]).agg(F.max("ingested_at")).first()[0]
+    return comparisons.trends_at_close(s.policies, s.payments, s.raw_claims, last)
+
+
+def cohort_loss_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loss ratios of policies issued in different years at the same policy age, per product."""
+    s = _staged(spark, base_dir)
+    return comparisons.cohort_loss_ratios(portfolio.policy_history(s.policies), s.payments, s.raw_claims)
+
+
 # Landing files ---------------------------------------------------------------------
 
 def _landing(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
