@@ -87,15 +87,22 @@ def with_policy_totals(stg_policies: DataFrame, prem: DataFrame, clm: DataFrame)
     )
 
 
+def premium_flows(stg_payments: DataFrame) -> DataFrame:
+    """Clean payments as (month, premium, claim) amounts."""
+    return clean(stg_payments).select(month_start(F.col("payment_date")).alias("month"),
+                                      F.col("amount").alias("premium"), F.lit(0).cast(MONEY).alias("claim"))
+
+
+def claim_flows(stg_claims: DataFrame) -> DataFrame:
+    """Clean claims as (month, premium, claim) amounts."""
+    return clean(stg_claims).select(month_start(F.col("reported_date")).alias("month"),
+                                    F.lit(0).cast(MONEY).alias("premium"), F.col("paid_amount").alias("claim"))
+
+
 def monthly_flows(stg_payments: DataFrame, stg_claims: DataFrame) -> DataFrame:
     """Clean payments and clean claims as one stream of (month, premium, claim)
     amounts; the unit both the batch and the streaming monthly marts sum."""
-    zero = F.lit(0).cast(MONEY)
-    prem = clean(stg_payments).select(month_start(F.col("payment_date")).alias("month"),
-                                      F.col("amount").alias("premium"), zero.alias("claim"))
-    clm = clean(stg_claims).select(month_start(F.col("reported_date")).alias("month"),
-                                   zero.alias("premium"), F.col("paid_amount").alias("claim"))
-    return prem.unionByName(clm)
+    return premium_flows(stg_payments).unionByName(claim_flows(stg_claims))
 
 
 def monthly_totals(flows: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 _LOADS = "load_id string, replaces boolean, finished_at timestamp"
 _CURRENT = "current_loads"
+_WITHDRAWN = "withdrawn_rows"
+_WITH_LOADS = "_with_loads"
 _OVERWRITE = "spark.sql.sources.partitionOverwriteMode"
 
 
@@ -63,10 +65,19 @@ class Database:
         """The current rows of a loaded or derived table."""
         return self.spark.table(f"{self.name}.{table}")
 
+    def read_with_loads(self, table: str) -> DataFrame:
+        """The current rows of a loaded table and the ``load_id`` of each."""
+        return self.spark.table(f"{self.name}.{table}{_WITH_LOADS}")
+
+    def current_loads(self) -> DataFrame:
+        """The ``load_id`` of every load that counts."""
+        return self.spark.table(f"{self.name}.{_CURRENT}")
+
     def tables(self, pattern: str = "*") -> list[str]:
         """Names of loaded and derived tables that match a pattern, in order."""
         found = self.spark.catalog.listTables(self.name, pattern)
-        return sorted(t.name for t in found if t.tableType == "VIEW" and not t.isTemporary and t.name != _CURRENT)
+        return sorted(t.name for t in found if t.tableType == "VIEW" and not t.isTemporary
+                      and t.name != _CURRENT and not t.name.endswith(_WITH_LOADS))
 
     def _create(self, table: str, columns: str) -> None:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name}.{table} ({columns}) USING parquet PARTITIONED BY (load_id)")
@@ -92,7 +103,7 @@ class Database:
         self._finish(load_id, replaces)
         for table, rows in tables.items():
             if not self.exists(table):
-                self._show(table, rows.columns, f"SELECT * FROM {self.name}.{table}_by_load")
+                self._show(table)
 
     def adopt(self, paths: Mapping[str, str]) -> None:
         """Take existing Parquet tables as the first load, where they lie."""
@@ -101,8 +112,7 @@ class Database:
             adopted = self.spark.table(f"{self.name}.{table}_adopted")
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in adopted.schema)
             self._create(f"{table}_by_load", f"{columns}, load_id string")
-            self._show(table, adopted.columns, f"SELECT * FROM {self.name}.{table}_by_load UNION ALL "
-                                               f"SELECT *, 'adopted' FROM {self.name}.{table}_adopted")
+            self._show(table)
         self._finish("adopted", True)
 
     def _finish(self, load_id: str, replaces: bool) -> None:
@@ -110,15 +120,37 @@ class Database:
                                          F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("finished_at"))
         self._write_load("loads", row, load_id)
 
-    def _show(self, table: str, columns: list[str], rows: str) -> None:
-        names = ", ".join(f"`{c}`" for c in columns)
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name}.{table} AS SELECT {names} FROM ({rows}) "
+    def _show(self, table: str, create: str = "CREATE VIEW IF NOT EXISTS") -> None:
+        """Give readers the rows of loads that count, less the withdrawn ones."""
+        loaded, columns = f"{self.name}.{table}_by_load", self.spark.table(f"{self.name}.{table}_by_load").columns
+        rows = f"SELECT * FROM {loaded}"
+        if self.exists(f"{table}_adopted"):
+            rows += f" UNION ALL SELECT *, 'adopted' FROM {self.name}.{table}_adopted"
+        kept = ""
+        if "ingested_at" in columns and self.exists(_WITHDRAWN):
+            kept = f"LEFT ANTI JOIN {self.name}.{_WITHDRAWN} w ON w.from_load = r.load_id AND w.stamp = r.ingested_at"
+        self.spark.sql(f"{create} {self.name}.{table}{_WITH_LOADS} AS SELECT * FROM ({rows}) r {kept} "
                        f"WHERE load_id IN (SELECT load_id FROM {self.name}.{_CURRENT})")
+        names = ", ".join(f"`{c}`" for c in columns if c != "load_id")
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name}.{table} AS SELECT {names} FROM {self.name}.{table}{_WITH_LOADS}")
+
+    def withdraw(self, stamps: DataFrame) -> None:
+        """Hide the rows that the given loads brought with the given load stamps
+        (``load_id``, ``ingested_at``), in all loaded tables at once.  They stay
+        on storage, and loading them again makes them count again."""
+        if not self.exists(_WITHDRAWN):
+            self._create(_WITHDRAWN, "from_load string, stamp timestamp, load_id string")
+        for table in self.tables():  # views heed the list before it names any row
+            if self.exists(f"{table}_by_load"):
+                self._show(table, "CREATE OR REPLACE VIEW")
+        rows = stamps.select(F.col("load_id").alias("from_load"), F.col("ingested_at").alias("stamp"))
+        self._write_load(_WITHDRAWN, rows, new_run_id())
 
     def build(self, table: str, rows: DataFrame, bucket_by: str | None = None) -> str:
         """Write a new version of a derived table and return that version's name,
-        for ``read``.  Readers of the table don't see it before :meth:`publish`.  With ``bucket_by``, later joins and aggregates on that
-        column need no shuffle of the table."""
+        for ``read``.  Readers of the table don't see it before :meth:`publish`.  With
+        ``bucket_by``, later joins and aggregates on that column need no shuffle
+        of the table."""
         version = f"{table}_{new_run_id()}".lower()
         if bucket_by:
             buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))

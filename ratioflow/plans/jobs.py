@@ -366,6 +366,15 @@ def apply_batch_to_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     return pipeline.apply_batch(_raw_tables(spark, base_dir, "apply"), lines, files)
 
 
+def withdraw_faulty_load(spark: SparkSession, base_dir: str, first: dt.date = dt.date(2026, 6, 30),
+                         last: dt.date = dt.date(2026, 7, 1)) -> DataFrame:
+    """Take the rows loaded on the days ``first`` to ``last`` (UTC) back out of
+    the raw tables, bring both marts up to date, and return each month whose
+    figures changed, before and after."""
+    midnight = lambda day: dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    return pipeline.withdraw_load(_raw_tables(spark, base_dir, "withdraw"), midnight(first), midnight(last + dt.timedelta(1)))
+
+
 def export_policies_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write raw policies as CSV files and return them as read back."""
     from ratioflow.schemas import RAW_POLICIES

@@ -9,11 +9,14 @@ an interrupted run leaves the previous ones.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, functions as F
 
 from ratioflow.operators import marts, staging
+from ratioflow.plans import upkeep
 from ratioflow.plans.database import Database
-from ratioflow.schemas import MONEY_SUM
 from ratioflow.sources.files import read_delivery
 
 STAGING_TABLES = ["stg_policies", "stg_premium_payments", "stg_claims"]
@@ -47,6 +50,7 @@ def full_refresh(db: Database, raw: dict[str, DataFrame]) -> DataFrame:
     are inputs and are only counted."""
     versions = write_staging(db, *(raw[n] for n in RAW_TABLES))
     versions |= write_marts(db, versions)
+    upkeep.forget_covered_loads(db)
     db.publish(versions)
     return layer_counts({name: db.read(version) for name, version in versions.items()} | {n: raw[n] for n in RAW_TABLES})
 
@@ -80,28 +84,31 @@ def refresh_from_files(db: Database, folder: str) -> DataFrame:
     return db.read("mart_policy_performance")
 
 
-def apply_batch(db: Database, lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Append a delivery to the raw tables, bring staging and marts up to date,
-    and return each month whose premiums or claims changed, before and after.
+def _months_changed_by(db: Database, change: Callable[[], object]) -> DataFrame:
+    """Run ``change``, which alters the raw tables, bring the marts and any
+    staging tables up to date, and return each month whose figures changed."""
+    upkeep.update_marts(db)
+    before = db.read(upkeep.MONTHLY_MART)
+    change()
+    upkeep.update_marts(db)
+    if all(db.exists(name) for name in STAGING_TABLES):
+        db.publish(write_staging(db, *(db.read(name) for name in RAW_TABLES)))
+    return upkeep.changed_months(before, db.read(upkeep.MONTHLY_MART))
 
-    The marts are rebuilt, not added to: a delivered policy version can also
-    make claims of earlier deliveries clean."""
+
+def apply_batch(db: Database, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Append a delivery to the raw tables, bring the marts up to date, and
+    return each month whose premiums or claims changed, before and after."""
     from ratioflow.plans import loads
-    from ratioflow.plans.staged import Staged
-
-    before = db.replace("mart_monthly_trends", Staged(*(db.read(name) for name in RAW_TABLES)).monthly_mart)
-    loads.append_raw_batch(db, lines, files)
-    full_refresh(db, {name: db.read(name) for name in RAW_TABLES})
-    after = db.read("mart_monthly_trends")
-    figures = ["premiums", "claims", "loss_ratio"]
-    was = before.select(F.col("month").alias("month_before"), *(F.col(c).alias(f"{c}_before") for c in figures))
-    now = after.select("month", *(F.col(c).alias(f"{c}_after") for c in figures))
-    none = F.lit(0).cast(MONEY_SUM)
-    return (now.join(was, F.col("month").eqNullSafe(F.col("month_before")), "left")
-            .withColumn("premiums_before", F.coalesce("premiums_before", none))
-            .withColumn("claims_before", F.coalesce("claims_before", none))
-            .where("premiums_before <> premiums_after or claims_before <> claims_after")
-            .select("month", *(f"{c}_{when}" for c in figures for when in ("before", "after"))))
+
+    return _months_changed_by(db, lambda: loads.append_raw_batch(db, lines, files))
+
+
+def withdraw_load(db: Database, since: dt.datetime, until: dt.datetime) -> DataFrame:
+    """Take the rows loaded from ``since`` until before ``until`` back out of the
+    raw tables, bring the marts up to date, and return each month whose premiums
+    or claims changed, before and after."""
+    return _months_changed_by(db, lambda: upkeep.withdraw_rows(db, since, until))
 
 
 def table_row_counts(db: Database, pattern: str = "raw_*") -> DataFrame:
