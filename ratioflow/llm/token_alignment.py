@@ -89,9 +89,11 @@ class TokenizerPair:
                 faithful[start] = False
             offset += len(whole)
 
+        # White space at the edge of a text would run together with the space that joins it to the next.
+        edged = [text != text.strip() for text in texts]
         for i, text in enumerate(texts):
             size += len(text)
-            if size >= _SENTENCE or i == len(texts) - 1:
+            if size >= _SENTENCE or i == len(texts) - 1 or edged[i] or edged[i + 1]:
                 add(texts[first:i + 1], first)
                 first, size = i + 1, 0
         borders = np.cumsum([len(t.encode()) + 1 for t in texts]) if texts else np.zeros(0, dtype=np.int64)
