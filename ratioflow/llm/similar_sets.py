@@ -13,6 +13,11 @@ Two linked sets agree in more than a third of the subsets, since hashing
 spreads their differences.  Large sets therefore emit the subsets of a fixed
 number of partitions only: with 32, the chance that a linked pair shares none
 is below 1 in 10^12, and a document costs the same however long it is.
+
+Where passages recur in many documents, unlike sets share signatures too, and
+all pairs of such a group would be too many.  The sets of crowded groups are
+paired by their rarest shingles instead (prefix filter: Chaudhuri, Ganti and
+Kaushik, "A primitive operator for similarity joins", 2006), which loses no link.
 """
 
 from __future__ import annotations
@@ -38,6 +43,10 @@ _ENOUGH = 32
 _BATCH = 1 << 20
 #: Signatures of each set by which a pair is made once only.
 _FIRST = 8
+#: Sets that may share a signature before they are paired by rare shingles instead.
+_CROWD = 64
+#: Sets of crowded groups that may hold a shingle before it counts as common.
+_COMMON = 16
 
 
 class SignatureScheme:
@@ -185,9 +194,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # sets share many signatures, so a pair is made at the smallest only.  Each
     # row has its set's first few; if two sets share one of those, the smallest
     # that they share is among them.
-    open_groups = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low < high").select("signature"))
-    rest = saved(placed.join(open_groups, "signature"), "open-groups")
+    rest = saved(_unconnected(placed), "open-groups")
+    crowd = saved(rest.where(F.col("sets") > _CROWD).select("class", "component").distinct(), "crowded-sets")
+    rest = rest.where(F.col("sets") <= _CROWD)
+    if not crowd.isEmpty():
+        rest = saved(rest.union(_unconnected(_by_rare_shingles(crowd, docs, words, percent))), "open-groups")
+    rest = rest.select("signature", "class", "component")
     first = rest.groupBy("class").agg(F.slice(F.sort_array(F.collect_list("signature")), 1, _FIRST).alias("first"))
     rest = saved(rest.join(profiles, "class").join(first, "class"), "open-sets")
     left, right = (rest.select("signature", F.col("component").alias(f"component_{s}"), F.col("class").alias(s),
@@ -204,6 +216,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     F.coalesce("component", "class").alias("component_id")))
 
 
+def _unconnected(placed: DataFrame) -> DataFrame:
+    """The rows of ``placed`` (signature, class, component) whose signature sets
+    of several components share, and how many ``sets`` share it."""
+    shared = (placed.groupBy("signature")
+              .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets"))
+              .where("low < high").select("signature", "sets"))
+    return placed.join(shared, "signature").select("signature", "class", "component", "sets")
+
+
+def _by_rare_shingles(sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """For each of ``sets`` (class, component), rows (signature, class, component)
+    with its rarest shingles as signatures.
+
+    If all sets list their shingles in one order, two similar sets share one
+    among the first n * (100 - percent) / 100 + 1 of each.  Common shingles come
+    last in that order, so few unlike sets meet."""
+    texts = docs.join(small_side(sets.select(F.col("class").alias("id")).distinct()), "id")
+    held = saved(texts.mapInArrow(_lister(words), "class long, shingles array<long>"), "crowded-shingles")
+    each = held.select("class", F.explode("shingles").alias("shingle"))
+    common = saved(each.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > _COMMON),
+                   "common-shingles")
+    common = (each.join(small_side(common), "shingle").groupBy("class")
+              .agg(F.sort_array(F.collect_set(F.struct("holders", "shingle"))).getField("shingle").alias("common")))
+    common_last = F.when(F.col("common").isNull(), F.col("shingles")).otherwise(
+        F.concat(F.array_except("shingles", "common"), F.array_intersect("common", "shingles")))
+    enough = F.floor(F.size("shingles") * (100 - percent) / 100).cast("int") + 1
+    return saved(held.join(common, "class", "left").select("class", F.explode(F.slice(common_last, F.lit(1), enough))
+                                                           .alias("signature")).distinct()
+                 .join(sets, "class").select("signature", "class", "component"), "rare-shingles")
+
+
 _SKETCH = "id long, n long, key long, key2 long, " + ", ".join(f"b{i} long" for i in range(_BITMAP_WORDS))
 
 
@@ -253,6 +296,16 @@ def _sketcher(words):
     return sketch
 
 
+def _lister(words):
+    def list_shingles(batches):
+        for batch in small_batches(batches, _BATCH):
+            document, shingle = shingle_sets(*hashed_words(batch["text"]), words)
+            borders = np.searchsorted(document, np.arange(batch.num_rows + 1))
+            lists = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(shingle.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch["id"], lists], ["class", "shingles"])
+    return list_shingles
+
+
 def _signer(words, percent, enough):
     def sign(batches):
         scheme = SignatureScheme(percent, enough=enough)

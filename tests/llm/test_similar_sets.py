@@ -2,10 +2,11 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
-from ratioflow.llm.similar_sets import near_duplicates
+from ratioflow.llm.similar_sets import _by_rare_shingles, near_duplicates
 
 
 def shingles(text, size=5):
@@ -45,6 +46,24 @@ def test_equals_comparison_of_all_pairs(spark, seed, enough):
     assert {tuple(r) for r in near_duplicates(docs, enough=enough).collect()} == all_pairs(rows)
 
 
+def test_unlike_texts_with_a_common_passage_form_no_large_groups(spark):
+    rng = random.Random(4)
+    passage = " ".join(f"p{i}" for i in range(24))
+    rows = []
+    for i in range(200):  # made-up texts; every tenth is followed by a copy with one more word
+        text = passage + " " + " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(14))
+        rows += [(len(rows), text)] + [(len(rows) + 1, text + " more")] * (i % 10 == 0)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == all_pairs(rows)
+
+    sets = docs.selectExpr("doc_id AS class", "doc_id AS component")
+    held = {}
+    for row in _by_rare_shingles(sets, docs.toDF("id", "text"), 5, 80).collect():
+        held.setdefault(row["class"], set()).add(row.signature)
+    assert max(Counter(s for own in held.values() for s in own).values()) == 2
+    assert all(held[i] & held[i + 1] for i, text in rows if (i + 1, text + " more") in rows)
+
+
 def test_empty_table_repeated_rows_and_other_columns(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", 5, 1), (1, "a b c d e f", 5, 1), (2, "A b c d e f", 6, 2)],
                                  "doc_id long, text string, component_id long, n long")
