@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ratioflow.llm.tables import saved, small_side
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words_of(text):
     """Runs of ASCII letters and digits and of all non-ASCII characters, with
     A-Z in lower case; null has none."""
-    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    lower = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(  # all ASCII: much faster
+        F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
     return F.coalesce(F.regexp_extract_all(lower, F.lit(_WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
@@ -53,18 +53,23 @@ def contaminated_words(docs: DataFrame, items: DataFrame, window: int = 10, shin
     # Steps know a row by two hashes of its id and text; rows equal in both share their marks.
     row = F.struct(F.xxhash64(id_col, text_col).alias("one"), F.xxhash64(F.lit(1), text_col, id_col).alias("two"))
     docs = docs.select(row.alias("id"), F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    counts = docs.select("id", "doc", F.coalesce(F.regexp_count("text", F.lit(_ANY_CASE_WORD)), F.lit(0)).cast("long")
-                         .alias("n_words"))
     sought = small_side(saved(pieces.select("piece", "length").distinct(), "shingles"))
-    found = docs.select("id", F.lit(0).alias("at"), F.lit(0).alias("length"), F.lit(0).cast("long").alias("piece")).limit(0)
+    # Texts are cut into words once, for their shingles of all lengths and for
+    # the number of words, which goes along as a row without a length.
+    places = [F.array(F.struct(F.lit(0).alias("at"), F.lit(0).alias("length"), F.size("all").cast("long").alias("piece")))]
     for length in lengths:
         last = F.size("all") - length
-        places = F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-                                               lambda i: F.xxhash64(F.slice("all", i + 1, length))))
-        found = found.union(docs.select("id", words_of(F.col("text")).alias("all"))
-                            .select("id", F.posexplode(places).alias("at", "piece"))
-                            .join(sought.where(F.col("length") == length), "piece").select("id", "at", "length", "piece"))
-    found = saved(found, "shingle-places")
+        places.append(F.when(last >= 0, F.transform(
+            F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
+            lambda i: F.struct(i.alias("at"), F.lit(length).alias("length"),
+                               F.xxhash64(F.slice("all", i + 1, length)).alias("piece"))))
+            .otherwise(F.array().cast("array<struct<at:int,length:int,piece:bigint>>")))
+    seen = (docs.select("id", "doc", words_of(F.col("text")).alias("all"))
+            .select("id", "doc", F.inline(F.concat(*places)))
+            .join(sought.withColumn("sought", F.lit(True)), ["piece", "length"], "left").where("length = 0 or sought"))
+    seen = saved(seen.select("id", "doc", "at", "length", "piece"), "shingle-places")
+    counts = seen.where("length = 0").select("id", "doc", F.col("piece").alias("n_words"))
+    found = seen.where("length > 0").select("id", "at", "length", "piece")
 
     rarity = found.groupBy("piece", "length").agg(F.count("*").alias("places"))
     rarest = (pieces.join(rarity, ["piece", "length"], "left")
