@@ -44,12 +44,17 @@ LANDING_ARRIVAL = T.StructType([
 ])
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None,
+                bytes_per_batch: int | None = None) -> DataFrame:
     """An unbounded stream of the Parquet files arriving anywhere under
-    ``path``, oldest first."""
+    ``path``, oldest first.  A micro-batch takes at most ``files_per_batch`` files
+    or about ``bytes_per_batch`` bytes, not both; bytes suit small files, since
+    each micro-batch has a cost of its own."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path)
 
 

@@ -105,3 +105,13 @@ def test_landing_stream_loads_each_file_once(spark, tmp_path):
     lines = spark.createDataFrame([r[:3] for r in rows if r[3] is None], "file_name string, line_no int, line string")
     files = spark.createDataFrame([(r[0], r[3]) for r in rows if r[3] is not None], "file_name string, body string")
     assert got == loads.append_raw_batch(Database.fresh(spark, "batch"), lines, files)
+
+
+def test_small_files_share_a_batch_when_limited_by_bytes(spark, tmp_path):
+    source, sizes = str(tmp_path / "in"), []
+    spark.range(40).repartition(20).write.parquet(source)
+    stream = sj.read_stream(spark, source, spark.range(1).schema, bytes_per_batch=1 << 20)
+    query = (stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+             .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sizes == [40]
