@@ -47,6 +47,8 @@ _FIRST = 8
 _CROWD = 64
 #: Sets of crowded groups that may hold a shingle before it counts as common.
 _COMMON = 16
+#: Common shingles whose order is kept, at 8 bytes each.
+_RANKED = 1_000_000
 
 
 class SignatureScheme:
@@ -231,19 +233,16 @@ def _by_rare_shingles(sets: DataFrame, docs: DataFrame, words: int, percent: int
 
     If all sets list their shingles in one order, two similar sets share one
     among the first n * (100 - percent) / 100 + 1 of each.  Common shingles come
-    last in that order, so few unlike sets meet."""
+    last in that order, so few unlike sets meet.  The order of the ``_RANKED`` most
+    common ones is sent to every task; all others come first, in the order of
+    their hashes."""
     texts = docs.join(small_side(sets.select(F.col("class").alias("id")).distinct()), "id")
     held = saved(texts.mapInArrow(_lister(words), "class long, shingles array<long>"), "crowded-shingles")
-    each = held.select("class", F.explode("shingles").alias("shingle"))
-    common = saved(each.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > _COMMON),
-                   "common-shingles")
-    common = (each.join(small_side(common), "shingle").groupBy("class")
-              .agg(F.sort_array(F.collect_set(F.struct("holders", "shingle"))).getField("shingle").alias("common")))
-    common_last = F.when(F.col("common").isNull(), F.col("shingles")).otherwise(
-        F.concat(F.array_except("shingles", "common"), F.array_intersect("common", "shingles")))
-    enough = F.floor(F.size("shingles") * (100 - percent) / 100).cast("int") + 1
-    return saved(held.join(common, "class", "left").select("class", F.explode(F.slice(common_last, F.lit(1), enough))
-                                                           .alias("signature")).distinct()
+    common = (held.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("holders"))
+              .where(F.col("holders") > _COMMON).orderBy(F.desc("holders"), "shingle").limit(_RANKED))
+    common = common.select("shingle").toArrow()["shingle"].to_numpy()[::-1]  # of bounded size
+    order = docs.sparkSession.sparkContext.broadcast(common)
+    return saved(held.mapInArrow(_rarest(order, percent), "class long, signature long").distinct()
                  .join(sets, "class").select("signature", "class", "component"), "rare-shingles")
 
 
@@ -306,6 +305,27 @@ def _lister(words):
     return list_shingles
 
 
+def _rarest(order, percent):
+    """Picks the first shingles of each set; those in ``order`` (the most common last) follow all others."""
+    def pick(batches):
+        by_hash = np.argsort(order.value)
+        common = order.value[by_hash]
+        for batch in small_batches(batches, _BATCH):
+            sizes = np.diff(batch["shingles"].offsets.to_numpy())
+            shingle = batch["shingles"].flatten().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            rank = np.zeros(len(shingle), dtype=np.int64)
+            if len(common):
+                at = np.minimum(np.searchsorted(common, shingle), len(common) - 1)
+                rank = np.where(common[at] == shingle, by_hash[at] + 1, 0)
+            sequence = np.lexsort((shingle, rank, row))
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            first = sequence[place < (sizes * (100 - percent) // 100 + 1)[row]]
+            yield pa.RecordBatch.from_arrays([batch["class"].take(pa.array(row[first])), pa.array(shingle[first])],
+                                             ["class", "signature"])
+    return pick
+
+
 def _signer(words, percent, enough):
     def sign(batches):
         scheme = SignatureScheme(percent, enough=enough)

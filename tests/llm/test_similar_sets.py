@@ -3,10 +3,13 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from ratioflow.llm.similar_sets import _by_rare_shingles, near_duplicates
+from ratioflow.llm.similar_sets import _by_rare_shingles, _rarest, near_duplicates
 
 
 def shingles(text, size=5):
@@ -64,6 +67,15 @@ def test_unlike_texts_with_a_common_passage_form_no_large_groups(spark):
     assert all(held[i] & held[i + 1] for i, text in rows if (i + 1, text + " more") in rows)
 
 
+def test_common_shingles_come_last_without_a_row_for_each():
+    sets = pa.record_batch({"class": [1, 2, 3], "shingles": [[3, 5, 7, 9, 11], [3, 7], [3]]})
+    order = SimpleNamespace(value=np.array([7, 3]))
+    found = [b.to_pydict() for b in _rarest(order, 80)([sets.slice(0, 1), sets.slice(1)])]
+    assert found == [{"class": [1, 1], "signature": [5, 9]}, {"class": [2, 3], "signature": [7, 3]}]
+    none = next(_rarest(SimpleNamespace(value=np.array([], dtype=np.int64)), 80)([sets]))
+    assert none.to_pydict() == {"class": [1, 1, 2, 3], "signature": [3, 5, 3, 3]}
+
+
 def test_empty_table_repeated_rows_and_other_columns(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", 5, 1), (1, "a b c d e f", 5, 1), (2, "A b c d e f", 6, 2)],
                                  "doc_id long, text string, component_id long, n long")
