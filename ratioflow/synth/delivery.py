@@ -19,9 +19,10 @@ def write_delivery(spark: SparkSession, out_dir: str, n_policies: int, seed: int
     rows on any cluster."""
     pol = generate.generate_policies(spark, n_policies, seed, as_of)
     pay = generate.payment_schedules(pol, seed, as_of).drop("issue_date", "annual_premium", "instalment")
-    pay = generate.inject_payment_faults(pay, seed)
+    # Each policy id comes once, its instalments on different days, and at most one claim.
+    pay = generate.inject_payment_faults(pay, seed, distinct=True)
     clm = generate.generate_claims(pol, seed, as_of)
-    clm = generate.inject_claim_faults(clm, pol, seed)
+    clm = generate.inject_claim_faults(clm, pol, seed, distinct=True)
     files.write_csv(pol, f"{out_dir}/policies")
     files.write_csv(pay, f"{out_dir}/premium_payments")
     files.write_json_arrays(clm, f"{out_dir}/claims")

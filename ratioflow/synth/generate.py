@@ -139,14 +139,20 @@ def generate_claims(policies: DataFrame, seed: int, as_of: dt.date) -> DataFrame
         choice(CAUSES, seed, "cause", pid).alias("cause"))
 
 
-def inject_payment_faults(payments: DataFrame, seed: int, rates: dict[str, float] | None = None) -> DataFrame:
+def _numbered(rows: DataFrame, distinct: bool) -> DataFrame:
+    """``rows`` with ``_copy``, as number_copies gives it; ``distinct`` rows need no shuffle for that."""
+    return rows.withColumn("_copy", F.lit(0).cast("bigint")) if distinct else number_copies(rows)
+
+
+def inject_payment_faults(payments: DataFrame, seed: int, rates: dict[str, float] | None = None,
+                          distinct: bool = False) -> DataFrame:
     """Rows with non-NULL amount, each independently: negated (1%), then
     set NULL (1%, overriding), then followed by a copy whose method is
     redrawn among ACH, Card, Check (1%).  Equal input rows are numbered so
-    each copy draws on its own."""
+    each copy draws on its own; ``distinct`` says that there are none."""
     rates = {**PAYMENT_FAULTS, **(rates or {})}
     cols = payments.columns
-    rows = number_copies(payments.where(F.col("amount").isNotNull()))
+    rows = _numbered(payments.where(F.col("amount").isNotNull()), distinct)
     key = [F.xxhash64(*[F.col(c) for c in cols]), F.col("_copy")]
     amount = F.when(uniform(seed, "negate", *key) < rates["negate"], -F.col("amount")).otherwise(F.col("amount"))
     amount = F.when(uniform(seed, "null", *key) < rates["null_amount"], F.lit(None).cast(MONEY)).otherwise(amount)
@@ -159,17 +165,18 @@ def inject_payment_faults(payments: DataFrame, seed: int, rates: dict[str, float
 
 
 def inject_claim_faults(claims: DataFrame, policies: DataFrame, seed: int,
-                        rates: dict[str, float] | None = None) -> DataFrame:
+                        rates: dict[str, float] | None = None, distinct: bool = False) -> DataFrame:
     """Claims with non-NULL paid_amount whose policy_id has a policy row with
     an issue date (the least is used), each independently: amount negated
     (3%), loss moved 1..365 days before issue (2%), policy_id replaced by an
     id of no policy (2%).  Policies are reduced to one row per id before the
-    join, so a policy with many claims meets one row."""
+    join, so a policy with many claims meets one row.  ``distinct``: no two
+    claims are equal."""
     rates = {**CLAIM_FAULTS, **(rates or {})}
     cols = claims.columns
     issue = (policies.where(F.col("policy_id").isNotNull() & F.col("issue_date").isNotNull())
              .groupBy("policy_id").agg(F.min("issue_date").alias("_issue")))
-    rows = number_copies(claims.where("paid_amount is not null and policy_id is not null")).join(issue, "policy_id")
+    rows = _numbered(claims.where("paid_amount is not null and policy_id is not null"), distinct).join(issue, "policy_id")
     key = [F.xxhash64(*[F.col(c) for c in cols]), F.col("_copy")]
     paid = F.when(uniform(seed, "negate", *key) < rates["negate"], -F.col("paid_amount")).otherwise(F.col("paid_amount"))
     back = randint(LOSS_BEFORE_ISSUE_DAYS[0], LOSS_BEFORE_ISSUE_DAYS[1], seed, "back", *key)

@@ -101,6 +101,19 @@ def test_payment_fault_rates_and_shape(spark):
     assert bag(out) == bag(generate.inject_payment_faults(src.repartition(13), 9))
 
 
+def test_faults_in_distinct_rows_need_no_numbering(spark, tmp_path):
+    pol = generate.generate_policies(spark, 500, 3, AS_OF)
+    pay = generate.payment_schedules(pol, 3, AS_OF).select("policy_id", "payment_date", "amount", "payment_method")
+    assert pay.count() == pay.distinct().count()
+    pay.write.parquet(f"{tmp_path}/pay")
+    pay = spark.read.parquet(f"{tmp_path}/pay")
+    faulty = generate.inject_payment_faults(pay, 3, distinct=True)
+    assert bag(faulty) == bag(generate.inject_payment_faults(pay, 3))
+    assert "Exchange" not in faulty._jdf.queryExecution().executedPlan().toString()
+    claims = generate.generate_claims(pol, 3, AS_OF)
+    assert bag(generate.inject_claim_faults(claims, pol, 3, distinct=True)) == bag(generate.inject_claim_faults(claims, pol, 3))
+
+
 def test_claim_fault_rates(spark):
     pol = generate.generate_policies(spark, 1000, 4, AS_OF)
     # Made-up claims on those policies.
