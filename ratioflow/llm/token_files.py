@@ -25,6 +25,8 @@ LAYOUT = {"parquet.block.size": str(32 << 20), "parquet.page.size": str(256 << 1
           "parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "true", "compression": "zstd"}
 #: Encoded words that a worker keeps, at some 300 bytes each.
 KEPT_WORDS = 1_000_000
+#: Bytes of text that a worker splits into words at a time, unless one text is longer.
+_PIECE = 1 << 20
 
 
 class WordEncoder:
@@ -114,7 +116,7 @@ def write_token_lists(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     def encode(batches):
         encoder, ahead = _encoder(tokenizer.value, kept_words), 0
         end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in small_batches(batches, max_rows=1024):
+        for batch in small_batches(batches, _PIECE, 1024):
             lists = [ids + end for ids in encoder.encode(batch["text"].cast(pa.binary()).to_pylist())]
             sizes = np.array([len(ids) // 4 for ids in lists], dtype=np.int64)
             borders = np.r_[0, np.cumsum(sizes)]
