@@ -77,3 +77,14 @@ def test_joins_on_the_bucket_column_leave_the_table_in_place(spark):
     facts = spark.range(1000).selectExpr("id % 50 as policy_id", "id as amount").groupBy("policy_id").sum("amount")
     plan = policies.join(facts.hint("merge"), "policy_id", "left")._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_rows_of_one_load_do_not_meet_in_one_task(spark):
+    """Neither choosing the loads that count nor leaving out withdrawn rows shuffles a table by load."""
+    db = Database.fresh(spark, "t")
+    rows = spark.range(6).selectExpr("id", "timestamp_seconds(id % 2) as ingested_at")
+    db.add_load("one", {"a": rows})
+    db.withdraw(spark.sql("SELECT 'one' AS load_id, timestamp_seconds(1) AS ingested_at"))
+    plan = db.read("a")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning(load_id" not in plan
+    assert ids(db, "a") == [0, 2, 4]
