@@ -14,6 +14,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ratioflow.llm.tables import new_folder
@@ -26,7 +27,7 @@ LAYOUT = {"parquet.block.size": str(32 << 20), "parquet.page.size": str(256 << 1
 #: Encoded words that a worker keeps, at some 300 bytes each.
 KEPT_WORDS = 1_000_000
 #: Bytes of text that a worker splits into words at a time, unless one text is longer.
-_PIECE = 1 << 20
+_PIECE = 4 << 20
 
 
 class WordEncoder:
@@ -49,44 +50,76 @@ class WordEncoder:
         self.kept_words = kept_words
         # Marks that the tokenizer always parts from the letters before them.
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        self.marks = "".join(m for m in ".,;:!?()*%&$#" if ids("a" + m) == ids("a") + ids(m))
+        self.marks = "".join(m for m in ".,;:!?()*%&$#" if ids("a" + m) == ids("a") + ids(m)).encode()
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text, given in UTF-8."""
-        split = [t.split() if t else [] for t in texts]  # at ASCII white space
-        new = list({w for words in split for w in words if w not in self.known})
+        ids, sizes = self.encode_column(pa.array(texts, pa.binary()).cast(pa.string()))
+        return [part.tobytes() for part in np.split(ids, np.cumsum(sizes)[:-1])] if texts else []
+
+    def encode_column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has.  A word is
+        looked up once, however often the texts repeat it."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        lists = list(map(self.known.get, words))
+        new = [i for i, ids in enumerate(lists) if ids is None]
         if len(self.known) + len(new) > self.kept_words:
-            self.known = {w: self.known[w] for words in split for w in words if w in self.known}
-        new = [w.decode() for w in new]
-        marked = {w: core for w in new if not w.isalpha() and (core := w.rstrip(self.marks)).isalpha()}
-        pieces = {*new, *marked.values(), *(w[len(core):] for w, core in marked.items())} - marked.keys()
-        pieces = [w for w in pieces if w.encode() not in self.known]
-        letters = [w for w in pieces if w.isalpha()]
+            self.known = {w: ids for w, ids in zip(words, lists) if ids is not None}
+        self._learn([words[i] for i in new])
+        for i in new:
+            lists[i] = self.known[words[i]]
+        place = coded.indices.to_numpy()
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))[place] // 4
+        ids = np.frombuffer(b"".join(map(lists.__getitem__, place.tolist())), dtype="<u4")
+        return ids, np.diff(np.r_[0, np.cumsum(sizes)][split.offsets.to_numpy()])
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Encode distinct words that aren't kept yet, and keep their ids."""
+        letters, others, marked = [], [], {}
+        for word in new:
+            if _of_letters(word):
+                letters.append(word)
+            elif _of_letters(core := word.rstrip(self.marks)):
+                marked[word] = core
+            else:
+                others.append(word)
+        self._encode_words(letters, others)
+        parts = {*marked.values(), *(w[len(core):] for w, core in marked.items())} 
+        parts = [w for w in parts if w not in self.known]
+        self._encode_words([w for w in parts if _of_letters(w)], [w for w in parts if not _of_letters(w)])
+        for word, core in marked.items():
+            self.known[word] = self.known[core] + self.known[word[len(core):]]
+
+    def _encode_words(self, letters: list[bytes], others: list[bytes]) -> None:
         for start in range(0, len(letters), 512):
             self._encode_letters(letters[start:start + 512])
-        self._encode_each([w for w in pieces if not w.isalpha()])
-        for word, core in marked.items():
-            self.known[word.encode()] = self.known[core.encode()] + self.known[word[len(core):].encode()]
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self._encode_each(others)
 
-    def _encode_letters(self, words: list[str]) -> None:
+    def _encode_letters(self, words: list[bytes]) -> None:
         """Encode words of letters in one text.  Each is one unit to the
         tokenizer, so the last tokens of units are the words' borders."""
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        text = b" ".join(words).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
         borders = np.flatnonzero(self.ends[ids]) + 1
         if len(borders) != len(words) or borders[-1] != len(ids):
             self._encode_each(words)
             return
         data, start = ids.tobytes(), 0
         for word, end in zip(words, (borders * 4).tolist()):
-            self.known[word.encode()] = data[start:end]
+            self.known[word] = data[start:end]
             start = end
 
-    def _encode_each(self, words: list[str]) -> None:
+    def _encode_each(self, words: list[bytes]) -> None:
         for start in range(0, len(words), 1024):
             some = words[start:start + 1024]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word.encode()] = np.array(found.ids, dtype="<u4").tobytes()
+            for word, found in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+
+
+def _of_letters(word: bytes) -> bool:
+    return word.isalpha() or word.decode().isalpha()
 
 
 _encoders: dict[tuple[int, int], WordEncoder] = {}
@@ -115,13 +148,11 @@ def write_token_lists(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
 
     def encode(batches):
         encoder, ahead = _encoder(tokenizer.value, kept_words), 0
-        end = np.array([end_id], dtype="<u4").tobytes()
         for batch in small_batches(batches, _PIECE, 1024):
-            lists = [ids + end for ids in encoder.encode(batch["text"].cast(pa.binary()).to_pylist())]
-            sizes = np.array([len(ids) // 4 for ids in lists], dtype=np.int64)
+            ids, sizes = encoder.encode_column(batch["text"])
+            ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
             borders = np.r_[0, np.cumsum(sizes)]
-            ids = pa.ListArray.from_arrays(pa.array(borders, pa.int32()),
-                                           pa.array(np.frombuffer(b"".join(lists), dtype="<i4")))
+            ids = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(ids.view("<i4")))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["part"], pa.array(ahead + borders[:-1]),
                                               pa.array(sizes), ids], ["doc_id", "part", "ahead", "n_tokens", "ids"])
             ahead += int(borders[-1])

@@ -203,3 +203,22 @@ def test_a_small_store_of_words_gives_the_same_tokens():
     texts = [b"the cat sat, and the cat ran", None, b"", b"a dog (the old one) sat", b"the cat sat again"] * 3
     small, large = WordEncoder(tokenizer, kept_words=4), WordEncoder(tokenizer)
     assert [small.encode([t]) for t in texts] == [large.encode([t]) for t in texts]
+
+
+def test_a_word_is_looked_up_once_for_all_texts():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *key):
+            Counted.lookups += 1
+            return super().get(*key)
+
+        def __getitem__(self, key):
+            Counted.lookups += 1
+            return super().__getitem__(key)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        encoder = WordEncoder(file.read())
+    expected = encoder.encode([b"the cat sat"])[0]
+    encoder.known = Counted(encoder.known)
+    assert encoder.encode([b"the cat\tsat"] * 100) == [expected] * 100 and Counted.lookups == 3
