@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,7 @@ class TokenizerPair:
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(name[3:-1], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
                         for i, name in enumerate(names)]
+        self.sizes = [np.array([len(b) for b in table]) for table in (self.bytes_a, self.bytes_b)]
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError("the piece tokenizer joins text across spaces")
 
@@ -76,11 +78,11 @@ class TokenizerPair:
             joined = " ".join(some)
             whole = b" " + joined.encode()
             found = [side[0] for side in self.encode([joined])]
-            made = [[table[i] for i in side] for table, side in zip((self.bytes_a, self.bytes_b), found)]
-            if all(b"".join(m) == whole for m in made):
+            if all(b"".join(map(table.__getitem__, side)) == whole
+                   for table, side in zip((self.bytes_a, self.bytes_b), found)):
                 for k in (0, 1):
                     ids[k].append(np.array(found[k], dtype=np.int64))
-                    ends[k].append(offset + np.cumsum([len(m) for m in made[k]]))
+                    ends[k].append(offset + np.cumsum(self.sizes[k][ids[k][-1]]))
             elif len(some) > 1:
                 for at, text in enumerate(some, start):
                     add([text], at)
@@ -186,10 +188,10 @@ def _aligner(byte_level: bytes, pieces: bytes):
         first = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(small_batches(batches, max_bytes=4 << 20)):
             split = [_BREAK.split(t) if t else [] for t in batch["text"].to_pylist()]
-            known: dict[str, int] = {}
-            codes = np.array([known.setdefault(piece, len(known)) for pieces_ in split for piece in pieces_], dtype=np.int64)
-            texts = _Aligned(pair, list(known))
             sizes = np.array([len(s) for s in split])
+            known = {piece: code for code, piece in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+            codes = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.int64, sizes.sum())
+            texts = _Aligned(pair, list(known))
             document = np.repeat(np.arange(len(split)), sizes)
             bad = np.unique(document[~texts.faithful[codes]])
             whole = ~np.isin(document, bad)
