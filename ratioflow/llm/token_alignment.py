@@ -8,7 +8,8 @@ shortest stretch of text that both tokenizers cut out whole.
 
 Neither tokenizer joins text across a single space between two other characters.
 So each distinct piece between such spaces is encoded and aligned once for many
-documents.  How many documents hold a pair of linked tokens is counted by Spark,
+documents.  A worker does so for some pieces, then for some documents at a time,
+and keeps little besides the names and links of the pieces.  How many documents hold a pair of linked tokens is counted by Spark,
 over one row for each pair and batch of documents.
 """
 
@@ -17,7 +18,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from itertools import chain
+import zlib
+from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,10 @@ from ratioflow.llm.words import small_batches
 
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
 _SENTENCE = 1 << 15  # characters that a tokenizer gets at a time
+_BATCH = 4 << 20  # bytes of text whose distinct pieces are found at a time
+_TEXTS = 1 << 14  # pieces of text that are aligned at a time
+_PLACES = 1 << 16  # pieces whose links are added up at a time, unless one document has more
+_MARKS = np.array([",", "|", ";", ""], dtype=object)
 _ROW = pa.schema([("batch", pa.int64()), ("id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()),
                   ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups_sha256", pa.string()),
                   ("places", pa.binary()), ("times", pa.binary()),
@@ -59,6 +66,7 @@ class TokenizerPair:
         self.bytes_b = [bytes([int(name[3:-1], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode()
                         for i, name in enumerate(names)]
         self.sizes = [np.array([len(b) for b in table]) for table in (self.bytes_a, self.bytes_b)]
+        self.numbers = np.array([str(i) for i in range(max(map(len, self.sizes)))], dtype=object)
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError("the piece tokenizer joins text across spaces")
 
@@ -142,31 +150,28 @@ def _counted(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys >> 20, keys & ((1 << 20) - 1), times
 
 
-class _Aligned:
-    """Distinct texts with their tokens, groups and links."""
+class _Part:
+    """Some texts with their tokens, groups and links."""
 
     def __init__(self, pair: TokenizerPair, texts: list[str]):
         a, b, self.faithful = pair.tokens(texts)
         group_a, group_b = groups(a.ends, b.ends)
-        count = len(texts)
-        self.n_a, self.n_b = np.bincount(a.text, minlength=count), np.bincount(b.text, minlength=count)
-        text_of = b.text
-        last = np.unique(group_b)
-        self.n_groups = np.bincount(text_of[last], minlength=count)
-        self.names = self._named(a, b, group_a, group_b, count)
+        size = len(texts)
+        self.n_a, self.n_b = np.bincount(a.text, minlength=size), np.bincount(b.text, minlength=size)
+        self.n_groups = np.bincount(b.text[np.unique(group_b)], minlength=size)
+        self.names = self._named(pair.numbers, a, b, group_a, group_b, size)
 
         # Within a group, each distinct token of A meets each distinct token of B.
         in_a, id_a, times_a = _counted(group_a, a.ids)
         in_b, id_b, times_b = _counted(group_b, b.ids)
         start, end = np.searchsorted(in_b, in_a), np.searchsorted(in_b, in_a, side="right")
         left, right = np.repeat(np.arange(len(in_a)), end - start), _ranges(start, end - start)
-        self.pairs, place = np.unique(id_a[left] << 32 | id_b[right], return_inverse=True)
         # Links are in order of their groups and so of their texts.
-        self.link_place, self.link_times = place, times_a[left] * times_b[right]
-        self.link_start = np.searchsorted(text_of[in_a[left]], np.arange(count + 1))
+        self.links, self.link_times = id_a[left] << 32 | id_b[right], times_a[left] * times_b[right]
+        self.n_pairs = np.bincount(b.text[in_a[left]], minlength=size)
 
     @staticmethod
-    def _named(a, b, group_a, group_b, count) -> list[str]:
+    def _named(numbers, a, b, group_a, group_b, size) -> list[str]:
         """The groups of each text, as "a1,a2|b1;a3|b2,b3"."""
         ids, group = np.concatenate([a.ids, b.ids]), np.concatenate([group_a, group_b])
         is_b = np.repeat([0, 1], [len(a.ids), len(b.ids)])
@@ -174,55 +179,98 @@ class _Aligned:
         ids, group, is_b = ids[order], group[order], is_b[order]
         text = b.text[group]
         changes = lambda x: np.r_[x[1:] != x[:-1], True]
-        after = np.where(changes(text), "", np.where(changes(group), ";", np.where(changes(is_b), "|", ",")))
-        parts = [f"{i}{mark}" for i, mark in zip(ids.tolist(), after.tolist())]
-        borders = np.searchsorted(text, np.arange(count + 1)).tolist()
+        parts = np.empty(2 * len(ids), dtype=object)
+        parts[::2] = numbers[ids]
+        parts[1::2] = _MARKS[np.where(changes(text), 3, np.where(changes(group), 2, changes(is_b)))]
+        parts, borders = parts.tolist(), (2 * np.searchsorted(text, np.arange(size + 1))).tolist()
         return ["".join(parts[start:end]) for start, end in zip(borders[:-1], borders[1:])]
 
 
+class _Aligned:
+    """Distinct texts with the names of their groups and their links."""
+
+    def __init__(self, pair: TokenizerPair, texts: list[str]):
+        parts = [_Part(pair, texts[i:i + _TEXTS]) for i in range(0, max(1, len(texts)), _TEXTS)]
+        whole = lambda name: np.concatenate([getattr(part, name) for part in parts])
+        self.faithful, self.n_a, self.n_b, self.n_groups = map(whole, ("faithful", "n_a", "n_b", "n_groups"))
+        self.names = [name for part in parts for name in part.names]
+        self.pairs, self.link_place = np.unique(whole("links"), return_inverse=True)
+        self.link_times, self.link_start = whole("link_times"), np.r_[0, np.cumsum(whole("n_pairs"))]
+
+    def documents(self, split: list[np.ndarray]) -> tuple[dict, np.ndarray]:
+        """Columns of documents, each given by the numbers of its texts, and how
+        many of the documents hold each pair."""
+        split = [codes if self.faithful[codes].all() else codes[:0] for codes in split]
+        sizes, codes = np.array([len(s) for s in split]), np.concatenate(split)
+        document = np.repeat(np.arange(len(split)), sizes)
+        total = lambda each: np.bincount(document, weights=each[codes], minlength=len(split)).astype(np.int64)
+        digests = [hashlib.sha256(";".join(map(self.names.__getitem__, s.tolist())).encode()).hexdigest() if len(s) else ""
+                   for s in split]
+
+        held, repeats = np.unique(document * len(self.names) + codes, return_counts=True)
+        owner, code = np.divmod(held, max(1, len(self.names)))
+        counts = self.link_start[code + 1] - self.link_start[code]
+        links = _ranges(self.link_start[code], counts)
+        keys, inverse = np.unique(np.repeat(owner, counts) << 32 | self.link_place[links], return_inverse=True)
+        times = np.zeros(len(keys), dtype=np.int64)
+        np.add.at(times, inverse, self.link_times[links] * np.repeat(repeats, counts))
+        owner, place = keys >> 32, keys & 0xFFFFFFFF
+        edges = np.searchsorted(owner, np.arange(len(split) + 1))
+        n_links = np.bincount(owner, weights=times, minlength=len(split)).astype(np.int64)
+        cut = lambda x, kind: [x[s:e].astype(kind).tobytes() for s, e in zip(edges[:-1], edges[1:])]
+        return ({"n_a": total(self.n_a), "n_b": total(self.n_b), "n_groups": total(self.n_groups), "n_links": n_links,
+                 "groups_sha256": digests, "places": cut(place, "<i4"), "times": cut(times, "<i8")},
+                np.bincount(place, minlength=len(self.pairs)))
+
+
+_pairs: dict[tuple[int, int], TokenizerPair] = {}
+
+
+def _tokenizers(byte_level: bytes, pieces: bytes) -> TokenizerPair:
+    """The worker process's tokenizers, kept between its tasks."""
+    key = zlib.crc32(byte_level), zlib.crc32(pieces)
+    if key not in _pairs:
+        _pairs.clear()
+        _pairs[key] = TokenizerPair(byte_level, pieces)
+    return _pairs[key]
+
+
+def _few(split: list[np.ndarray]):
+    """Cut a list of documents into ranges with about as many pieces of text each."""
+    start = size = 0
+    for end, codes in enumerate(split, 1):
+        size += len(codes)
+        if size >= _PLACES or end == len(split):
+            yield start, end
+            start, size = end, 0
+
+
 def _aligner(byte_level: bytes, pieces: bytes):
     """For each batch of documents, one row a document with the places of its
     pairs of linked tokens in a list of the batch's pairs, and one row a pair."""
     def align(batches):
-        pair = TokenizerPair(byte_level, pieces)
+        pair = _tokenizers(byte_level, pieces)
         first = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(small_batches(batches, max_bytes=4 << 20)):
-            split = [_BREAK.split(t) if t else [] for t in batch["text"].to_pylist()]
-            sizes = np.array([len(s) for s in split])
-            known = {piece: code for code, piece in enumerate(dict.fromkeys(chain.from_iterable(split)))}
-            codes = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.int64, sizes.sum())
+
+        def rows(size, columns):
+            columns["batch"] = np.full(size, first + number)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(columns[f.name]).cast(f.type) if f.name in columns else pa.nulls(size, f.type) for f in _ROW],
+                schema=_ROW)
+
+        for number, batch in enumerate(small_batches(batches, max_bytes=_BATCH)):
+            known = defaultdict(count().__next__)  # numbers texts as they come
+            cut = (_BREAK.split(text.as_py()) if text.as_py() else [] for text in batch["text"])
+            split = [np.fromiter(map(known.__getitem__, texts), np.int64, len(texts)) for texts in cut]
             texts = _Aligned(pair, list(known))
-            document = np.repeat(np.arange(len(split)), sizes)
-            bad = np.unique(document[~texts.faithful[codes]])
-            whole = ~np.isin(document, bad)
-            total = lambda each: np.bincount(document[whole], weights=each[codes[whole]], minlength=len(split)).astype(np.int64)
-            border = np.cumsum(sizes) - sizes
-            names = [";".join([texts.names[c] for c in codes[s:s + n]]) if n else "" for s, n in zip(border, sizes)]
-            skipped = set(bad.tolist())
-            digests = ["" if d in skipped or not n else hashlib.sha256(name.encode()).hexdigest()
-                       for d, (n, name) in enumerate(zip(sizes, names))]
-
-            held, repeats = np.unique(document[whole] * len(known) + codes[whole], return_counts=True)
-            owner, code = np.divmod(held, max(1, len(known)))
-            counts = texts.link_start[code + 1] - texts.link_start[code]
-            links = _ranges(texts.link_start[code], counts)
-            keys, inverse = np.unique(np.repeat(owner, counts) << 32 | texts.link_place[links], return_inverse=True)
-            times = np.zeros(len(keys), dtype=np.int64)
-            np.add.at(times, inverse, texts.link_times[links] * np.repeat(repeats, counts))
-            owner, place = keys >> 32, keys & 0xFFFFFFFF
-            edges = np.searchsorted(owner, np.arange(len(split) + 1))
-            n_links = np.bincount(owner, weights=times, minlength=len(split)).astype(np.int64)
-            cut = lambda x, kind: [x[s:e].astype(kind).tobytes() for s, e in zip(edges[:-1], edges[1:])]
-            documents = {"id": batch["id"], "n_a": total(texts.n_a), "n_b": total(texts.n_b), "n_groups": total(texts.n_groups),
-                         "n_links": n_links, "groups_sha256": digests, "places": cut(place, "<i4"), "times": cut(times, "<i8")}
-            among = np.bincount(place, minlength=len(texts.pairs))
+            among = np.zeros(len(texts.pairs), dtype=np.int64)
+            for start, end in _few(split):
+                columns, held = texts.documents(split[start:end])
+                among += held
+                yield rows(end - start, {"id": batch["id"][start:end]} | columns)
             seen = np.flatnonzero(among)
-            pairs = {"a": texts.pairs[seen] >> 32, "b": texts.pairs[seen] & 0xFFFFFFFF, "place": seen, "documents": among[seen]}
-            for rows, columns in ((len(split), documents), (len(seen), pairs)):
-                columns["batch"] = np.full(rows, first + number)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[f.name]).cast(f.type) if f.name in columns else pa.nulls(rows, f.type) for f in _ROW],
-                    schema=_ROW)
+            yield rows(len(seen), {"a": texts.pairs[seen] >> 32, "b": texts.pairs[seen] & 0xFFFFFFFF, "place": seen,
+                                   "documents": among[seen]})
     return align
 
 
